@@ -243,3 +243,96 @@ def callback_fields(events: DataFrame) -> DataFrame:
 def parse_callback_fields(spark: SparkSession, root: str) -> DataFrame:
     """Coerce callback correlation records and metrics to typed values."""
     return callback_fields(tables.read_table(spark, root, "task_events"))
+
+
+# ------------------------------------------------------------------ timing
+
+
+def distinct_callbacks(events: DataFrame) -> DataFrame:
+    """Callbacks with redelivered copies counted once."""
+    return events.dropDuplicates(["job_id", "status", "event_time"])
+
+
+def job_status_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Status of each job on every hour between its first and last callback.
+
+    Grid points and callbacks are interleaved in one window per job (a job
+    has few callbacks and spans a bounded time); a callback at the grid time
+    counts, and at equal times the higher status wins.
+    """
+    from wearcast.functions import temporal as TM
+
+    events = distinct_callbacks(tables.read_table(spark, root, "task_events")).where(
+        F.col("job_id").isNotNull() & status_rank(F.col("status")).isNotNull()
+    )
+    hour = TM.MICROS["hour"]
+    spans = events.groupBy("job_id").agg(
+        TM.floor_to(F.min("event_time"), hour).alias("a"),
+        TM.floor_to(F.max("event_time"), hour).alias("b"),
+    )
+    grid = spans.select(
+        "job_id",
+        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("t"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("int").alias("rank"),
+        F.lit(None).cast("string").alias("status"),
+    )
+    marks = events.select(
+        "job_id", F.col("event_time").alias("t"), F.lit(0).alias("kind"),
+        status_rank(F.col("status")).alias("rank"), "status",
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("job_id").orderBy("t", "kind", "rank").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    both = grid.unionByName(marks).withColumn("s", F.last("status", ignorenulls=True).over(w))
+    return both.where(F.col("kind") == 1).select("job_id", F.col("t").alias("hour"),
+                                                 F.col("s").alias("status"))
+
+
+def round_event_times(spark: SparkSession, root: str) -> DataFrame:
+    """Callback times floored and ceiled to the minute, rounded to 15 minutes."""
+    from wearcast.functions import temporal as TM
+
+    events = tables.read_table(spark, root, "task_events")
+    t = F.col("event_time")
+    minute = TM.MICROS["minute"]
+    return events.select(
+        "job_id", "event_time",
+        TM.floor_to(t, minute).alias("minute_floor"),
+        TM.ceil_to(t, minute).alias("minute_ceil"),
+        TM.round_half_even_to(t, 15 * minute).alias("quarter_round"),
+        F.date_trunc("day", t).cast("timestamp_ntz").alias("day"),
+    )
+
+
+def finished_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Finished jobs with their first submission time and completion time."""
+    requests = tables.read_table(spark, root, "requests")
+    status = status_of_jobs(requests, tables.read_table(spark, root, "task_events"))
+    done = status.where(F.col("status") == "Finished").select(
+        "job_id", F.col("last_event_time").alias("finished")
+    )
+    submitted = requests.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        F.min("created_at").alias("submitted")
+    )
+    return done.join(submitted, "job_id").select("job_id", "submitted", "finished")
+
+
+def turnaround_business_days(spark: SparkSession, root: str) -> DataFrame:
+    """Working days (Monday to Friday) from submission to completion per job."""
+    from wearcast.functions import temporal as TM
+
+    jobs = finished_jobs(spark, root)
+    days = TM.weekdays_between(F.to_date("submitted"), F.to_date("finished"))
+    return jobs.select("job_id", "submitted", "finished", days.alias("business_days"))
+
+
+def job_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Elapsed time from submission to completion, in seconds and as parts."""
+    from wearcast.functions import temporal as TM
+
+    jobs = finished_jobs(spark, root)
+    parts = TM.duration_parts(F.col("submitted"), F.col("finished"))
+    return jobs.select("job_id", *[c.alias(n) for n, c in parts.items()])
