@@ -25,6 +25,16 @@ def from_epoch_micros(m: Column) -> Column:
     return F.timestamp_add("MICROSECOND", m, epoch())
 
 
+def as_instant(ts: Column) -> Column:
+    """A UTC wall-clock time as a zone-aware timestamp, independent of the session zone."""
+    return F.timestamp_micros(micros_since_epoch(ts))
+
+
+def as_wall_time(instant: Column) -> Column:
+    """The UTC wall-clock time of a zone-aware timestamp."""
+    return from_epoch_micros(F.unix_micros(instant))
+
+
 def floor_to(ts: Column, unit_micros: int) -> Column:
     m = micros_since_epoch(ts)
     return from_epoch_micros(m - F.pmod(m, F.lit(unit_micros)))

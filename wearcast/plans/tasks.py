@@ -35,41 +35,62 @@ def rank_status(rank: Column) -> Column:
     return expr
 
 
-def job_state(events: DataFrame) -> DataFrame:
-    """One row per job of the callbacks: its highest status and deciding event.
-
-    The deciding event is the latest by event_time among those with the
-    highest status. Aggregation is partial per partition before the shuffle,
-    so a job with many callbacks costs one row on the wire per partition.
-    """
-    ranked = events.where(F.col("job_id").isNotNull()).withColumn(
-        "rank", status_rank(F.col("status"))
-    ).where(F.col("rank").isNotNull())
-    decide = F.struct(
+def decisive_key() -> Column:
+    """Order of callbacks within a job: highest status, then latest event."""
+    return F.struct(
         "rank",
         "event_time",
         F.coalesce(F.col("success"), F.lit(False)).alias("s"),
         F.col("error"),
         F.col("predictions"),
     )
-    picked = F.max_by(
-        F.struct(F.col("success"), F.col("error"), F.col("predictions")), decide
-    )
+
+
+def job_partials(events: DataFrame) -> DataFrame:
+    """Per job: highest status rank, its deciding event and key, last event time.
+
+    The result merges associatively (see :func:`merge_partials`), so it can
+    be built per partition, per micro-batch or per day and combined later;
+    copies of a callback never change it.
+    """
+    ranked = events.where(F.col("job_id").isNotNull()).withColumn(
+        "rank", status_rank(F.col("status"))
+    ).where(F.col("rank").isNotNull())
+    key = decisive_key()
+    picked = F.max_by(F.struct(F.col("success"), F.col("error"), F.col("predictions")), key)
     return ranked.groupBy("job_id").agg(
         F.max("rank").alias("rank"),
         picked.alias("event"),
+        F.max(key).alias("key"),
         F.max("event_time").alias("last_event_time"),
     )
 
 
-def status_of_jobs(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Current state of every distinct non-null job id of the ledger."""
-    jobs = requests.where(F.col("job_id").isNotNull()).select("job_id").distinct()
-    state = job_state(events)
-    joined = jobs.join(state, "job_id", "left")
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial job states from several sources into one per job."""
+    return partials.groupBy("job_id").agg(
+        F.max("rank").alias("rank"),
+        F.max_by("event", "key").alias("event"),
+        F.max("key").alias("key"),
+        F.max("last_event_time").alias("last_event_time"),
+    )
+
+
+def job_state(events: DataFrame) -> DataFrame:
+    """One row per job of the callbacks: its highest status and deciding event.
+
+    The deciding event is the latest by event_time among those with the
+    highest status. Aggregation is partial per partition before the shuffle,
+    so a job with many callbacks costs one row on the wire per partition.
+    """
+    return job_partials(events)
+
+
+def present_state(state: DataFrame) -> DataFrame:
+    """Status columns of merged job states."""
     status = F.coalesce(rank_status(F.col("rank")), F.lit("Pending"))
     success = F.coalesce(F.col("event.success"), F.lit(False))
-    return joined.select(
+    return state.select(
         "job_id",
         status.alias("status"),
         success.alias("success"),
@@ -79,6 +100,12 @@ def status_of_jobs(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def status_of_jobs(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Current state of every distinct non-null job id of the ledger."""
+    jobs = requests.where(F.col("job_id").isNotNull()).select("job_id").distinct()
+    return present_state(jobs.join(job_state(events), "job_id", "left"))
+
+
 def task_status(spark: SparkSession, root: str) -> DataFrame:
     """Current status of every submitted job from its callbacks."""
     return status_of_jobs(
