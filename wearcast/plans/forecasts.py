@@ -29,7 +29,12 @@ from wearcast.functions.arrays import (
     nan_to_null,
 )
 from wearcast.functions.stamps import decode_stamp, encode_stamp, stamp_or_epoch
-from wearcast.plans.series import attach_components, listed_types, rejection_reason
+from wearcast.plans.series import (
+    SERIES_SQL_CTE,
+    attach_components,
+    listed_types,
+    rejection_reason,
+)
 from wearcast.sources import tables
 
 DEFAULT_THRESHOLD = 1000
@@ -233,3 +238,34 @@ def protect_payloads(spark: SparkSession, root: str, key: bytes | None = None) -
     secret = key if key is not None else os.urandom(32)
     return encrypt_payloads(submission_payloads(spark, root), secret)
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+
+# Stamp decoding as in :func:`wearcast.functions.stamps.decode_stamp`.
+DECODE_STAMP_SQL = """
+CASE WHEN regexp_matches(
+       regexp_replace(regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'),
+                                     '^"(.*)"$', '\\1'), '^\\s+|\\s+$', '', 'g'),
+       '^\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?)?$')
+     THEN TRY_CAST(regexp_replace(regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'),
+                                     '^"(.*)"$', '\\1'), '^\\s+|\\s+$', '', 'g') AS TIMESTAMP)
+END"""
+
+DUE_FORECASTS_SQL = SERIES_SQL_CTE + """,
+hist AS (
+  SELECT lower(trim(damage_id)) AS damage_id, damage_type_id,
+         """ + DECODE_STAMP_SQL.format(col="update_date_at") + """ AS stamp,
+         CASE WHEN isnan(results.mileage[1]) THEN NULL ELSE results.mileage[1] END AS first_mileage
+  FROM damage_outlooks
+  WHERE damage_id IS NOT NULL AND damage_type_id IS NOT NULL)
+SELECT s.vehicle_id, s.user_id, s.updated_at, s.component_type_vehicle_id, s.component_type_id,
+       s.damage_id, s.damage_type_id, s.mileages[-1] AS last_mileage, h.first_mileage, h.stamp,
+       s.mileages[-1] - coalesce(h.first_mileage, 0) AS gap
+FROM checked s
+LEFT JOIN hist h ON s.damage_id = h.damage_id AND s.damage_type_id = h.damage_type_id
+WHERE s.reason IS NULL
+  AND s.mileages[-1] - coalesce(h.first_mileage, 0) > 1000
+  AND s.updated_at > coalesce(h.stamp, TIMESTAMP '1900-01-01 00:00:00')
+"""

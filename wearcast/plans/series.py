@@ -224,3 +224,83 @@ def readings_of(docs: DataFrame) -> DataFrame:
 def series_readings(spark: SparkSession, root: str) -> DataFrame:
     """One row per series and reading with distance, damage and bounds."""
     return readings_of(tables.damage_documents(spark, root))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the jobs above return; the tests compare the two.
+
+SERIES_SQL_CTE = """
+WITH d AS (
+  SELECT _id, component_type_vehicle_id, damages_types,
+         list_transform(mileages, lambda x: CASE WHEN isnan(x) THEN NULL ELSE x END) AS mileages,
+         damages AS raw_damages
+  FROM component_damages),
+series AS (
+  SELECT v.vehicle_id, v.slug, v.user_id, v.updated_at, c.component_type_vehicle_id,
+         c.component_type_id, d._id AS damage_id,
+         unnest(CASE WHEN len(list_filter(d.damages_types, lambda x: x IS NOT NULL)) > 0
+                     THEN list_filter(d.damages_types, lambda x: x IS NOT NULL)
+                     ELSE [NULL::BIGINT] END) AS damage_type_id,
+         d.mileages, d.raw_damages
+  FROM vehicles v
+  JOIN component_type_vehicle c ON v.vehicle_id = c.vehicle_id
+  JOIN d ON c.component_type_vehicle_id = d.component_type_vehicle_id),
+endpoints AS (
+  SELECT vehicle_id, user_id, updated_at, component_type_vehicle_id, component_type_id,
+         damage_id, damage_type_id, mileages[-1] AS last_mileage,
+         raw_damages[CAST(damage_type_id AS VARCHAR)].damage[-1] AS last_damage
+  FROM series),
+checked AS (
+  SELECT *,
+    CASE WHEN damage_type_id IS NULL THEN 'null_type'
+         WHEN raw_damages IS NULL OR NOT map_contains(raw_damages, CAST(damage_type_id AS VARCHAR))
+           THEN 'type_missing'
+         WHEN mileages IS NULL OR len(mileages) = 0 THEN 'no_readings'
+         WHEN coalesce(len(raw_damages[CAST(damage_type_id AS VARCHAR)].damage), -1) <> len(mileages)
+           THEN 'length_mismatch'
+         WHEN len(list_filter(mileages, lambda x: x IS NULL OR isnan(x))) > 0
+           OR len(list_filter(raw_damages[CAST(damage_type_id AS VARCHAR)].damage,
+                              lambda x: x IS NULL OR isnan(x))) > 0
+           THEN 'null_value'
+    END AS reason
+  FROM series)
+"""
+
+PREPARE_SERIES_SQL = SERIES_SQL_CTE + """
+SELECT vehicle_id, slug, user_id, updated_at, component_type_vehicle_id, component_type_id,
+       damage_id, damage_type_id, mileages,
+       map_from_entries(list_transform(map_entries(raw_damages),
+                                       lambda e: {'key': e.key, 'value': e.value.damage})) AS damages
+FROM series
+"""
+
+REJECT_BAD_SERIES_SQL = SERIES_SQL_CTE + """
+SELECT damage_id, damage_type_id, component_type_vehicle_id, vehicle_id, reason
+FROM checked WHERE reason IS NOT NULL
+"""
+
+SERIES_READINGS_SQL_CTE = """
+WITH s AS (
+  SELECT _id AS damage_id, t AS damage_type_id, mileages AS m,
+         damages[CAST(t AS VARCHAR)] AS e
+  FROM (SELECT _id, mileages, damages,
+               unnest(list_distinct(list_filter(damages_types, lambda x: x IS NOT NULL))) AS t
+        FROM component_damages)
+  WHERE map_contains(damages, CAST(t AS VARCHAR))),
+p AS (
+  SELECT *, greatest(coalesce(len(m), 0), coalesce(len(e.damage), 0),
+                     coalesce(len(e.lower_damage), 0), coalesce(len(e.upper_damage), 0)) AS n
+  FROM s),
+readings AS (
+  SELECT damage_id, damage_type_id, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN isnan(m[pos]) THEN NULL ELSE m[pos] END AS mileage,
+         CASE WHEN isnan(e.damage[pos]) THEN NULL ELSE e.damage[pos] END AS damage,
+         CASE WHEN isnan(e.lower_damage[pos]) THEN NULL ELSE e.lower_damage[pos] END AS lower,
+         CASE WHEN isnan(e.upper_damage[pos]) THEN NULL ELSE e.upper_damage[pos] END AS upper
+  FROM (SELECT *, unnest(generate_series(1, n)) AS pos FROM p WHERE n > 0))
+"""
+
+SERIES_READINGS_SQL = SERIES_READINGS_SQL_CTE + """
+SELECT damage_id, damage_type_id, pos, mileage, damage, lower, upper FROM readings
+"""
