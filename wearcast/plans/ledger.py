@@ -227,3 +227,127 @@ def damage_ids_difference(spark: SparkSession, root: str) -> DataFrame:
     return s.select("damage_id", side.alias("side"))
 
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+LEDGER_ROWS_OF_TYPES_SQL = """
+SELECT request_id, damage_type_id, job_id IS NULL AS job_missing
+FROM requests WHERE damage_type_id IN (2, 5)
+"""
+
+USER_SUBMISSION_CONTEXT_SQL = """
+SELECT request_id, user_id,
+       count(*) OVER (PARTITION BY user_id) AS user_submissions,
+       min(created_at) OVER (PARTITION BY user_id) AS user_first,
+       1.0 / count(*) OVER (PARTITION BY user_id) AS share
+FROM requests WHERE user_id IS NOT NULL
+"""
+
+REQUESTS_PIVOT_USER_ALGORITHM_SQL = """
+WITH r AS (SELECT * FROM requests WHERE user_id IS NOT NULL),
+per AS (
+  SELECT CAST(user_id AS VARCHAR) AS "user",
+         count(*) FILTER (WHERE algorithm = 'damage-outlook') AS damage_outlook,
+         count(*) FILTER (WHERE algorithm = 'anomaly-scan') AS anomaly_scan,
+         count(*) FILTER (WHERE algorithm = 'remaining-life') AS remaining_life,
+         count(*) FILTER (WHERE algorithm IS NULL OR algorithm NOT IN
+                          ('damage-outlook', 'anomaly-scan', 'remaining-life')) AS other,
+         count(*) AS total
+  FROM r GROUP BY user_id)
+SELECT * FROM per
+UNION ALL
+SELECT 'All', sum(damage_outlook), sum(anomaly_scan), sum(remaining_life), sum(other), sum(total)
+FROM per
+"""
+
+WEEKLY_SUBMISSIONS_SQL = """
+WITH w AS (
+  SELECT CAST(CAST(created_at AS DATE) + CAST((7 - isodow(created_at)) % 7 AS INTEGER) AS TIMESTAMP)
+           AS week_end, user_id
+  FROM requests),
+c AS (SELECT week_end, count(*) AS submissions, count(DISTINCT user_id) AS users
+      FROM w GROUP BY week_end),
+g AS (SELECT unnest(generate_series((SELECT min(week_end) FROM c), (SELECT max(week_end) FROM c),
+                                    INTERVAL 7 DAY)) AS week_end)
+SELECT g.week_end, coalesce(c.submissions, 0) AS submissions, coalesce(c.users, 0) AS users
+FROM g LEFT JOIN c ON g.week_end = c.week_end
+"""
+
+DENSE_SERIES_CODES_SQL = """
+WITH k AS (
+  SELECT damage_id, damage_type_id,
+         dense_rank() OVER (ORDER BY damage_id COLLATE "binary", damage_type_id) - 1 AS code
+  FROM (SELECT DISTINCT damage_id, damage_type_id FROM requests
+        WHERE damage_id IS NOT NULL AND damage_type_id IS NOT NULL))
+SELECT r.request_id, coalesce(k.code, -1) AS code
+FROM requests r LEFT JOIN k ON r.damage_id = k.damage_id AND r.damage_type_id = k.damage_type_id
+"""
+
+SUBMISSION_SEQUENCE_SQL = """
+SELECT request_id, damage_id, damage_type_id,
+       row_number() OVER (PARTITION BY damage_id, damage_type_id
+                          ORDER BY created_at, request_id) - 1 AS seq
+FROM requests WHERE damage_id IS NOT NULL AND damage_type_id IS NOT NULL
+"""
+
+ROLLING_SUBMISSIONS_24H_SQL = """
+SELECT a.request_id, a.user_id, count(*) AS n_24h
+FROM requests a JOIN requests b
+  ON a.user_id = b.user_id
+ AND b.created_at > a.created_at - INTERVAL 24 HOUR
+ AND (b.created_at < a.created_at OR (b.created_at = a.created_at AND b.request_id <= a.request_id))
+WHERE a.user_id IS NOT NULL
+GROUP BY a.request_id, a.user_id
+"""
+
+LATEST_REQUESTS_PER_USER_SQL = """
+SELECT request_id, user_id, created_at FROM (
+  SELECT request_id, user_id, created_at,
+         row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, request_id DESC) AS rn
+  FROM requests WHERE user_id IS NOT NULL)
+WHERE rn <= 3
+"""
+
+DAILY_GRID_PER_USER_SQL = """
+WITH c AS (SELECT user_id, CAST(created_at AS DATE) AS day, count(*) AS submissions
+           FROM requests WHERE user_id IS NOT NULL GROUP BY ALL),
+s AS (SELECT user_id, min(day) AS a, max(day) AS b FROM c GROUP BY user_id),
+g AS (SELECT user_id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT g.user_id, g.day, coalesce(c.submissions, 0) AS submissions
+FROM g LEFT JOIN c ON g.user_id = c.user_id AND g.day = c.day
+"""
+
+NIGHT_SUBMISSIONS_SQL = """
+SELECT request_id, created_at FROM requests
+WHERE CAST(created_at AS TIME) BETWEEN TIME '02:00:00' AND TIME '04:00:00'
+"""
+
+DAMAGE_IDS_UNION_SQL = """
+SELECT damage_id FROM damage_outlooks WHERE damage_id IS NOT NULL
+UNION
+SELECT damage_id FROM requests WHERE damage_id IS NOT NULL
+"""
+
+DAMAGE_IDS_INTERSECT_SQL = """
+SELECT damage_id FROM damage_outlooks WHERE damage_id IS NOT NULL
+INTERSECT
+SELECT damage_id FROM requests WHERE damage_id IS NOT NULL
+"""
+
+DAMAGE_IDS_DIFFERENCE_SQL = """
+(SELECT damage_id, 'history_only' AS side FROM (
+   SELECT damage_id FROM damage_outlooks WHERE damage_id IS NOT NULL
+   EXCEPT SELECT damage_id FROM requests))
+UNION ALL
+(SELECT damage_id, 'ledger_only' AS side FROM (
+   SELECT damage_id FROM requests WHERE damage_id IS NOT NULL
+   EXCEPT SELECT damage_id FROM damage_outlooks))
+"""
+
+APPROX_DISTINCT_SERIES_PER_USER_EXACT_SQL = """
+SELECT user_id, count(DISTINCT (damage_id, damage_type_id)) AS series, count(*) AS submissions
+FROM requests
+WHERE user_id IS NOT NULL AND damage_id IS NOT NULL AND damage_type_id IS NOT NULL
+GROUP BY user_id
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import aggregates as A
 from wearcast.operators import windows as W
-from wearcast.plans.series import series_readings
+from wearcast.plans.series import SERIES_READINGS_SQL_CTE, series_readings
 
 SERIES = ["damage_id", "damage_type_id"]
 KEY = SERIES + ["pos"]
@@ -181,3 +181,119 @@ def damage_distance_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.when(ok, F.col("_r")).alias("pearson"),
         F.when(ok, F.col("_s")).alias("spearman"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+_R = SERIES_READINGS_SQL_CTE
+_WIN = "PARTITION BY damage_id, damage_type_id ORDER BY pos"
+
+CUMULATIVE_WEAR_SQL = _R + f"""
+SELECT damage_id, damage_type_id, pos,
+  CASE WHEN damage IS NOT NULL THEN max(damage) OVER w END AS cum_max,
+  CASE WHEN damage IS NOT NULL THEN sum(damage) OVER w END AS cum_sum
+FROM readings WINDOW w AS ({_WIN} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+READING_INCREMENTS_SQL = _R + f""",
+f AS (SELECT *, last_value(damage IGNORE NULLS) OVER
+        ({_WIN} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fd FROM readings),
+g AS (SELECT *, lag(mileage) OVER ({_WIN}) AS pm, lag(damage) OVER ({_WIN}) AS pd,
+             lag(fd) OVER ({_WIN}) AS pf FROM f)
+SELECT damage_id, damage_type_id, pos, mileage - pm AS mileage_diff, damage - pd AS damage_diff,
+  CASE WHEN fd IS NULL OR pf IS NULL THEN NULL
+       WHEN pf <> 0 THEN fd / pf - 1
+       WHEN fd > 0 THEN 'inf'::DOUBLE WHEN fd < 0 THEN '-inf'::DOUBLE ELSE 'nan'::DOUBLE END
+    AS damage_pct
+FROM g
+"""
+
+FILL_MISSING_DAMAGE_SQL = _R + f"""
+SELECT damage_id, damage_type_id, pos,
+  last_value(damage IGNORE NULLS) OVER
+    ({_WIN} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS damage_ffill,
+  first_value(damage IGNORE NULLS) OVER
+    ({_WIN} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS damage_bfill
+FROM readings
+"""
+
+INTERPOLATE_DAMAGE_SQL = _R + f""",
+k AS (SELECT *, CASE WHEN mileage IS NOT NULL AND damage IS NOT NULL
+                     THEN {{'x': mileage, 'y': damage}} END AS kp FROM readings),
+n AS (SELECT *,
+        last_value(kp IGNORE NULLS) OVER
+          ({_WIN} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p0,
+        first_value(kp IGNORE NULLS) OVER
+          ({_WIN} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS p1
+      FROM k)
+SELECT damage_id, damage_type_id, pos,
+  CASE WHEN damage IS NOT NULL THEN damage
+       WHEN mileage IS NULL OR p0 IS NULL OR p1 IS NULL THEN NULL
+       WHEN p1.x = p0.x THEN p0.y
+       ELSE p0.y + (p1.y - p0.y) * (mileage - p0.x) / (p1.x - p0.x) END AS damage
+FROM n
+"""
+
+ROLLING_DAMAGE_MEAN_SQL = _R + f"""
+SELECT damage_id, damage_type_id, pos,
+  CASE WHEN count(damage) OVER w >= 5 THEN avg(damage) OVER w END AS mean,
+  CASE WHEN count(damage) OVER w >= 5 THEN stddev_samp(damage) OVER w END AS std,
+  CASE WHEN count(damage) OVER w >= 5 THEN min(damage) OVER w END AS low,
+  CASE WHEN count(damage) OVER w >= 5 THEN max(damage) OVER w END AS high
+FROM readings WINDOW w AS ({_WIN} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+WEIGHTED_DAMAGE_SMOOTHING_SQL = _R + f""",
+l AS (SELECT *, lag(damage, 4) OVER ({_WIN}) AS d4, lag(damage, 3) OVER ({_WIN}) AS d3,
+             lag(damage, 2) OVER ({_WIN}) AS d2, lag(damage, 1) OVER ({_WIN}) AS d1 FROM readings)
+SELECT damage_id, damage_type_id, pos,
+  (d4 / 3.0 + d3 * 2.0 / 3.0 + d2 + d1 * 2.0 / 3.0 + damage / 3.0) / 3.0 AS smooth
+FROM l
+"""
+
+EXPANDING_DAMAGE_STATS_SQL = _R + f"""
+SELECT damage_id, damage_type_id, pos, count(damage) OVER w AS n,
+  avg(damage) OVER w AS mean, max(damage) OVER w AS high,
+  CASE WHEN count(damage) OVER w >= 2 THEN stddev_samp(damage) OVER w END AS std
+FROM readings WINDOW w AS ({_WIN} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+DAMAGE_OHLC_BY_BAND_SQL = _R + """
+SELECT damage_id, damage_type_id, CAST(floor(mileage / 10000) AS BIGINT) AS band,
+  arg_min(damage, pos) FILTER (WHERE damage IS NOT NULL) AS open,
+  max(damage) AS high, min(damage) AS low,
+  arg_max(damage, pos) FILTER (WHERE damage IS NOT NULL) AS close
+FROM readings WHERE mileage IS NOT NULL GROUP BY ALL
+"""
+
+DAMAGE_RATE_PER_1000KM_SQL = _R + """,
+e AS (SELECT damage_id, damage_type_id,
+        count(*) FILTER (WHERE mileage IS NOT NULL AND damage IS NOT NULL) AS n,
+        arg_min({'m': mileage, 'd': damage}, pos)
+          FILTER (WHERE mileage IS NOT NULL AND damage IS NOT NULL) AS a,
+        arg_max({'m': mileage, 'd': damage}, pos)
+          FILTER (WHERE mileage IS NOT NULL AND damage IS NOT NULL) AS b
+      FROM readings GROUP BY ALL),
+r AS (SELECT damage_id, damage_type_id,
+        CASE WHEN n >= 2 AND b.m <> a.m THEN (b.d - a.d) / (b.m - a.m) * 1000 END AS rate FROM e)
+SELECT damage_id, damage_type_id, rate, CASE WHEN rate > 0 THEN ln(rate) END AS log_rate FROM r
+"""
+
+DAMAGE_DISTANCE_CORRELATION_SQL = _R + """,
+pairs AS (SELECT damage_type_id, mileage, damage FROM readings
+          WHERE mileage IS NOT NULL AND damage IS NOT NULL),
+r AS (SELECT damage_type_id, mileage, damage,
+        rank() OVER (PARTITION BY damage_type_id ORDER BY mileage)
+          + (count(*) OVER (PARTITION BY damage_type_id, mileage) - 1) / 2.0 AS rx,
+        rank() OVER (PARTITION BY damage_type_id ORDER BY damage)
+          + (count(*) OVER (PARTITION BY damage_type_id, damage) - 1) / 2.0 AS ry
+      FROM pairs)
+SELECT damage_type_id, count(*) AS n,
+  CASE WHEN count(*) >= 2 AND var_samp(mileage) > 0 AND var_samp(damage) > 0
+       THEN covar_samp(mileage, damage) END AS cov,
+  CASE WHEN count(*) >= 2 AND var_samp(mileage) > 0 AND var_samp(damage) > 0
+       THEN corr(mileage, damage) END AS pearson,
+  CASE WHEN count(*) >= 2 AND var_samp(mileage) > 0 AND var_samp(damage) > 0
+       THEN corr(rx, ry) END AS spearman
+FROM r GROUP BY damage_type_id
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wearcast.operators import aggregates as A
 from wearcast.operators import ordering as O
 from wearcast.operators import reshape as H
-from wearcast.plans.series import series_endpoints
+from wearcast.plans.series import SERIES_SQL_CTE, series_endpoints
 from wearcast.sources import tables
 
 # Largest number of distinct damage types accepted in a full type grid.
@@ -239,3 +239,161 @@ def vehicle_component_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+_BASE = SERIES_SQL_CTE
+
+_TYPED = _BASE + """,
+x AS (SELECT damage_type_id, last_mileage AS v FROM endpoints WHERE damage_type_id IS NOT NULL),
+mu AS (SELECT damage_type_id, avg(v) AS mu, count(v) AS n FROM x GROUP BY 1),
+mom AS (
+  SELECT x.damage_type_id, any_value(mu.n) AS n,
+         avg(power(v - mu.mu, 2)) AS m2, avg(power(v - mu.mu, 3)) AS m3,
+         avg(power(v - mu.mu, 4)) AS m4, avg(abs(v - mu.mu)) AS mad,
+         var_samp(v) AS var
+  FROM x JOIN mu USING (damage_type_id) GROUP BY x.damage_type_id)
+"""
+
+MILEAGE_DISPERSION_BY_TYPE_SQL = _TYPED + """
+SELECT damage_type_id, n, CASE WHEN n >= 2 THEN var END AS var,
+       CASE WHEN n >= 2 THEN sqrt(var) END AS std,
+       CASE WHEN n >= 2 THEN sqrt(var) / sqrt(n) END AS sem,
+       CASE WHEN n > 0 THEN mad END AS mad
+FROM mom
+"""
+
+DAMAGE_SHAPE_BY_TYPE_SQL = _TYPED + """
+SELECT damage_type_id, n,
+       CASE WHEN n < 3 THEN NULL WHEN m2 = 0 THEN 0.0
+            ELSE sqrt(n * (n - 1.0)) / (n - 2.0) * m3 / power(m2, 1.5) END AS skew,
+       CASE WHEN n < 4 THEN NULL WHEN m2 = 0 THEN 0.0
+            ELSE (n - 1.0) / ((n - 2.0) * (n - 3.0)) * ((n + 1.0) * m4 / (m2 * m2) - 3.0 * (n - 1.0))
+       END AS kurt
+FROM mom
+"""
+
+MILEAGE_QUANTILES_BY_TYPE_SQL = _BASE + """
+SELECT damage_type_id, count(last_mileage) AS n,
+       quantile_cont(last_mileage, 0.5) AS median, quantile_cont(last_mileage, 0.9) AS p90
+FROM endpoints WHERE damage_type_id IS NOT NULL GROUP BY damage_type_id
+"""
+
+DESCRIBE_LAST_MILEAGE_SQL = _BASE + """
+SELECT damage_type_id, count(last_mileage) AS count, avg(last_mileage) AS mean,
+       stddev_samp(last_mileage) AS std, min(last_mileage) AS min,
+       quantile_cont(last_mileage, 0.25) AS q25, quantile_cont(last_mileage, 0.5) AS q50,
+       quantile_cont(last_mileage, 0.75) AS q75, max(last_mileage) AS max
+FROM endpoints WHERE damage_type_id IS NOT NULL GROUP BY damage_type_id
+"""
+
+DAMAGE_STATS_BY_COMPONENT_TYPE_SQL = _BASE + """,
+e AS (SELECT *, CASE WHEN isnan(last_damage) THEN NULL ELSE last_damage END AS d
+      FROM endpoints WHERE damage_type_id IS NOT NULL)
+SELECT component_type_id, damage_type_id, count(*) AS rows, count(d) AS n,
+       coalesce(sum(d), 0.0) AS total, min(d) AS low, max(d) AS high, avg(d) AS mean
+FROM e GROUP BY component_type_id, damage_type_id
+"""
+
+TYPE_GRID_COUNTS_SQL = _BASE + """,
+t AS (SELECT DISTINCT damage_type_id FROM endpoints WHERE damage_type_id IS NOT NULL),
+c AS (SELECT component_type_id, damage_type_id, count(*) AS series FROM endpoints
+      WHERE damage_type_id IS NOT NULL GROUP BY ALL)
+SELECT k.component_type_id, t.damage_type_id, coalesce(c.series, 0) AS series
+FROM component_types k CROSS JOIN t
+LEFT JOIN c ON c.component_type_id = k.component_type_id AND c.damage_type_id = t.damage_type_id
+"""
+
+DISTINCT_TYPES_PER_VEHICLE_SQL = _BASE + """
+SELECT vehicle_id, count(DISTINCT damage_type_id) AS n_types,
+       coalesce(list_sort(list(DISTINCT damage_type_id) FILTER (WHERE damage_type_id IS NOT NULL)),
+                []::BIGINT[]) AS types
+FROM endpoints GROUP BY vehicle_id
+"""
+
+WORST_COMPONENT_PER_VEHICLE_SQL = _BASE + """
+SELECT vehicle_id, damage_id, damage_type_id, last_damage FROM (
+  SELECT vehicle_id, damage_id, damage_type_id, last_damage,
+         row_number() OVER (PARTITION BY vehicle_id
+                            ORDER BY last_damage DESC, damage_id, damage_type_id) AS rn
+  FROM endpoints WHERE last_damage IS NOT NULL AND NOT isnan(last_damage))
+WHERE rn = 1
+"""
+
+VEHICLES_WITH_MANY_SERIES_SQL = _BASE + """
+SELECT vehicle_id, damage_id, damage_type_id FROM (
+  SELECT vehicle_id, damage_id, damage_type_id, count(*) OVER (PARTITION BY vehicle_id) AS k
+  FROM endpoints)
+WHERE k >= 5
+"""
+
+LAST_MILEAGE_HISTOGRAM_SQL = _BASE + """,
+x AS (SELECT last_mileage AS v FROM endpoints WHERE last_mileage IS NOT NULL),
+r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x),
+b AS (SELECT CASE WHEN v >= hi THEN 19 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 20)) AS INTEGER), 19)
+             END AS bin FROM x, r),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(20))
+SELECT g.bin, lo + g.bin * ((hi - lo) / 20) AS left_edge,
+       CASE WHEN g.bin = 19 THEN hi ELSE lo + (g.bin + 1) * ((hi - lo) / 20) END AS right_edge,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
+FROM g, r
+"""
+
+LAST_DAMAGE_WIDE_SQL = """
+SELECT _id AS damage_id,
+       damages['1'].damage[-1] AS type_1, damages['2'].damage[-1] AS type_2,
+       damages['3'].damage[-1] AS type_3, damages['4'].damage[-1] AS type_4,
+       damages['5'].damage[-1] AS type_5, damages['6'].damage[-1] AS type_6
+FROM component_damages
+"""
+
+DAMAGE_BINS_SQL = _BASE + """
+SELECT damage_id, damage_type_id, last_damage,
+       CASE WHEN last_damage IS NULL OR isnan(last_damage) OR last_damage < 0 THEN NULL
+            WHEN last_damage <= 0.5 THEN 0 WHEN last_damage <= 1 THEN 1
+            WHEN last_damage <= 2 THEN 2 WHEN last_damage <= 5 THEN 3 ELSE 4 END AS bin
+FROM endpoints
+"""
+
+LAST_MILEAGE_QUARTILE_BINS_SQL = _BASE + """,
+q AS (SELECT list_sort(list_distinct(quantile_cont(last_mileage, [0, 0.25, 0.5, 0.75, 1]))) AS u
+      FROM endpoints WHERE last_mileage IS NOT NULL)
+SELECT damage_id, damage_type_id, last_mileage,
+       CASE WHEN last_mileage IS NULL THEN NULL
+            ELSE CAST(len(list_filter(u[2:], lambda e: e < last_mileage)) AS INTEGER) END AS bin
+FROM endpoints, q
+"""
+
+RANK_COMPONENTS_BY_DAMAGE_SQL = _BASE + """,
+e AS (SELECT *, CASE WHEN isnan(last_damage) THEN NULL ELSE last_damage END AS d FROM endpoints)
+SELECT vehicle_id, damage_id, damage_type_id, d AS last_damage,
+       CASE WHEN d IS NOT NULL THEN
+         rank() OVER (PARTITION BY vehicle_id ORDER BY d DESC NULLS LAST)
+         + (count(*) OVER (PARTITION BY vehicle_id, d) - 1) / 2.0 END AS rank,
+       CASE WHEN d IS NOT NULL THEN
+         (rank() OVER (PARTITION BY vehicle_id ORDER BY d DESC NULLS LAST)
+          + (count(*) OVER (PARTITION BY vehicle_id, d) - 1) / 2.0)
+         / count(d) OVER (PARTITION BY vehicle_id) END AS pct
+FROM e
+"""
+
+TOP_DAMAGED_SERIES_SQL = _BASE + """,
+t AS (SELECT DISTINCT damage_id, damage_type_id, last_damage FROM endpoints
+      WHERE last_damage IS NOT NULL AND NOT isnan(last_damage))
+SELECT * FROM t
+WHERE last_damage >= (SELECT min(last_damage) FROM
+                        (SELECT last_damage FROM t ORDER BY last_damage DESC LIMIT 10))
+"""
+
+VEHICLE_COMPONENT_COUNTS_SQL = """
+WITH d AS (SELECT component_type_vehicle_id, count(*) AS docs FROM component_damages GROUP BY 1),
+per AS (SELECT c.vehicle_id, count(*) AS components, count(d.docs) AS with_history,
+               coalesce(sum(d.docs), 0) AS documents
+        FROM component_type_vehicle c LEFT JOIN d USING (component_type_vehicle_id)
+        WHERE c.vehicle_id IS NOT NULL GROUP BY c.vehicle_id)
+SELECT v.vehicle_id, coalesce(per.components, 0) AS components,
+       coalesce(per.with_history, 0) AS with_history, coalesce(per.documents, 0) AS documents
+FROM vehicles v LEFT JOIN per USING (vehicle_id)
+"""

@@ -363,3 +363,99 @@ def job_turnaround(spark: SparkSession, root: str) -> DataFrame:
     jobs = finished_jobs(spark, root)
     parts = TM.duration_parts(F.col("submitted"), F.col("finished"))
     return jobs.select("job_id", *[c.alias(n) for n, c in parts.items()])
+
+
+# ------------------------------------------------------------ reference SQL
+
+JOB_STATUS_SQL_CTE = """
+WITH jobs AS (SELECT DISTINCT job_id FROM requests WHERE job_id IS NOT NULL),
+ev AS (
+  SELECT *, CASE status WHEN 'Pending' THEN 0 WHEN 'In Progress' THEN 1
+                        WHEN 'Finished' THEN 2 END AS rnk
+  FROM task_events WHERE job_id IS NOT NULL),
+pick AS (
+  SELECT job_id, rnk, success, error, predictions,
+         max(event_time) OVER (PARTITION BY job_id) AS last_event_time,
+         row_number() OVER (PARTITION BY job_id ORDER BY rnk DESC, event_time DESC,
+                            coalesce(success, false) DESC) AS rn
+  FROM ev WHERE rnk IS NOT NULL),
+status AS (
+  SELECT j.job_id,
+         coalesce(CASE p.rnk WHEN 0 THEN 'Pending' WHEN 1 THEN 'In Progress'
+                             WHEN 2 THEN 'Finished' END, 'Pending') AS status,
+         coalesce(p.success, false) AS success,
+         p.error,
+         CASE WHEN p.rnk = 2 AND p.success THEN p.predictions END AS predictions,
+         p.last_event_time
+  FROM jobs j LEFT JOIN (SELECT * FROM pick WHERE rn = 1) p ON j.job_id = p.job_id)
+"""
+
+TASK_STATUS_SQL = JOB_STATUS_SQL_CTE + "SELECT * FROM status"
+
+SETTLE_LEDGER_SQL = JOB_STATUS_SQL_CTE + """
+SELECT r.request_id, r.job_id, coalesce(s.status, 'Pending') AS status,
+       coalesce(s.success, false) AS success, r.notify, r.user_id, r.created_at, r.algorithm,
+       r.damage_id, r.damage_type_id, r.update_date_at, s.last_event_time
+FROM requests r LEFT JOIN status s ON r.job_id = s.job_id
+"""
+
+STATUS_BY_ALGORITHM_CROSSTAB_SQL = JOB_STATUS_SQL_CTE + """,
+settled AS (
+  SELECT coalesce(s.status, 'Pending') AS status, r.algorithm
+  FROM requests r LEFT JOIN status s ON r.job_id = s.job_id)
+SELECT status, algorithm, count(*) AS n, count(*) / (SELECT count(*) FROM requests) AS share
+FROM settled GROUP BY status, algorithm
+"""
+
+ROUND_EVENT_TIMES_SQL = """
+WITH t AS (
+  SELECT job_id, event_time,
+         epoch_us(event_time) AS us
+  FROM task_events)
+SELECT job_id, event_time,
+       date_trunc('minute', event_time) AS minute_floor,
+       CASE WHEN date_trunc('minute', event_time) = event_time THEN event_time
+            ELSE date_trunc('minute', event_time) + INTERVAL 1 MINUTE END AS minute_ceil,
+       make_timestamp(CASE
+         WHEN (us % 900000000) * 2 > 900000000 THEN us - us % 900000000 + 900000000
+         WHEN (us % 900000000) * 2 = 900000000
+              AND ((us - us % 900000000) // 900000000) % 2 = 1 THEN us - us % 900000000 + 900000000
+         ELSE us - us % 900000000 END) AS quarter_round,
+       date_trunc('day', event_time)::TIMESTAMP AS day
+FROM t
+"""
+
+JOB_TURNAROUND_SQL = JOB_STATUS_SQL_CTE + """,
+done AS (
+  SELECT s.job_id, min(r.created_at) AS submitted, any_value(s.last_event_time) AS finished
+  FROM status s JOIN requests r ON r.job_id = s.job_id
+  WHERE s.status = 'Finished' GROUP BY s.job_id),
+us AS (SELECT job_id, epoch_us(finished) - epoch_us(submitted) AS d FROM done)
+SELECT job_id, d / 1e6 AS total_seconds,
+       CASE WHEN d >= 0 THEN d // 86400000000 END AS days,
+       CASE WHEN d >= 0 THEN CAST((d % 86400000000) // 3600000000 AS INTEGER) END AS hours,
+       CASE WHEN d >= 0 THEN CAST((d % 3600000000) // 60000000 AS INTEGER) END AS minutes,
+       CASE WHEN d >= 0 THEN CAST((d % 60000000) // 1000000 AS INTEGER) END AS seconds,
+       CASE WHEN d >= 0 THEN CAST(d % 1000000 AS INTEGER) END AS micros
+FROM us
+"""
+
+TURNAROUND_BUSINESS_DAYS_SQL = JOB_STATUS_SQL_CTE + """,
+done AS (
+  SELECT s.job_id, min(r.created_at) AS submitted, any_value(s.last_event_time) AS finished
+  FROM status s JOIN requests r ON r.job_id = s.job_id
+  WHERE s.status = 'Finished' GROUP BY s.job_id)
+SELECT job_id, submitted, finished,
+       CASE WHEN CAST(finished AS DATE) >= CAST(submitted AS DATE)
+            THEN (SELECT count(*) FROM range(CAST(submitted AS DATE), CAST(finished AS DATE),
+                                             INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5)
+            ELSE -(SELECT count(*) FROM range(CAST(finished AS DATE), CAST(submitted AS DATE),
+                                              INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5)
+       END AS business_days
+FROM done
+"""
+
+TASK_STATUS_VALUE_COUNTS_SQL = """
+SELECT status, count(*) AS n, count(*) / (SELECT count(*) FROM task_events) AS share
+FROM task_events GROUP BY status
+"""

@@ -92,3 +92,56 @@ def slug_search_stats(spark: SparkSession, root: str) -> DataFrame:
         F.startswith(s, F.lit("van")).alias("starts_van"),
         TX.all_ascii(s).alias("all_ascii"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+SORTED_VEHICLES_SQL = """
+SELECT row_number() OVER (ORDER BY user_id ASC NULLS LAST, updated_at DESC NULLS LAST,
+                          vehicle_id ASC) AS position,
+       vehicle_id, user_id, updated_at
+FROM vehicles
+"""
+
+VEHICLE_FIELDS_LONG_SQL = """
+SELECT vehicle_id, 'brand' AS field, brand AS value FROM vehicles
+UNION ALL SELECT vehicle_id, 'model_name', model_name FROM vehicles
+UNION ALL SELECT vehicle_id, 'fuel_type', fuel_type FROM vehicles
+"""
+
+FUEL_TYPE_ONE_HOT_SQL = """
+SELECT vehicle_id,
+       CAST(coalesce(fuel_type = 'cng', false) AS INTEGER) AS fuel_cng,
+       CAST(coalesce(fuel_type = 'diesel', false) AS INTEGER) AS fuel_diesel,
+       CAST(coalesce(fuel_type = 'electric', false) AS INTEGER) AS fuel_electric,
+       CAST(coalesce(fuel_type = 'hybrid', false) AS INTEGER) AS fuel_hybrid,
+       CAST(coalesce(fuel_type = 'petrol', false) AS INTEGER) AS fuel_petrol,
+       CAST(fuel_type IS NULL AS INTEGER) AS fuel_nan
+FROM vehicles
+"""
+
+VEHICLE_UPDATE_CALENDAR_SQL = """
+SELECT vehicle_id, CAST(year(updated_at) AS INTEGER) AS year,
+       CAST(quarter(updated_at) AS INTEGER) AS quarter, CAST(month(updated_at) AS INTEGER) AS month,
+       CAST(day(updated_at) AS INTEGER) AS day, CAST(hour(updated_at) AS INTEGER) AS hour,
+       CAST(isodow(updated_at) - 1 AS INTEGER) AS weekday,
+       CAST(weekofyear(updated_at) AS INTEGER) AS iso_week,
+       dayname(updated_at) AS day_name,
+       last_day(CAST(updated_at AS DATE)) = CAST(updated_at AS DATE) AS month_end,
+       (year(updated_at) % 4 = 0 AND (year(updated_at) % 100 <> 0 OR year(updated_at) % 400 = 0))
+         AS leap_year
+FROM vehicles WHERE updated_at IS NOT NULL
+"""
+
+SLUG_SEARCH_STATS_SQL = """
+SELECT vehicle_id, CAST(length(slug) AS INTEGER) AS length,
+       CAST(length(slug) - length(replace(slug, '-', '')) AS INTEGER) AS dashes,
+       CAST(instr(slug, '-') - 1 AS INTEGER) AS first_dash,
+       starts_with(slug, 'van') AS starts_van,
+       NOT regexp_matches(slug, '[^\\x00-\\x7F]') AS all_ascii
+FROM vehicles WHERE slug IS NOT NULL
+"""
+
+LOAD_VEHICLES_POSITIONAL_SQL = """
+SELECT vehicle_id, slug, user_id, updated_at FROM vehicles
+"""
