@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (np.floating,)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
@@ -62,7 +62,15 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return "(" + ",".join(_sort_text(y) for y in x) + ")"
+    return str(x)
 
 
 def close(a, b, tol=1e-6) -> bool:

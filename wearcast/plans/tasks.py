@@ -36,7 +36,12 @@ def rank_status(rank: Column) -> Column:
 
 
 def decisive_key() -> Column:
-    """Order of callbacks within a job: highest status, then latest event."""
+    """Order of callbacks within a job: highest status, then latest event.
+
+    Among callbacks with equal status and time, a successful one wins, then
+    one with error text, then one with predictions (null sorts lowest), so a
+    redelivered copy that lost its payload cannot hide the original.
+    """
     return F.struct(
         "rank",
         "event_time",
@@ -377,7 +382,8 @@ pick AS (
   SELECT job_id, rnk, success, error, predictions,
          max(event_time) OVER (PARTITION BY job_id) AS last_event_time,
          row_number() OVER (PARTITION BY job_id ORDER BY rnk DESC, event_time DESC,
-                            coalesce(success, false) DESC) AS rn
+                            coalesce(success, false) DESC, error DESC NULLS LAST,
+                            predictions DESC NULLS LAST) AS rn
   FROM ev WHERE rnk IS NOT NULL),
 status AS (
   SELECT j.job_id,
