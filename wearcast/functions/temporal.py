@@ -63,13 +63,16 @@ def is_leap_year(year: Column) -> Column:
 
 
 def weekdays_between(start: Column, end: Column) -> Column:
-    """Monday-to-Friday dates d with start <= d < end; negative when end < start.
+    """Monday-to-Friday dates d with start <= d < end.
 
-    Closed form over whole weeks plus the leftover days, so no calendar table
-    or per-day rows are needed.
+    When end is before start the count is negative and covers
+    end < d <= start, as a business-day count that excludes its end day
+    does. A closed form over whole weeks plus the leftover days, so no
+    calendar table or per-day rows are needed.
     """
-    a = F.least(start, end)
-    b = F.greatest(start, end)
+    backwards = end < start
+    a = F.when(backwards, F.date_add(end, 1)).otherwise(start)
+    b = F.when(backwards, F.date_add(start, 1)).otherwise(end)
     days = F.datediff(b, a)
     w = F.weekday(a)
     rem = F.pmod(days, F.lit(7))
@@ -77,7 +80,7 @@ def weekdays_between(start: Column, end: Column) -> Column:
     same_week = F.greatest(F.least(w + rem, F.lit(5)) - w, F.lit(0))
     wrapped = F.least(F.greatest(w + rem - 7, F.lit(0)), F.lit(5))
     count = full + same_week + wrapped
-    return F.when(end < start, -count).otherwise(count).cast("bigint")
+    return F.when(backwards, -count).otherwise(count).cast("bigint")
 
 
 def duration_parts(start: Column, end: Column) -> dict[str, Column]:

@@ -455,7 +455,7 @@ SELECT job_id, submitted, finished,
        CASE WHEN CAST(finished AS DATE) >= CAST(submitted AS DATE)
             THEN (SELECT count(*) FROM range(CAST(submitted AS DATE), CAST(finished AS DATE),
                                              INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5)
-            ELSE -(SELECT count(*) FROM range(CAST(finished AS DATE), CAST(submitted AS DATE),
+            ELSE -(SELECT count(*) FROM range(CAST(finished AS DATE) + 1, CAST(submitted AS DATE) + 1,
                                               INTERVAL 1 DAY) g(d) WHERE isodow(d) <= 5)
        END AS business_days
 FROM done
