@@ -2,8 +2,8 @@
 
 Two queries read the same callback folder. One keeps every raw callback
 (so a batch run can still recover callbacks that arrive too late). The
-other drops redelivered copies of (job_id, status, event_time) within a
-2-hour event-time watermark, which bounds Spark's state, and in each
+other drops redelivered copies of a callback (same job_id, status,
+event_time and content) within a 2-hour event-time watermark, which bounds Spark's state, and in each
 micro-batch writes the batch's partial job states and the ledger rows whose
 status it changes. The current status is the merge of all partial states.
 """
@@ -55,10 +55,16 @@ def run_completion_stream(spark: SparkSession, source_dir: str, requests: DataFr
     raw = (events.writeStream.format("parquet").option("path", paths["raw"])
            .option("checkpointLocation", paths["raw_ckpt"]).trigger(availableNow=True).start())
     # Watermarks need zone-aware times; the instant of the UTC wall time is used.
+    # Exact copies are dropped by key and a hash of their content; a
+    # redelivery that differs in content passes on, and the merge of partial
+    # states picks between them as the batch job does.
+    content = F.xxhash64("success", "error", "is_encrypted", "predictions", "evaluations",
+                         "callback_param")
     deduped = (events.withColumn("_event_instant", as_instant(F.col("event_time")))
+               .withColumn("_content", content)
                .withWatermark("_event_instant", WATERMARK)
-               .dropDuplicatesWithinWatermark(["job_id", "status", "event_time"])
-               .drop("_event_instant"))
+               .dropDuplicatesWithinWatermark(["job_id", "status", "event_time", "_content"])
+               .drop("_event_instant", "_content"))
     settle = (deduped.writeStream.foreachBatch(_settle_batch(spark, requests, paths))
               .option("checkpointLocation", paths["settle_ckpt"]).trigger(availableNow=True)
               .start())
