@@ -99,9 +99,13 @@ def rolling_pair(x: Column, y: Column, w: WindowSpec, rows: int, min_count: int)
         F.max(py).over(frame) == F.min(py).over(frame)
     )
     ok = (n >= min_count) & ~flat
+    cov = F.covar_samp(px, py).over(frame)
+    # The correlation is built from safe divisions: a constant frame would
+    # otherwise divide by zero.
+    spread = F.stddev_samp(px).over(frame) * F.stddev_samp(py).over(frame)
     return {
-        "corr": F.when(ok, F.corr(px, py).over(frame)),
-        "cov": F.when(ok, F.covar_samp(px, py).over(frame)),
+        "corr": F.when(ok, F.try_divide(cov, spread)),
+        "cov": F.when(ok, cov),
     }
 
 

@@ -8,13 +8,17 @@ length of one document's arrays, so window partitions stay small.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import aggregates as A
 from wearcast.operators import windows as W
-from wearcast.plans.series import SERIES_READINGS_SQL_CTE, series_readings
+from wearcast.plans.series import (
+    SERIES_READINGS_SQL_CTE,
+    explode_arrays,
+    series_readings,
+    series_readings_arrays,
+)
 
 SERIES = ["damage_id", "damage_type_id"]
 KEY = SERIES + ["pos"]
@@ -94,36 +98,37 @@ def expanding_damage_stats(spark: SparkSession, root: str) -> DataFrame:
     return r.select(*KEY, *[stats[n].alias(n) for n in ("n", "mean", "high", "std")])
 
 
-EWM_SCHEMA = "damage_id string, damage_type_id bigint, pos int, ewm double"
+def ewm_recurrence(values, alpha: float):
+    """Exponentially weighted means along an array, as an array.
 
+    With beta = 1 - alpha, num_t = beta * num_(t-1) + x_t and
+    den_t = beta * den_(t-1) + 1 over non-null x_t (nulls only decay both),
+    so ewm_t = num_t / den_t weights reading j by beta^(t - j), counting
+    null positions. Both sums stay bounded, so long series are safe; the
+    scan runs on the JVM inside the series' own row.
+    """
+    beta = 1.0 - alpha
+    init = F.struct(
+        F.lit(0.0).alias("num"), F.lit(0.0).alias("den"),
+        F.array().cast("array<double>").alias("out"),
+    )
 
-def ewm_of_series(span: float):
-    """Per-series exponentially weighted mean (positions count null rows)."""
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        ewm = pdf["damage"].astype("float64").ewm(span=span, adjust=True, ignore_na=False).mean()
-        return pd.DataFrame(
-            {
-                "damage_id": pdf["damage_id"],
-                "damage_type_id": pdf["damage_type_id"],
-                "pos": pdf["pos"],
-                "ewm": ewm,
-            }
-        )
+    def step(acc, x):
+        num = acc["num"] * beta + F.coalesce(x, F.lit(0.0))
+        den = acc["den"] * beta + F.when(x.isNull(), 0.0).otherwise(1.0)
+        value = F.when(den > 0, num / den)
+        return F.struct(num.alias("num"), den.alias("den"),
+                        F.concat(acc["out"], F.array(value)).alias("out"))
 
-    return apply
+    return F.aggregate(values, init, step, lambda acc: acc["out"])
 
 
 def ewm_damage(spark: SparkSession, root: str, span: float = 5.0) -> DataFrame:
-    """Exponentially weighted mean of damage along each series.
-
-    The recurrence has no closed window form that is numerically safe for
-    long series, so each series (a bounded group) is handled by pandas in an
-    Arrow-batched grouped map.
-    """
-    r = series_readings(spark, root).select(*KEY, "damage")
-    return r.groupBy(*SERIES).applyInPandas(ewm_of_series(span), EWM_SCHEMA)
+    """Exponentially weighted mean of damage along each series (no shuffle)."""
+    arrays = series_readings_arrays(spark, root)
+    alpha = 2.0 / (span + 1.0)
+    with_ewm = arrays.withColumn("ewm", ewm_recurrence(F.col("damage"), alpha))
+    return explode_arrays(with_ewm, ["ewm"])
 
 
 def damage_ohlc_by_band(spark: SparkSession, root: str, band_km: float = 10000.0) -> DataFrame:
@@ -166,12 +171,13 @@ def damage_distance_correlation(spark: SparkSession, root: str) -> DataFrame:
     base = pairs.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"),
         F.covar_samp("mileage", "damage").alias("_cov"),
-        F.corr("mileage", "damage").alias("_r"),
         F.var_samp("mileage").alias("_vx"),
         F.var_samp("damage").alias("_vy"),
-    )
+    ).withColumn("_r", F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy"))))
     ranked = A.average_rank(A.average_rank(pairs, g, "mileage", "_rx"), g, "damage", "_ry")
-    spear = ranked.groupBy(*g).agg(F.corr("_rx", "_ry").alias("_s"))
+    spear = ranked.groupBy(*g).agg(
+        F.try_divide(F.covar_samp("_rx", "_ry"),
+                     F.sqrt(F.var_samp("_rx") * F.var_samp("_ry"))).alias("_s"))
     out = base.join(spear, g, "left")
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return out.select(

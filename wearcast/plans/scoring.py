@@ -201,57 +201,90 @@ def custom_model_scoring(spark: SparkSession, root: str, model_name: str = "nump
 # ------------------------------------------------ user functions per series
 
 
-def trapezoid_area(pos: pd.Series, mileage: pd.Series, damage: pd.Series) -> float:
+def trapezoid_area(pos: np.ndarray, mileage: np.ndarray, damage: np.ndarray) -> float:
     """Area under the damage-over-distance curve of one series (complete readings)."""
-    frame = pd.DataFrame({"p": pos, "m": mileage, "d": damage}).dropna().sort_values("p")
-    if len(frame) < 2:
+    keep = ~(np.isnan(mileage) | np.isnan(damage))
+    m, d = mileage[keep], damage[keep]
+    if m.size < 2:
         return float("nan")
-    m, d = frame["m"].to_numpy(), frame["d"].to_numpy()
     return float(np.sum((m[1:] - m[:-1]) * (d[1:] + d[:-1]) / 2.0))
 
 
-def series_aggregate(readings: DataFrame, fn: Callable, name: str) -> DataFrame:
+def series_aggregate(arrays: DataFrame, fn: Callable, name: str) -> DataFrame:
     """Apply a user aggregate ``fn(pos, mileage, damage) -> float`` per series.
 
-    The function becomes a grouped-aggregate pandas UDF; Spark shuffles the
-    readings by series and hands each series to it as Arrow-backed columns.
+    The function gets numpy arrays in reading order (nulls as NaN). Each
+    series already sits in one row as aligned arrays, so it runs in
+    ``mapInPandas`` over Arrow batches of whole series: no shuffle, and one
+    Python call per series rather than per reading.
     """
-    udf = F.pandas_udf(fn, T.DoubleType())
-    return readings.groupBy("damage_id", "damage_type_id").agg(
-        udf(F.col("pos"), F.col("mileage"), F.col("damage")).alias(name)
-    )
+    out_schema = T.StructType([
+        T.StructField("damage_id", T.StringType()),
+        T.StructField("damage_type_id", T.LongType()),
+        T.StructField(name, T.DoubleType()),
+    ])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            values = []
+            for n, m, d in zip(pdf["n"], pdf["mileage"], pdf["damage"]):
+                values.append(fn(np.arange(1, n + 1), np.asarray(m, dtype="float64"),
+                                 np.asarray(d, dtype="float64")))
+            yield pd.DataFrame({"damage_id": pdf["damage_id"],
+                                "damage_type_id": pdf["damage_type_id"], name: values})
+
+    return arrays.select("damage_id", "damage_type_id", "n", "mileage", "damage").mapInPandas(
+        run, out_schema)
 
 
 def per_series_custom_aggregate(spark: SparkSession, root: str, fn: Callable = trapezoid_area,
                                 name: str = "damage_area") -> DataFrame:
     """A user-supplied aggregate over the readings of every series."""
-    from wearcast.plans.series import series_readings
+    from wearcast.plans.series import series_readings_arrays
 
-    return series_aggregate(series_readings(spark, root), fn, name)
+    out = series_aggregate(series_readings_arrays(spark, root), fn, name)
+    return out.withColumn(name, F.when(~F.isnan(name), F.col(name)))
 
 
-def rolling_median(values: pd.Series) -> float:
+def rolling_median(values: np.ndarray) -> float:
     """Median of the non-null values in the frame; NaN when there are none."""
-    v = values.dropna()
-    return float(v.median()) if len(v) else float("nan")
+    v = values[~np.isnan(values)]
+    return float(np.median(v)) if v.size else float("nan")
 
 
-def rolling_apply(readings: DataFrame, fn: Callable, rows: int, name: str) -> DataFrame:
-    """Apply ``fn(values) -> float`` over the trailing ``rows`` readings of each series."""
-    from pyspark.sql import Window
+def rolling_apply(arrays: DataFrame, fn: Callable, rows: int, name: str) -> DataFrame:
+    """Apply ``fn(values) -> float`` over the trailing ``rows`` readings of each series.
 
-    udf = F.pandas_udf(fn, T.DoubleType())
-    w = Window.partitionBy("damage_id", "damage_type_id").orderBy("pos").rowsBetween(
-        -(rows - 1), Window.currentRow
-    )
-    out = readings.withColumn(name, udf(F.col("damage")).over(w))
-    return out.withColumn(name, F.when(~F.isnan(name), F.col(name)))
+    ``values`` is a numpy array of the frame: the current reading and the
+    ``rows - 1`` before it (fewer at the start of a series), nulls as NaN. Each series is
+    handled whole by pandas' rolling machinery inside ``mapInPandas``.
+    """
+    from wearcast.plans.series import explode_arrays
+
+    out_schema = T.StructType([
+        T.StructField("damage_id", T.StringType()),
+        T.StructField("damage_type_id", T.LongType()),
+        T.StructField(name, T.ArrayType(T.DoubleType())),
+    ])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            values = [
+                pd.Series(d, dtype="float64").rolling(rows, min_periods=0).apply(fn, raw=True)
+                .to_numpy()
+                for d in pdf["damage"]
+            ]
+            yield pd.DataFrame({"damage_id": pdf["damage_id"],
+                                "damage_type_id": pdf["damage_type_id"], name: values})
+
+    rolled = arrays.select("damage_id", "damage_type_id", "damage").mapInPandas(run, out_schema)
+    cleaned = rolled.withColumn(name, F.transform(name, lambda x: F.when(~F.isnan(x), x)))
+    return explode_arrays(cleaned, [name])
 
 
 def rolling_custom_function(spark: SparkSession, root: str, fn: Callable = rolling_median,
                             rows: int = 5, name: str = "damage_rolling") -> DataFrame:
     """A user-supplied function over the last ``rows`` readings of each series."""
-    from wearcast.plans.series import series_readings
+    from wearcast.plans.series import series_readings_arrays
 
-    r = series_readings(spark, root)
-    return rolling_apply(r, fn, rows, name).select("damage_id", "damage_type_id", "pos", name)
+    return rolling_apply(series_readings_arrays(spark, root), fn, rows, name)

@@ -176,12 +176,13 @@ def reject_bad_series(spark: SparkSession, root: str, quarantine: str | None = N
 # ------------------------------------------------------------------ readings
 
 
-def readings_of(docs: DataFrame) -> DataFrame:
-    """Long form of raw damage documents: one row per series and reading.
+def series_arrays(docs: DataFrame) -> DataFrame:
+    """One row per series with its readings as aligned arrays.
 
     A series is a document with a distinct listed type that has a map entry.
-    Positions run from 1 to the longest of the four arrays; shorter arrays
-    give nulls, and NaN becomes null.
+    Every array is padded to ``n``, the longest of the four, so element i of
+    each belongs to reading i; NaN becomes null. The arrays stay in the
+    document's row, so per-series work on them needs no shuffle.
     """
     typed = docs.select(
         F.col("_id").alias("damage_id"),
@@ -200,32 +201,46 @@ def readings_of(docs: DataFrame) -> DataFrame:
         entry["lower_damage"].alias("lo"),
         entry["upper_damage"].alias("hi"),
     )
-    longest = F.greatest(
-        *[F.coalesce(F.size(c), F.lit(0)) for c in ("m", "d", "lo", "hi")]
-    )
-    positions = arrays.select(
-        "*", F.explode(F.when(longest > 0, F.sequence(F.lit(1), longest))).alias("pos")
+    longest = F.greatest(*[F.coalesce(F.size(c), F.lit(0)) for c in ("m", "d", "lo", "hi")])
+    sized = arrays.withColumn("n", longest).where(F.col("n") > 0)
+    steps = F.sequence(F.lit(1), F.col("n"))
+
+    def padded(c):
+        return F.transform(steps, lambda p: nan_to_null(F.try_element_at(F.col(c), p)))
+
+    return sized.select(
+        "damage_id", "damage_type_id", F.col("n").cast("int").alias("n"),
+        padded("m").alias("mileage"), padded("d").alias("damage"),
+        padded("lo").alias("lower"), padded("hi").alias("upper"),
     )
 
-    def at(c):
-        return nan_to_null(F.try_element_at(F.col(c), F.col("pos")))
 
-    return positions.select(
-        "damage_id",
-        "damage_type_id",
-        F.col("pos").cast("int").alias("pos"),
-        at("m").alias("mileage"),
-        at("d").alias("damage"),
-        at("lo").alias("lower"),
-        at("hi").alias("upper"),
+def explode_arrays(arrays: DataFrame, columns: list[str]) -> DataFrame:
+    """Long form of aligned series arrays: one row per position, from 1."""
+    zipped = F.arrays_zip(*[F.col(c) for c in columns])
+    return arrays.select(
+        "damage_id", "damage_type_id", F.posexplode(zipped).alias("_p", "_z")
+    ).select(
+        "damage_id", "damage_type_id", (F.col("_p") + 1).cast("int").alias("pos"),
+        *[F.col("_z")[c].alias(c) for c in columns],
     )
 
 
+def readings_of(docs: DataFrame) -> DataFrame:
+    """Long form of raw damage documents: one row per series and reading."""
+    return explode_arrays(series_arrays(docs), ["mileage", "damage", "lower", "upper"])
+
+
 def series_readings(spark: SparkSession, root: str) -> DataFrame:
     """One row per series and reading with distance, damage and bounds."""
     return readings_of(tables.damage_documents(spark, root))
 
 
+def series_readings_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The readings of every series as aligned arrays, one row per series."""
+    return series_arrays(tables.damage_documents(spark, root))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the jobs above return; the tests compare the two.
