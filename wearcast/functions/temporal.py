@@ -109,3 +109,17 @@ def week_ending_sunday(ts: Column) -> Column:
 def time_of_day_text(ts: Column) -> Column:
     """``HH:mm:ss.SSSSSS``; sorts like the time of day it names."""
     return F.date_format(ts, "HH:mm:ss.SSSSSS")
+
+
+def add_weekdays(day: Column, k: int) -> Column:
+    """The date ``k`` (>= 0) Monday-to-Friday days after ``day``.
+
+    A weekend day first rolls forward to Monday, as a business-day offset
+    with forward rolling does.
+    """
+    w0 = F.weekday(day)
+    rolled = F.when(w0 == 5, F.date_add(day, 2)).when(w0 == 6, F.date_add(day, 1)).otherwise(day)
+    w = F.weekday(rolled)
+    weeks, rem = divmod(k, 5)
+    extra = F.when(w + rem >= 5, F.lit(2)).otherwise(F.lit(0))
+    return F.date_add(rolled, F.lit(weeks * 7 + rem) + extra)

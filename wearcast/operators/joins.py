@@ -62,3 +62,95 @@ def key_cardinality(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         F.coalesce("left_count", F.lit(0)).alias("left_count"),
         F.coalesce("right_count", F.lit(0)).alias("right_count"),
     ).where((F.col("left_count") > 1) | (F.col("right_count") > 1))
+
+
+def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, right_on: str,
+              payload: list[str], direction: str = "backward", allow_exact: bool = True,
+              tolerance=None) -> DataFrame:
+    """For each left row, the nearest right row of the same ``by`` key in time.
+
+    ``backward`` takes the last right row at or before the left time,
+    ``forward`` the first at or after it, ``nearest`` the closer of the two
+    (backward on ties). ``tolerance`` (same unit as the difference of the
+    ``on`` columns, as a number) bounds the distance. Both sides are stacked
+    and scanned in one window per ``by`` key, so ``by`` must split the data
+    into bounded groups; a null ``on`` never matches.
+    """
+    if not by:
+        raise ValueError("asof_join needs a key that splits the data into bounded groups")
+    r_cols = [f"_r_{c}" for c in payload]
+    lt = left.withColumn("_side", F.lit(1)).withColumn("_t", F.col(left_on))
+    rt = right.where(F.col(right_on).isNotNull()).select(
+        *by, F.col(right_on).alias("_t"), *[F.col(c).alias(f"_r_{c}") for c in payload],
+        F.lit(0).alias("_side"))
+    both = lt.unionByName(rt, allowMissingColumns=True)
+    record = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), *r_cols))
+    from pyspark.sql import Window
+
+    def scan(before_first: bool, forward: bool):
+        side_order = F.col("_side") if before_first else -F.col("_side")
+        w = Window.partitionBy(*by).orderBy(F.col("_t"), side_order)
+        if forward:
+            return F.first(record, ignorenulls=True).over(
+                w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        return F.last(record, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    back = scan(allow_exact, False)
+    fwd = scan(not allow_exact, True)
+    scanned = both.withColumn("_b", back).withColumn("_f", fwd).where(F.col("_side") == 1)
+    if not allow_exact:
+        scanned = scanned.withColumn("_b", F.when(F.col("_b.t") < F.col("_t"), F.col("_b"))) \
+                         .withColumn("_f", F.when(F.col("_f.t") > F.col("_t"), F.col("_f")))
+
+    if direction == "backward":
+        pick = F.col("_b")
+    elif direction == "forward":
+        pick = F.col("_f")
+    elif direction == "nearest":
+        db = F.col("_t").cast("double") - F.col("_b.t").cast("double")
+        df_ = F.col("_f.t").cast("double") - F.col("_t").cast("double")
+        pick = F.when(F.col("_f").isNull(), F.col("_b")).when(F.col("_b").isNull(), F.col("_f")) \
+            .when(db <= df_, F.col("_b")).otherwise(F.col("_f"))
+    else:
+        raise ValueError("direction must be backward, forward or nearest")
+    out = scanned.withColumn("_m", F.when(F.col("_t").isNotNull(), pick))
+    if tolerance is not None:
+        gap = F.abs(F.col("_t").cast("double") - F.col("_m.t").cast("double"))
+        out = out.withColumn("_m", F.when(gap <= F.lit(float(tolerance)), F.col("_m")))
+    return out.select(*left.columns, *[F.col(f"_m._r_{c}").alias(c) for c in payload])
+
+
+def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point: str,
+                  low: str, high: str, bucket_width: float) -> DataFrame:
+    """Pairs of a point and each interval of the same key holding it (closed ends).
+
+    A range join written as an equi-join: every interval is copied into the
+    fixed-width buckets it overlaps, points go to their own bucket, and the
+    pairs are joined on (key, bucket) and then filtered by the bounds. Each
+    pair is found once, in the point's bucket.
+    """
+    b = lambda c: F.floor(c / F.lit(float(bucket_width))).cast("bigint")
+    spans = intervals.where(F.col(low).isNotNull() & F.col(high).isNotNull()
+                            & (F.col(low) <= F.col(high)))
+    spread = spans.withColumn("_bucket", F.explode(F.sequence(b(F.col(low)), b(F.col(high)))))
+    placed = points.where(F.col(point).isNotNull()).withColumn("_bucket", b(F.col(point)))
+    joined = placed.join(spread, [*by, "_bucket"])
+    return joined.where((F.col(point) >= F.col(low)) & (F.col(point) <= F.col(high))).drop("_bucket")
+
+
+def merge_ordered(left: DataFrame, right: DataFrame, by: list[str], on: str,
+                  fill: list[str]) -> DataFrame:
+    """Ordered full merge on ``by`` and ``on`` with forward fill of ``fill`` columns.
+
+    Rows of both sides are stacked in time order per key; each ``fill``
+    column carries its last non-null value forward within the key.
+    """
+    from pyspark.sql import Window
+
+    stacked = left.unionByName(right, allowMissingColumns=True)
+    w = Window.partitionBy(*by).orderBy(F.col(on)).rowsBetween(Window.unboundedPreceding,
+                                                               Window.currentRow)
+    for c in fill:
+        stacked = stacked.withColumn(c, F.last(c, ignorenulls=True).over(w))
+    return stacked

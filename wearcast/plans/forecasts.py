@@ -94,8 +94,11 @@ def typed_documents(docs: DataFrame, keep_arrays: bool = False) -> DataFrame:
     return exploded.select(cols)
 
 
-def series_with_checks(spark: SparkSession, root: str, user=None, keep_arrays=False) -> DataFrame:
-    docs = typed_documents(tables.damage_documents(spark, root), keep_arrays)
+def series_with_checks(spark: SparkSession, root: str, user=None, keep_arrays=False,
+                       documents: DataFrame | None = None) -> DataFrame:
+    """Checked series of ``documents`` (the stored collection by default)."""
+    raw = documents if documents is not None else tables.damage_documents(spark, root)
+    docs = typed_documents(raw, keep_arrays)
     joined = attach_components(
         tables.vehicles_positional(spark, root, user),
         tables.components_positional(spark, root),

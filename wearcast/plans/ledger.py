@@ -351,3 +351,16 @@ FROM requests
 WHERE user_id IS NOT NULL AND damage_id IS NOT NULL AND damage_type_id IS NOT NULL
 GROUP BY user_id
 """
+
+
+def job_due_dates(spark: SparkSession, root: str, working_days: int = 2) -> DataFrame:
+    """Calendar anchors of each submission: reply due date, month end, next Monday, quarter."""
+    rows = ledger(spark, root).select("request_id", "created_at")
+    day = F.to_date("created_at")
+    return rows.select(
+        "request_id", "created_at",
+        TM.add_weekdays(day, working_days).alias("reply_due"),
+        F.last_day(day).alias("month_end"),
+        F.next_day(day, "Mon").alias("next_monday"),
+        F.date_trunc("quarter", "created_at").cast("date").alias("quarter_start"),
+    )

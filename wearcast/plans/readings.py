@@ -303,3 +303,28 @@ SELECT damage_type_id, count(*) AS n,
        THEN corr(rx, ry) END AS spearman
 FROM r GROUP BY damage_type_id
 """
+
+
+def series_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: gaps, monotone distance and where damage peaks and bottoms.
+
+    ``any_missing`` is true when a damage value is missing; ``distance_rising``
+    is true when every complete mileage is at least the one before (true for
+    a single reading); ``peak_pos`` and ``low_pos`` are the first positions of
+    the highest and lowest damage. Computed on the series arrays, no shuffle.
+    """
+    arrays = series_readings_arrays(spark, root)
+    m = F.filter(F.col("mileage"), lambda x: x.isNotNull())
+    steps = F.sequence(F.lit(2), F.greatest(F.size(m), F.lit(2)))
+    rising = F.when(F.size(m) < 2, F.lit(True)).otherwise(
+        F.forall(steps, lambda i: F.element_at(m, i) >= F.element_at(m, i - 1)))
+    d = F.col("damage")
+    return arrays.select(
+        "damage_id", "damage_type_id",
+        F.exists(d, lambda x: x.isNull()).alias("any_missing"),
+        rising.alias("distance_rising"),
+        F.when(F.array_max(d).isNotNull(), F.array_position(d, F.array_max(d))).cast("int")
+        .alias("peak_pos"),
+        F.when(F.array_min(d).isNotNull(), F.array_position(d, F.array_min(d))).cast("int")
+        .alias("low_pos"),
+    )

@@ -288,3 +288,86 @@ def rolling_custom_function(spark: SparkSession, root: str, fn: Callable = rolli
     from wearcast.plans.series import series_readings_arrays
 
     return rolling_apply(series_readings_arrays(spark, root), fn, rows, name)
+
+
+# ---------------------------------------------------------------- evaluation
+
+# Share of a series' complete readings used to fit; the rest are held out.
+TRAIN_SHARE = 0.8
+
+
+def holdout_errors(arrays: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Hold-out MAE and RMSE of the least-squares line per series.
+
+    The complete readings (mileage and damage both present) of a series are
+    split by position: the first ``floor(train_share * n)`` fit the line, the
+    rest are predicted. Series with fewer than two fitting or no held-out
+    readings get null errors. Runs on the series arrays, so it needs no
+    shuffle.
+    """
+    pairs = F.filter(F.arrays_zip(F.col("mileage").alias("x"), F.col("damage").alias("y")),
+                     lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    staged = arrays.select("damage_id", "damage_type_id", pairs.alias("_p"))
+    n = F.size("_p")
+    k = F.floor(n * F.lit(train_share)).cast("int")
+    staged = staged.withColumn("_k", k).withColumn("_n", n)
+    train = F.slice("_p", 1, F.greatest(F.col("_k"), F.lit(1)))
+    test = F.slice("_p", F.col("_k") + 1, F.greatest(F.col("_n") - F.col("_k"), F.lit(1)))
+    slope, intercept = least_squares_line(F.transform(train, lambda p: p["x"]),
+                                          F.transform(train, lambda p: p["y"]))
+    fitted = staged.withColumn("_slope", slope).withColumn("_icpt", intercept).withColumn(
+        "_err", F.transform(test, lambda p: p["y"] - (F.col("_icpt") + F.col("_slope") * p["x"])))
+    ok = (F.col("_k") >= 2) & (F.col("_n") > F.col("_k"))
+    m = (F.col("_n") - F.col("_k")).cast("double")
+    abs_sum = F.aggregate("_err", F.lit(0.0), lambda a, e: a + F.abs(e))
+    sq_sum = F.aggregate("_err", F.lit(0.0), lambda a, e: a + e * e)
+    return fitted.select(
+        "damage_id", "damage_type_id",
+        F.when(ok, F.col("_k")).otherwise(F.lit(None)).cast("int").alias("n_train"),
+        F.when(ok, F.col("_n") - F.col("_k")).cast("int").alias("n_test"),
+        F.when(ok, abs_sum / m).alias("mae"),
+        F.when(ok, F.sqrt(sq_sum / m)).alias("rmse"),
+    )
+
+
+def evaluate_linear_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out accuracy of the built-in linear model on every series."""
+    from wearcast.plans.series import series_readings_arrays
+
+    return holdout_errors(series_readings_arrays(spark, root))
+
+
+# ------------------------------------------------------- pending and budget
+
+
+def due_not_pending(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Due series and stamps that the settled ledger does not already hold as pending.
+
+    A series still pending for the same vehicle stamp would otherwise be
+    submitted again every night.
+    """
+    from wearcast.plans.tasks import settled_ledger
+
+    due = forecasts.due_series(spark, root, threshold=threshold)
+    keys = due.select("damage_id", "damage_type_id", "user_id", "updated_at").dropDuplicates(
+        ["damage_id", "damage_type_id", "updated_at"]
+    ).withColumn("update_date_at", forecasts.encode_stamp(F.col("updated_at")))
+    pending = settled_ledger(spark, root).where(F.col("status") == "Pending").select(
+        "damage_id", "damage_type_id", "update_date_at").distinct()
+    return keys.join(pending, ["damage_id", "damage_type_id", "update_date_at"], "left_anti")
+
+
+def due_within_budget(spark: SparkSession, root: str, budget: int = 100,
+                      threshold=forecasts.DEFAULT_THRESHOLD) -> DataFrame:
+    """All distinct due series and stamps, the newest ``budget`` flagged to run now.
+
+    Nothing is dropped: the rest are marked deferred for the next run.
+    """
+    from wearcast.operators.ordering import with_position
+
+    due = forecasts.due_series(spark, root, threshold=threshold).select(
+        "damage_id", "damage_type_id", "updated_at").dropDuplicates()
+    order = [F.desc_nulls_last("updated_at"), F.asc("damage_id"), F.asc("damage_type_id")]
+    placed = with_position(due, order, "rank")
+    return placed.select("damage_id", "damage_type_id", "updated_at", (F.col("rank") + 1).alias("rank"),
+                         (F.col("rank") < budget).alias("run_now"))

@@ -397,3 +397,13 @@ SELECT v.vehicle_id, coalesce(per.components, 0) AS components,
        coalesce(per.with_history, 0) AS with_history, coalesce(per.documents, 0) AS documents
 FROM vehicles v LEFT JOIN per USING (vehicle_id)
 """
+
+
+def last_damage_long(spark: SparkSession, root: str) -> DataFrame:
+    """The wide last-damage table back in long form, missing values left out."""
+    wide = last_damage_wide(spark, root)
+    cols = [c for c in wide.columns if c.startswith("type_")]
+    long = wide.unpivot(["damage_id"], cols, "column", "last_damage")
+    return long.where(F.col("last_damage").isNotNull()).select(
+        "damage_id", F.regexp_extract("column", r"(\d+)$", 1).cast("bigint").alias("damage_type_id"),
+        "last_damage")

@@ -145,3 +145,22 @@ FROM vehicles WHERE slug IS NOT NULL
 LOAD_VEHICLES_POSITIONAL_SQL = """
 SELECT vehicle_id, slug, user_id, updated_at FROM vehicles
 """
+
+
+# Letters a vehicle identification number never uses.
+VIN_EXCLUDED_LETTERS = "IOQ"
+
+
+def clean_vins(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle identification numbers trimmed, upper-cased and checked.
+
+    ``vin_clean`` drops all white space and upper-cases; ``valid`` is true for
+    17 characters of digits and letters other than I, O and Q; ``wmi`` is the
+    3-character manufacturer prefix of a valid number.
+    """
+    v = vehicles(spark, root).select("vehicle_id", "vin")
+    clean = F.upper(F.regexp_replace(F.col("vin"), r"\s+", ""))
+    valid = clean.rlike(r"^[A-HJ-NPR-Z0-9]{17}$")
+    return v.select("vehicle_id", "vin", clean.alias("vin_clean"),
+                    F.coalesce(valid, F.lit(False)).alias("valid"),
+                    F.when(valid, F.substring(clean, 1, 3)).alias("wmi"))
