@@ -8,6 +8,7 @@ length of one document's arrays, so window partitions stay small.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,12 +124,39 @@ def ewm_recurrence(values, alpha: float):
     return F.aggregate(values, init, step, lambda acc: acc["out"])
 
 
+# Series up to this many readings get the in-row recurrence; appending to an
+# array makes it quadratic in length, so longer ones take a linear pass.
+IN_ROW_EWM_LIMIT = 4096
+
+EWM_SCHEMA = "damage_id string, damage_type_id bigint, pos int, ewm double"
+
+
+def _pandas_ewm(span: float):
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos")
+        ewm = pdf["damage"].astype("float64").ewm(span=span, adjust=True, ignore_na=False).mean()
+        return pd.DataFrame({"damage_id": pdf["damage_id"], "damage_type_id": pdf["damage_type_id"],
+                             "pos": pdf["pos"], "ewm": ewm})
+
+    return apply
+
+
 def ewm_damage(spark: SparkSession, root: str, span: float = 5.0) -> DataFrame:
-    """Exponentially weighted mean of damage along each series (no shuffle)."""
+    """Exponentially weighted mean of damage along each series.
+
+    Ordinary series are computed inside their own row with the JVM
+    recurrence (no shuffle). The rare very long series are exploded and
+    handled one per group by pandas, which is linear in their length.
+    """
     arrays = series_readings_arrays(spark, root)
     alpha = 2.0 / (span + 1.0)
-    with_ewm = arrays.withColumn("ewm", ewm_recurrence(F.col("damage"), alpha))
-    return explode_arrays(with_ewm, ["ewm"])
+    short = arrays.where(F.col("n") <= IN_ROW_EWM_LIMIT)
+    with_ewm = short.withColumn("ewm", ewm_recurrence(F.col("damage"), alpha))
+    in_row = explode_arrays(with_ewm, ["ewm"])
+    long = explode_arrays(arrays.where(F.col("n") > IN_ROW_EWM_LIMIT), ["damage"])
+    grouped = long.groupBy("damage_id", "damage_type_id").applyInPandas(_pandas_ewm(span), EWM_SCHEMA)
+    cleaned = grouped.withColumn("ewm", F.when(~F.isnan("ewm"), F.col("ewm")))
+    return in_row.unionByName(cleaned)
 
 
 def damage_ohlc_by_band(spark: SparkSession, root: str, band_km: float = 10000.0) -> DataFrame:
