@@ -364,3 +364,9 @@ def job_due_dates(spark: SparkSession, root: str, working_days: int = 2) -> Data
         F.next_day(day, "Mon").alias("next_monday"),
         F.date_trunc("quarter", "created_at").cast("date").alias("quarter_start"),
     )
+
+LOCALIZE_LEDGER_TIMES_SQL = """
+SELECT request_id, created_at,
+       CAST(timezone('Europe/Berlin', created_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS created_local
+FROM requests
+"""

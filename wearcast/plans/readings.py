@@ -356,3 +356,18 @@ def series_health(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.array_min(d).isNotNull(), F.array_position(d, F.array_min(d))).cast("int")
         .alias("low_pos"),
     )
+
+ROLLING_DAMAGE_DISTANCE_CORR_SQL = _R + f""",
+complete AS (
+  SELECT *, CASE WHEN mileage IS NOT NULL AND damage IS NOT NULL THEN mileage END AS px,
+         CASE WHEN mileage IS NOT NULL AND damage IS NOT NULL THEN damage END AS py
+  FROM readings)
+SELECT damage_id, damage_type_id, pos,
+  CASE WHEN count(px) OVER w >= 10 AND max(px) OVER w > min(px) OVER w
+        AND max(py) OVER w > min(py) OVER w
+       THEN covar_samp(px, py) OVER w / (stddev_samp(px) OVER w * stddev_samp(py) OVER w) END AS corr,
+  CASE WHEN count(px) OVER w >= 10 AND max(px) OVER w > min(px) OVER w
+        AND max(py) OVER w > min(py) OVER w
+       THEN covar_samp(px, py) OVER w END AS cov
+FROM complete WINDOW w AS ({_WIN} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""

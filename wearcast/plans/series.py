@@ -319,3 +319,7 @@ readings AS (
 SERIES_READINGS_SQL = SERIES_READINGS_SQL_CTE + """
 SELECT damage_id, damage_type_id, pos, mileage, damage, lower, upper FROM readings
 """
+
+SERIES_PARTITIONED_PARQUET_SQL = SERIES_SQL_CTE + """
+SELECT damage_id, damage_type_id, vehicle_id, mileages FROM series
+"""

@@ -465,3 +465,49 @@ TASK_STATUS_VALUE_COUNTS_SQL = """
 SELECT status, count(*) AS n, count(*) / (SELECT count(*) FROM task_events) AS share
 FROM task_events GROUP BY status
 """
+
+STREAM_COMPLETIONS_SQL = TASK_STATUS_SQL + " WHERE last_event_time IS NOT NULL"
+
+STREAM_SUBMISSIONS_HOURLY_SQL = """
+SELECT date_trunc('hour', created_at) AS window_start, algorithm, count(*) AS submissions,
+       count(damage_id) AS with_keys
+FROM requests GROUP BY ALL
+"""
+
+JOB_STATUS_HOURLY_SQL = """
+WITH ev AS (
+  SELECT DISTINCT job_id, status, event_time,
+         CASE status WHEN 'Pending' THEN 0 WHEN 'In Progress' THEN 1 WHEN 'Finished' THEN 2 END AS rnk
+  FROM task_events WHERE job_id IS NOT NULL),
+ok AS (SELECT * FROM ev WHERE rnk IS NOT NULL),
+span AS (SELECT job_id, date_trunc('hour', min(event_time)) AS a,
+                date_trunc('hour', max(event_time)) AS b FROM ok GROUP BY job_id),
+grid AS (SELECT job_id, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS hour FROM span)
+SELECT g.job_id, g.hour,
+       (SELECT status FROM ok WHERE ok.job_id = g.job_id AND ok.event_time <= g.hour
+        ORDER BY event_time DESC, rnk DESC LIMIT 1) AS status
+FROM grid g
+"""
+
+VALIDATE_PREDICTIONS_SQL = """
+WITH r AS (
+  SELECT job_id, event_time, received_at, predictions AS p
+  FROM task_events WHERE status = 'Finished' AND success AND NOT is_encrypted),
+c AS (
+  SELECT *,
+    CASE WHEN p IS NULL OR NOT json_valid(p) THEN 'not_json'
+         WHEN json_type(p) <> 'OBJECT'
+           OR coalesce(json_type(p, '$.mileage'), '') <> 'ARRAY'
+           OR coalesce(json_type(p, '$.damage'), '') <> 'ARRAY'
+           OR len(list_filter(json_type(p, '$.mileage[*]'),
+                              lambda t: t NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'))) > 0
+           OR len(list_filter(json_type(p, '$.damage[*]'),
+                              lambda t: t NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'))) > 0
+           THEN 'missing_field'
+         WHEN json_array_length(p, '$.mileage') = 0
+           OR json_array_length(p, '$.mileage') <> json_array_length(p, '$.damage')
+           THEN 'length_mismatch'
+    END AS reason
+  FROM r)
+SELECT job_id, event_time, received_at, reason IS NULL AS ok, reason FROM c
+"""
