@@ -9,7 +9,7 @@ import pyspark.sql.functions as F
 from tests.fleet_case import document, outlook, write_fleet
 from wearcast import schemas
 from wearcast.plans import collections, storage
-from wearcast.sources import exports, formats, tables
+from wearcast.sources import exports, tables
 
 
 def ledger_row(rid, job, text):
@@ -115,9 +115,13 @@ def test_merge_prefers_newer_then_collection_then_latest_batch(spark):
     assert {r["_id"]: r.component_type_vehicle_id for r in again.collect()} == merged
 
 
-def test_truncate_keeps_schema(spark, workdir):
+def test_truncate_publishes_an_empty_version_with_the_schema(spark, workdir):
+    from wearcast.sources.versions import publish_version, read_latest
+
     path = os.path.join(workdir, "coll")
-    spark.createDataFrame([document("d1", 1, [1], [0.0])], schemas.COMPONENT_DAMAGES).write.parquet(path)
+    publish_version(spark.createDataFrame([document("d1", 1, [1], [0.0])],
+                                          schemas.COMPONENT_DAMAGES), path)
     assert collections.truncate_documents_at(spark, path).first().removed == 1
-    after = spark.read.parquet(path)
+    after = read_latest(spark, path)
     assert after.count() == 0 and after.schema == schemas.COMPONENT_DAMAGES
+    assert collections.truncate_documents_at(spark, path).first().removed == 0

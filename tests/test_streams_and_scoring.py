@@ -3,7 +3,6 @@
 import os
 
 import numpy as np
-import pandas as pd
 import pyspark.sql.functions as F
 import pytest
 

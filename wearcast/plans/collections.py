@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wearcast import schemas
 from wearcast.session import scratch_folder
-from wearcast.sources import exports, formats, tables
-from wearcast.sources.versions import publish_version
+from wearcast.sources import exports, tables
+from wearcast.sources.versions import publish_version, read_latest
 
 
 def decode_damage_exports(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
@@ -58,6 +58,14 @@ def upsert_damage_exports(spark: SparkSession, root: str, collection_dir: str |
     return publish_version(merged, target)
 
 
-def truncate_documents_at(spark: SparkSession, collection_path: str) -> DataFrame:
-    """Empty the damage collection stored at ``collection_path``; report the count."""
-    return formats.truncate_collection(spark, collection_path, schemas.COMPONENT_DAMAGES)
+def truncate_documents_at(spark: SparkSession, collection_dir: str) -> DataFrame:
+    """Empty a versioned damage collection and report how many documents it held.
+
+    The count is taken from the current version; an empty version with the
+    same schema is then published on top, so readers of the newest version
+    see an empty collection and nothing is deleted.
+    """
+    current = read_latest(spark, collection_dir, schemas.COMPONENT_DAMAGES)
+    removed = current.count() if current is not None else 0
+    publish_version(spark.createDataFrame([], schemas.COMPONENT_DAMAGES), collection_dir)
+    return spark.createDataFrame([(removed,)], "removed bigint")

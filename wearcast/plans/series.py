@@ -169,7 +169,7 @@ def reject_bad_series(spark: SparkSession, root: str, quarantine: str | None = N
     rows are set aside, each with one reason.
     """
     target = quarantine or scratch_folder(spark, "quarantine-series")
-    rejected_series(prepare_series(spark, root)).write.mode("overwrite").parquet(target)
+    rejected_series(prepare_series(spark, root)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

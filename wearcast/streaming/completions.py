@@ -33,15 +33,16 @@ def _paths(out_dir: str) -> dict[str, str]:
 
 def _settle_batch(spark: SparkSession, requests: DataFrame, paths: dict[str, str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Rewriting the folder of a batch id makes a replayed batch harmless.
+        # Output is appended under the batch id; a replayed batch appends the
+        # same rows again, which the readers' merges absorb.
         partial = tasks.job_partials(batch)
-        partial.write.mode("overwrite").parquet(f"{paths['partials']}/batch={batch_id}")
+        partial.write.mode("append").parquet(f"{paths['partials']}/batch={batch_id}")
         touched = partial.select("job_id")
         states = spark.read.parquet(paths["partials"]).join(touched, "job_id", "left_semi")
         current = tasks.present_state(tasks.merge_partials(states.drop("batch")))
         rows = requests.join(touched, "job_id", "left_semi")
         changed = tasks.settle(rows, current).withColumn("batch", F.lit(batch_id))
-        changed.write.mode("overwrite").parquet(f"{paths['ledger']}/batch={batch_id}")
+        changed.write.mode("append").parquet(f"{paths['ledger']}/batch={batch_id}")
 
     return handle
 
@@ -85,7 +86,7 @@ def streamed_ledger_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest settled version of each ledger row touched by the stream."""
     rows = spark.read.parquet(_paths(out_dir)["ledger"])
     latest = rows.groupBy("request_id").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["request_id", "batch"], "left_semi").drop("batch")
+    return rows.join(latest, ["request_id", "batch"], "left_semi").drop("batch").distinct()
 
 
 def raw_callbacks(spark: SparkSession, out_dir: str) -> DataFrame:

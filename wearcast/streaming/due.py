@@ -4,8 +4,9 @@ Each micro-batch of documents is checked, joined to the static vehicle,
 component and projection tables, and tested with the same rule as the batch
 job. Whether the projection history is empty (a cold start) is decided once
 when the stream starts, not per batch. Each batch writes its due rows and
-the ids it saw under its batch id, so a replayed batch overwrites itself; a
-document seen again later is judged by its newest version.
+the ids it saw under its batch id; a replayed batch appends the same rows
+again, which the reader removes, and a document seen again later is judged
+by its newest version.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def run_due_stream(spark: SparkSession, source_dir: str, root: str, out_dir: str
         series = forecasts.series_with_checks(spark, root, user, documents=batch)
         due = forecasts.apply_due_rule(series, past, threshold, history, cold)
         due.select(forecasts.DUE_COLUMNS).withColumn("batch", F.lit(batch_id)).write.mode(
-            "overwrite").parquet(f"{base}/due/batch={batch_id}")
+            "append").parquet(f"{base}/due/batch={batch_id}")
         batch.select(F.col("_id").alias("damage_id")).distinct().withColumn(
-            "batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{base}/seen/batch={batch_id}")
+            "batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/seen/batch={batch_id}")
 
     docs = (spark.readStream.schema(schemas.COMPONENT_DAMAGES)
             .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir))
@@ -45,5 +46,5 @@ def streamed_due(spark: SparkSession, out_dir: str) -> DataFrame:
     """Due rows from the newest batch that carried each document."""
     base = out_dir.rstrip("/")
     seen = spark.read.parquet(f"{base}/seen").groupBy("damage_id").agg(F.max("batch").alias("batch"))
-    due = spark.read.parquet(f"{base}/due")
+    due = spark.read.parquet(f"{base}/due").dropDuplicates()
     return due.join(seen, ["damage_id", "batch"], "left_semi").select(forecasts.DUE_COLUMNS)

@@ -20,7 +20,7 @@ WATERMARK = "10 minutes"
 
 def _sink(spark: SparkSession, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(
             f"{out}/batch={batch_id}"
         )
 
@@ -61,4 +61,4 @@ def streamed_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = rows.groupBy("window_start", "algorithm").agg(F.max("batch").alias("batch"))
     return rows.join(latest, ["window_start", "algorithm", "batch"], "left_semi").select(
         "window_start", "algorithm", "submissions", "with_keys"
-    )
+    ).distinct()
