@@ -148,3 +148,24 @@ def test_due_dates_match_numpy(spark, root):
 def test_callback_asof_points_back_in_time(spark, root):
     got = lookups.callback_submission_asof(spark, root).where("submitted_at IS NOT NULL")
     assert got.where("submitted_at > event_time").count() == 0
+
+
+def test_history_deduplication_modes(spark, root):
+    raw = spark.read.parquet(os.path.join(root, "damage_outlooks.parquet")).toPandas()
+    key = raw.apply(lambda r: (r.damage_id, r.damage_type_id, r.update_date_at, str(r.results)), axis=1)
+    sizes = key.map(key.value_counts())
+    first = forecasts.deduplicate_history(spark, root, "first").toPandas()
+    none = forecasts.deduplicate_history(spark, root, "none").toPandas()
+    assert len(first) == key.nunique()
+    assert len(none) == int((sizes == 1).sum())
+    assert set(first["_id"]) <= set(raw.groupby(key)["_id"].min())
+
+
+def test_run_summary_counts(spark, root):
+    got = {r.metric: r.value for r in scoring.run_summary(spark, root).collect()}
+    prepared = series.prepare_series(spark, root)
+    assert got["series"] == prepared.count()
+    rejected = series.rejected_series(prepared).groupBy("reason").count().collect()
+    assert {f"rejected_{r.reason}": r["count"] for r in rejected} == {
+        k: v for k, v in got.items() if k.startswith("rejected_")}
+    assert got["due_not_pending"] == scoring.due_not_pending(spark, root).count()

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pyspark.sql.functions as F
 import pytest
+from pyspark.sql import Window
 
 from wearcast.plans import forecasts, ledger, readings, scoring, series, series_stats, tasks, vehicles
 from wearcast.sources import tables
@@ -13,8 +14,7 @@ from wearcast.streaming import completions, submissions
 
 def stage(df, order_col, folder, chunks=4):
     """Write rows as ``chunks`` files in arrival order, one per micro-batch."""
-    w = df.withColumn("_c", F.ntile(chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    w = df.withColumn("_c", F.ntile(chunks).over(Window.orderBy(order_col)))
     for i in range(1, chunks + 1):
         w.where(F.col("_c") == i).drop("_c").coalesce(1).write.mode("append").parquet(folder)
     return folder

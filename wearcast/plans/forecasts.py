@@ -272,3 +272,25 @@ WHERE s.reason IS NULL
   AND s.mileages[-1] - coalesce(h.first_mileage, 0) > 1000
   AND s.updated_at > coalesce(h.stamp, TIMESTAMP '1900-01-01 00:00:00')
 """
+
+
+def deduplicate_history(spark: SparkSession, root: str, keep: str = "first") -> DataFrame:
+    """Stored projections with repeats removed.
+
+    A repeat is a projection with the same series, stamp text and curve as
+    another, stored under a different id. ``keep="first"`` keeps the copy
+    with the smallest id, ``"last"`` the largest, ``"none"`` drops every
+    projection that has a repeat. ``copies`` counts the stored copies.
+    """
+    outlooks = tables.read_table(spark, root, "damage_outlooks")
+    content = ["damage_id", "damage_type_id", "update_date_at", "results"]
+    pick = {"first": F.min("_id"), "last": F.max("_id")}
+    grouped = outlooks.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("copies"),
+        (pick.get(keep) if keep in pick else F.min("_id")).alias("_id"),
+    )
+    if keep == "none":
+        grouped = grouped.where(F.col("copies") == 1)
+    elif keep not in pick:
+        raise ValueError("keep must be 'first', 'last' or 'none'")
+    return grouped.select("_id", *content, "copies")

@@ -371,3 +371,24 @@ def due_within_budget(spark: SparkSession, root: str, budget: int = 100,
     placed = with_position(due, order, "rank")
     return placed.select("damage_id", "damage_type_id", "updated_at", (F.col("rank") + 1).alias("rank"),
                          (F.col("rank") < budget).alias("run_now"))
+
+
+def run_summary(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_THRESHOLD) -> DataFrame:
+    """Counts of one scoring run as (metric, value) rows.
+
+    Series checked, rejected per reason, distinct due series and stamps, and
+    those of them not already pending. Each count is a combinable aggregate;
+    the rows are stacked, not joined.
+    """
+    series = forecasts.series_with_checks(spark, root)
+    checked = series.agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("series").alias("metric"), "value")
+    rejected = series.where(F.col("reason").isNotNull()).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("value")).select(
+        F.concat(F.lit("rejected_"), F.col("reason")).alias("metric"), "value")
+    due = forecasts.due_series(spark, root, threshold=threshold).select(
+        "damage_id", "damage_type_id", "updated_at").distinct().agg(
+        F.count(F.lit(1)).alias("value")).select(F.lit("due").alias("metric"), "value")
+    fresh = due_not_pending(spark, root, threshold).agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("due_not_pending").alias("metric"), "value")
+    return checked.unionByName(rejected).unionByName(due).unionByName(fresh)
