@@ -341,11 +341,13 @@ def series_health(spark: SparkSession, root: str) -> DataFrame:
     a single reading); ``peak_pos`` and ``low_pos`` are the first positions of
     the highest and lowest damage. Computed on the series arrays, no shuffle.
     """
-    arrays = series_readings_arrays(spark, root)
-    m = F.filter(F.col("mileage"), lambda x: x.isNotNull())
-    steps = F.sequence(F.lit(2), F.greatest(F.size(m), F.lit(2)))
+    arrays = series_readings_arrays(spark, root).withColumn(
+        "_m", F.filter(F.col("mileage"), lambda x: x.isNotNull()))
+    m = F.col("_m")
+    steps = F.greatest(F.size(m) - 1, F.lit(1))
+    later, earlier = F.slice(m, 2, steps), F.slice(m, 1, steps)
     rising = F.when(F.size(m) < 2, F.lit(True)).otherwise(
-        F.forall(steps, lambda i: F.element_at(m, i) >= F.element_at(m, i - 1)))
+        F.forall(F.zip_with(later, earlier, lambda b, a: b >= a), lambda ok: ok))
     d = F.col("damage")
     return arrays.select(
         "damage_id", "damage_type_id",

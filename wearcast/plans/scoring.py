@@ -64,12 +64,12 @@ def horizon(last: Column, points: int = HORIZON_POINTS, step: float = STEP_KM) -
     return F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda k: last + k * F.lit(step))
 
 
-def least_squares_line(x: Column, y: Column) -> tuple[Column, Column]:
-    """Slope and intercept of y on x over paired arrays, in one array pass."""
+def line_sums(x: Column, y: Column) -> Column:
+    """n, sum x, sum y, sum x^2 and sum xy over paired arrays, in one array pass."""
     zero = F.lit(0.0)
     init = F.struct(zero.alias("n"), zero.alias("sx"), zero.alias("sy"),
                     zero.alias("sxx"), zero.alias("sxy"))
-    sums = F.aggregate(
+    return F.aggregate(
         F.arrays_zip(x.alias("x"), y.alias("y")),
         init,
         lambda acc, p: F.struct(
@@ -80,22 +80,44 @@ def least_squares_line(x: Column, y: Column) -> tuple[Column, Column]:
             (acc["sxy"] + p["x"] * p["y"]).alias("sxy"),
         ),
     )
+
+
+def line_from_sums(sums: Column) -> Column:
+    """struct(slope, intercept) of the least-squares line; a flat line when x is constant."""
     n, sx, sy, sxx, sxy = (sums[k] for k in ("n", "sx", "sy", "sxx", "sxy"))
     den = n * sxx - sx * sx
     slope = F.when(den != 0, (n * sxy - sx * sy) / den).otherwise(F.lit(0.0))
-    intercept = (sy - slope * sx) / n
-    return slope, intercept
+    return F.struct(slope.alias("slope"), ((sy - slope * sx) / n).alias("intercept"))
+
+
+def fit_line(df: DataFrame, x: Column, y: Column, name: str = "_fit") -> DataFrame:
+    """Add the least-squares line of ``y`` on ``x`` (arrays) as a struct column.
+
+    The sums are materialised in their own column first, so the fold runs
+    once per row however often the formulas refer to it.
+    """
+    return df.withColumn("_sums", line_sums(x, y)).withColumn(
+        name, line_from_sums(F.col("_sums"))).drop("_sums")
+
+
+def apply_line(xs: Column, fit: Column) -> Column:
+    """intercept + slope * x for every x of ``xs``.
+
+    The fit is handed to the lambda as array elements (built once per row)
+    rather than referenced from outside: an outside reference would be
+    inlined by the optimizer and the fit recomputed for every element.
+    """
+    paired = F.arrays_zip(xs.alias("x"), F.array_repeat(fit, F.size(xs)).alias("f"))
+    return F.transform(paired, lambda e: e["f"]["intercept"] + e["f"]["slope"] * e["x"])
 
 
 def linear_trend(df: DataFrame) -> DataFrame:
     """Least-squares line of damage on distance, projected from the last mileage."""
-    slope, intercept = least_squares_line(F.col("distance"), F.col("damage"))
-    fitted = df.withColumn("_slope", slope).withColumn("_icpt", intercept)
+    fitted = fit_line(df, F.col("distance"), F.col("damage"))
     miles = horizon(F.element_at("distance", -1))
     return fitted.withColumn("results_mileage", miles).withColumn(
-        "results_damage",
-        F.transform("results_mileage", lambda m: F.col("_icpt") + F.col("_slope") * m),
-    ).drop("_slope", "_icpt")
+        "results_damage", apply_line(F.col("results_mileage"), F.col("_fit"))
+    ).drop("_fit")
 
 
 register_model("linear-trend", linear_trend, kind="frame")
@@ -313,10 +335,13 @@ def holdout_errors(arrays: DataFrame, train_share: float = TRAIN_SHARE) -> DataF
     staged = staged.withColumn("_k", k).withColumn("_n", n)
     train = F.slice("_p", 1, F.greatest(F.col("_k"), F.lit(1)))
     test = F.slice("_p", F.col("_k") + 1, F.greatest(F.col("_n") - F.col("_k"), F.lit(1)))
-    slope, intercept = least_squares_line(F.transform(train, lambda p: p["x"]),
-                                          F.transform(train, lambda p: p["y"]))
-    fitted = staged.withColumn("_slope", slope).withColumn("_icpt", intercept).withColumn(
-        "_err", F.transform(test, lambda p: p["y"] - (F.col("_icpt") + F.col("_slope") * p["x"])))
+    staged = staged.withColumn("_train", train).withColumn("_test", test)
+    staged = fit_line(staged, F.transform("_train", lambda p: p["x"]),
+                      F.transform("_train", lambda p: p["y"]))
+    test_x = F.transform("_test", lambda p: p["x"])
+    test_y = F.transform("_test", lambda p: p["y"])
+    predicted = apply_line(test_x, F.col("_fit"))
+    fitted = staged.withColumn("_err", F.zip_with(test_y, predicted, lambda y, f: y - f))
     ok = (F.col("_k") >= 2) & (F.col("_n") > F.col("_k"))
     m = (F.col("_n") - F.col("_k")).cast("double")
     abs_sum = F.aggregate("_err", F.lit(0.0), lambda a, e: a + F.abs(e))

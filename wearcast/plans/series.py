@@ -201,17 +201,22 @@ def series_arrays(docs: DataFrame) -> DataFrame:
         entry["lower_damage"].alias("lo"),
         entry["upper_damage"].alias("hi"),
     )
-    longest = F.greatest(*[F.coalesce(F.size(c), F.lit(0)) for c in ("m", "d", "lo", "hi")])
-    sized = arrays.withColumn("n", longest).where(F.col("n") > 0)
-    steps = F.sequence(F.lit(1), F.col("n"))
-
-    def padded(c):
-        return F.transform(steps, lambda p: nan_to_null(F.try_element_at(F.col(c), p)))
-
-    return sized.select(
+    # arrays_zip pads the shorter arrays with nulls up to the longest one.
+    empty = F.array().cast("array<double>")
+    zipped = arrays.select(
+        "damage_id", "damage_type_id",
+        F.arrays_zip(*[F.coalesce(F.col(c), empty).alias(name) for c, name in
+                       (("m", "mileage"), ("d", "damage"), ("lo", "lower"), ("hi", "upper"))])
+        .alias("_z"),
+    ).withColumn("n", F.size("_z")).where(F.col("n") > 0)
+
+    def field(name):
+        return F.transform("_z", lambda e: nan_to_null(e[name]))
+
+    return zipped.select(
         "damage_id", "damage_type_id", F.col("n").cast("int").alias("n"),
-        padded("m").alias("mileage"), padded("d").alias("damage"),
-        padded("lo").alias("lower"), padded("hi").alias("upper"),
+        field("mileage").alias("mileage"), field("damage").alias("damage"),
+        field("lower").alias("lower"), field("upper").alias("upper"),
     )
 
 
