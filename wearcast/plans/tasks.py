@@ -166,13 +166,15 @@ CALLBACK_CURVE = "struct<mileage:array<double>,damage:array<double>>"
 
 def finished_projections(events: DataFrame) -> DataFrame:
     """One new history row per job whose successful result can be used."""
-    v_pred = J.parse(F.col("predictions"))
-    v_param = J.parse(F.col("callback_param"))
-    usable = events.where(
+    # Each JSON text is parsed once into its own column.
+    parsed = events.where(
         (F.col("status") == "Finished")
         & (F.col("success") == F.lit(True))
         & (F.col("is_encrypted") == F.lit(False))
-    ).select(
+    ).withColumn("_vp", J.parse(F.col("predictions"))).withColumn(
+        "_vc", J.parse(F.col("callback_param")))
+    v_pred, v_param = F.col("_vp"), F.col("_vc")
+    usable = parsed.select(
         "job_id",
         "event_time",
         J.number_array(v_pred, "$.mileage").alias("results_mileage"),
@@ -238,10 +240,11 @@ def prediction_check(events: DataFrame) -> DataFrame:
         (F.col("status") == "Finished")
         & (F.col("success") == F.lit(True))
         & (F.col("is_encrypted") == F.lit(False))
-    )
-    v = J.parse(F.col("predictions"))
-    m = J.number_array(v, "$.mileage")
-    d = J.number_array(v, "$.damage")
+    ).withColumn("_v", J.parse(F.col("predictions")))
+    v = F.col("_v")
+    rows = rows.withColumn("_m", J.number_array(v, "$.mileage")).withColumn(
+        "_d", J.number_array(v, "$.damage"))
+    m, d = F.col("_m"), F.col("_d")
     reason = (
         F.when(v.isNull(), F.lit("not_json"))
         .when(~J.is_object(v) | m.isNull() | d.isNull(), "missing_field")
@@ -259,9 +262,10 @@ def validate_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def callback_fields(events: DataFrame) -> DataFrame:
     """Typed correlation fields and evaluation metrics of every callback."""
-    p = J.parse(F.col("callback_param"))
-    e = J.parse(F.col("evaluations"))
-    return events.select(
+    parsed = events.withColumn("_p", J.parse(F.col("callback_param"))).withColumn(
+        "_e", J.parse(F.col("evaluations")))
+    p, e = F.col("_p"), F.col("_e")
+    return parsed.select(
         "job_id",
         "received_at",
         F.try_variant_get(p, "$.damage_id", "string").alias("damage_id"),
