@@ -15,6 +15,10 @@ from wearcast.operators.joins import join_null_safe
 from wearcast.operators.ordering import with_position
 
 
+# Per-group tables up to this many rows are broadcast to their join.
+BROADCAST_GROUPS = 100_000
+
+
 def clean(c: Column) -> Column:
     """Null for NaN, so aggregates skip both."""
     return F.when(~F.isnan(c), c)
@@ -80,6 +84,10 @@ def _ranked_values(df: DataFrame, group: list[str], value: str) -> DataFrame:
     order = [*[F.col(g).asc_nulls_first() for g in group], F.col("_x").asc()]
     pos = with_position(vals, order, "_p")
     starts = pos.groupBy(*group).agg(F.min("_p").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    # Few groups (such as damage types) each hold a large share of the rows;
+    # their one-row-per-group offsets are broadcast once that count is checked.
+    if starts.count() <= BROADCAST_GROUPS:
+        starts = F.broadcast(starts)
     joined = join_null_safe(pos, starts, group)
     return joined.select(*group, "_x", (F.col("_p") - F.col("_start")).alias("_i"), "_n")
 
@@ -104,7 +112,9 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
     need = wanted.select(*group, F.col("_lo").alias("_i")).unionByName(
         wanted.select(*group, F.col("_hi").alias("_i"))
     ).distinct()
-    stats = join_null_safe(ranked, need, group + ["_i"], "left_semi").select(*group, "_i", "_x")
+    small = need.count() <= BROADCAST_GROUPS
+    stats = join_null_safe(ranked, F.broadcast(need) if small else need, group + ["_i"],
+                           "left_semi").select(*group, "_i", "_x")
     lo = stats.withColumnRenamed("_i", "_lo").withColumnRenamed("_x", "_xlo")
     hi = stats.withColumnRenamed("_i", "_hi").withColumnRenamed("_x", "_xhi")
     joined = join_null_safe(join_null_safe(wanted, lo, group + ["_lo"]), hi, group + ["_hi"])

@@ -55,5 +55,8 @@ def dense_codes(df: DataFrame, keys: list[str], code: str = "code") -> DataFrame
         complete = c if complete is None else complete & c
     distinct = df.where(complete).select(*keys).distinct()
     coded = with_position(distinct, [F.col(k).asc() for k in keys], code)
-    joined = df.join(coded, keys, "left")
-    return joined.withColumn(code, F.coalesce(F.col(code), F.lit(-1)).cast("bigint"))
+    # Rows with a missing key can be a large share of the table; they take
+    # -1 directly instead of all meeting in one partition of the join.
+    keyed = df.where(complete).join(coded, keys, "inner")
+    missing = df.where(~complete).withColumn(code, F.lit(-1).cast("bigint"))
+    return keyed.withColumn(code, F.col(code).cast("bigint")).unionByName(missing)
