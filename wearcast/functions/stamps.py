@@ -41,3 +41,14 @@ def encode_stamp(ts: Column) -> Column:
 def stamp_or_epoch(stamp: Column) -> Column:
     """A decoded stamp, or the oldest possible one when missing."""
     return F.coalesce(stamp, F.lit(EPOCH_OF_HISTORY).cast("timestamp_ntz"))
+
+
+# The same decoding as :func:`decode_stamp`, as DuckDB SQL over a column ``{col}``.
+DECODE_STAMP_SQL = """
+CASE WHEN regexp_matches(
+       regexp_replace(regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'),
+                                     '^"(.*)"$', '\\1'), '^\\s+|\\s+$', '', 'g'),
+       '^\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?)?$')
+     THEN TRY_CAST(regexp_replace(regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'),
+                                     '^"(.*)"$', '\\1'), '^\\s+|\\s+$', '', 'g') AS TIMESTAMP)
+END"""

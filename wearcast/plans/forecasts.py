@@ -28,7 +28,12 @@ from wearcast.functions.arrays import (
     last_element,
     nan_to_null,
 )
-from wearcast.functions.stamps import decode_stamp, encode_stamp, stamp_or_epoch
+from wearcast.functions.stamps import (
+    DECODE_STAMP_SQL,
+    decode_stamp,
+    encode_stamp,
+    stamp_or_epoch,
+)
 from wearcast.plans.series import (
     SERIES_SQL_CTE,
     attach_components,
@@ -246,16 +251,6 @@ def protect_payloads(spark: SparkSession, root: str, key: bytes | None = None) -
 # ------------------------------------------------------------ reference SQL
 
 
-# Stamp decoding as in :func:`wearcast.functions.stamps.decode_stamp`.
-DECODE_STAMP_SQL = """
-CASE WHEN regexp_matches(
-       regexp_replace(regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'),
-                                     '^"(.*)"$', '\\1'), '^\\s+|\\s+$', '', 'g'),
-       '^\\d{{4}}-\\d{{2}}-\\d{{2}}([ T]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?)?$')
-     THEN TRY_CAST(regexp_replace(regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'),
-                                     '^"(.*)"$', '\\1'), '^\\s+|\\s+$', '', 'g') AS TIMESTAMP)
-END"""
-
 DUE_FORECASTS_SQL = SERIES_SQL_CTE + """,
 hist AS (
   SELECT lower(trim(damage_id)) AS damage_id, damage_type_id,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions import json as J
-from wearcast.functions.stamps import decode_stamp
+from wearcast.functions.stamps import DECODE_STAMP_SQL, decode_stamp
 from wearcast.session import scratch_folder
 from wearcast.sources import tables
 from wearcast.sources.versions import append_new, publish_version
@@ -515,3 +515,72 @@ c AS (
   FROM r)
 SELECT job_id, event_time, received_at, reason IS NULL AS ok, reason FROM c
 """
+
+_NUMERIC_JSON = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+PARSE_CALLBACK_FIELDS_SQL = """
+WITH t AS (
+  SELECT job_id, received_at,
+         CASE WHEN json_valid(callback_param) THEN callback_param END AS cp,
+         CASE WHEN json_valid(evaluations) THEN evaluations END AS ev
+  FROM task_events),
+f AS (
+  SELECT job_id, received_at,
+         CASE WHEN json_type(cp, '$.damage_id') IS NOT NULL AND json_type(cp, '$.damage_id') <> 'NULL'
+              THEN json_extract_string(cp, '$.damage_id') END AS damage_id,
+         CASE WHEN json_type(cp, '$.damage_type_id') IN """ + _NUMERIC_JSON + """
+               AND CAST(json_extract(cp, '$.damage_type_id') AS DOUBLE)
+                   = floor(CAST(json_extract(cp, '$.damage_type_id') AS DOUBLE))
+              THEN CAST(CAST(json_extract(cp, '$.damage_type_id') AS DOUBLE) AS BIGINT) END
+           AS damage_type_id,
+         CASE WHEN json_type(cp, '$.update_date_at') = 'VARCHAR'
+              THEN json_extract_string(cp, '$.update_date_at') END AS stamp_text,
+         CASE WHEN json_type(ev, '$.mae') IN """ + _NUMERIC_JSON + """
+              THEN CAST(json_extract(ev, '$.mae') AS DOUBLE) END AS mae,
+         CASE WHEN json_type(ev, '$.rmse') IN """ + _NUMERIC_JSON + """
+              THEN CAST(json_extract(ev, '$.rmse') AS DOUBLE) END AS rmse
+  FROM t)
+SELECT job_id, received_at, damage_id, damage_type_id,
+       """ + DECODE_STAMP_SQL.format(col="stamp_text") + """ AS stamp, mae, rmse
+FROM f
+"""
+
+EXTEND_HISTORY_SQL_CTE = """
+WITH t AS (
+  SELECT job_id, event_time, predictions AS p, callback_param AS cp
+  FROM task_events
+  WHERE status = 'Finished' AND success AND NOT is_encrypted AND job_id IS NOT NULL
+    AND json_valid(predictions) AND json_valid(callback_param)),
+u AS (
+  SELECT job_id, event_time,
+         CAST(json_extract(p, '$.mileage') AS DOUBLE[]) AS results_mileage,
+         CAST(json_extract(p, '$.damage') AS DOUBLE[]) AS results_damage,
+         json_extract_string(cp, '$.damage_id') AS damage_id,
+         CAST(CAST(json_extract(cp, '$.damage_type_id') AS DOUBLE) AS BIGINT) AS damage_type_id,
+         json_extract_string(cp, '$.update_date_at') AS update_date_at
+  FROM t
+  WHERE json_type(p, '$.mileage') = 'ARRAY' AND json_type(p, '$.damage') = 'ARRAY'
+    AND len(list_filter(json_type(p, '$.mileage[*]'), lambda x: x NOT IN """ + _NUMERIC_JSON + """)) = 0
+    AND len(list_filter(json_type(p, '$.damage[*]'), lambda x: x NOT IN """ + _NUMERIC_JSON + """)) = 0
+    AND json_type(cp, '$.damage_id') = 'VARCHAR'
+    AND json_type(cp, '$.update_date_at') = 'VARCHAR'
+    AND json_type(cp, '$.damage_type_id') IN """ + _NUMERIC_JSON + """
+    AND CAST(json_extract(cp, '$.damage_type_id') AS DOUBLE)
+        = floor(CAST(json_extract(cp, '$.damage_type_id') AS DOUBLE))),
+ext AS (
+  SELECT job_id, damage_id, damage_type_id, update_date_at, results_mileage, results_damage,
+         event_time
+  FROM (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY event_time DESC) AS rn FROM u)
+  WHERE rn = 1)
+"""
+
+EXTEND_HISTORY_SQL = EXTEND_HISTORY_SQL_CTE + "SELECT * FROM ext"
+
+COMBINED_HISTORY_SQL = EXTEND_HISTORY_SQL_CTE + """
+SELECT _id, NULL::VARCHAR AS job_id, damage_id, damage_type_id, update_date_at, results
+FROM damage_outlooks
+UNION ALL
+SELECT NULL::VARCHAR, job_id, damage_id, damage_type_id, update_date_at,
+       {'mileage': results_mileage, 'damage': results_damage}
+FROM ext
+"""
