@@ -19,7 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wearcast.operators.ordering import with_position
 from wearcast.plans import forecasts
+from wearcast.plans.series import explode_arrays, series_readings_arrays
+from wearcast.plans.tasks import settled_ledger
 from wearcast.sources.versions import append_new
 
 # Predicted curves start at the last observed mileage and step forward.
@@ -262,8 +265,6 @@ def series_aggregate(arrays: DataFrame, fn: Callable, name: str) -> DataFrame:
 def per_series_custom_aggregate(spark: SparkSession, root: str, fn: Callable = trapezoid_area,
                                 name: str = "damage_area") -> DataFrame:
     """A user-supplied aggregate over the readings of every series."""
-    from wearcast.plans.series import series_readings_arrays
-
     out = series_aggregate(series_readings_arrays(spark, root), fn, name)
     return out.withColumn(name, F.when(~F.isnan(name), F.col(name)))
 
@@ -281,8 +282,6 @@ def rolling_apply(arrays: DataFrame, fn: Callable, rows: int, name: str) -> Data
     ``rows - 1`` before it (fewer at the start of a series), nulls as NaN. Each series is
     handled whole by pandas' rolling machinery inside ``mapInPandas``.
     """
-    from wearcast.plans.series import explode_arrays
-
     out_schema = T.StructType([
         T.StructField("damage_id", T.StringType()),
         T.StructField("damage_type_id", T.LongType()),
@@ -307,8 +306,6 @@ def rolling_apply(arrays: DataFrame, fn: Callable, rows: int, name: str) -> Data
 def rolling_custom_function(spark: SparkSession, root: str, fn: Callable = rolling_median,
                             rows: int = 5, name: str = "damage_rolling") -> DataFrame:
     """A user-supplied function over the last ``rows`` readings of each series."""
-    from wearcast.plans.series import series_readings_arrays
-
     return rolling_apply(series_readings_arrays(spark, root), fn, rows, name)
 
 
@@ -357,8 +354,6 @@ def holdout_errors(arrays: DataFrame, train_share: float = TRAIN_SHARE) -> DataF
 
 def evaluate_linear_trend(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out accuracy of the built-in linear model on every series."""
-    from wearcast.plans.series import series_readings_arrays
-
     return holdout_errors(series_readings_arrays(spark, root))
 
 
@@ -371,8 +366,6 @@ def due_not_pending(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_
     A series still pending for the same vehicle stamp would otherwise be
     submitted again every night.
     """
-    from wearcast.plans.tasks import settled_ledger
-
     due = forecasts.due_series(spark, root, threshold=threshold)
     keys = due.select("damage_id", "damage_type_id", "user_id", "updated_at").dropDuplicates(
         ["damage_id", "damage_type_id", "updated_at"]
@@ -388,8 +381,6 @@ def due_within_budget(spark: SparkSession, root: str, budget: int = 100,
 
     Nothing is dropped: the rest are marked deferred for the next run.
     """
-    from wearcast.operators.ordering import with_position
-
     due = forecasts.due_series(spark, root, threshold=threshold).select(
         "damage_id", "damage_type_id", "updated_at").dropDuplicates()
     order = [F.desc_nulls_last("updated_at"), F.asc("damage_id"), F.asc("damage_type_id")]

@@ -8,10 +8,11 @@ distinct callbacks, so redelivery and reruns do not change it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import json as J
+from wearcast.functions import temporal as TM
 from wearcast.functions.stamps import DECODE_STAMP_SQL, decode_stamp
 from wearcast.session import scratch_folder
 from wearcast.sources import tables
@@ -296,8 +297,6 @@ def job_status_hourly(spark: SparkSession, root: str) -> DataFrame:
     has few callbacks and spans a bounded time); a callback at the grid time
     counts, and at equal times the higher status wins.
     """
-    from wearcast.functions import temporal as TM
-
     events = distinct_callbacks(tables.read_table(spark, root, "task_events")).where(
         F.col("job_id").isNotNull() & status_rank(F.col("status")).isNotNull()
     )
@@ -317,8 +316,6 @@ def job_status_hourly(spark: SparkSession, root: str) -> DataFrame:
         "job_id", F.col("event_time").alias("t"), F.lit(0).alias("kind"),
         status_rank(F.col("status")).alias("rank"), "status",
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("job_id").orderBy("t", "kind", "rank").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -329,8 +326,6 @@ def job_status_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def round_event_times(spark: SparkSession, root: str) -> DataFrame:
     """Callback times floored and ceiled to the minute, rounded to 15 minutes."""
-    from wearcast.functions import temporal as TM
-
     events = tables.read_table(spark, root, "task_events")
     t = F.col("event_time")
     minute = TM.MICROS["minute"]
@@ -358,8 +353,6 @@ def finished_jobs(spark: SparkSession, root: str) -> DataFrame:
 
 def turnaround_business_days(spark: SparkSession, root: str) -> DataFrame:
     """Working days (Monday to Friday) from submission to completion per job."""
-    from wearcast.functions import temporal as TM
-
     jobs = finished_jobs(spark, root)
     days = TM.weekdays_between(F.to_date("submitted"), F.to_date("finished"))
     return jobs.select("job_id", "submitted", "finished", days.alias("business_days"))
@@ -367,8 +360,6 @@ def turnaround_business_days(spark: SparkSession, root: str) -> DataFrame:
 
 def job_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Elapsed time from submission to completion, in seconds and as parts."""
-    from wearcast.functions import temporal as TM
-
     jobs = finished_jobs(spark, root)
     parts = TM.duration_parts(F.col("submitted"), F.col("finished"))
     return jobs.select("job_id", *[c.alias(n) for n, c in parts.items()])
