@@ -78,18 +78,22 @@ def shape(df: DataFrame, group: list[str], value: str) -> DataFrame:
     return agg.select(*group, "n", skew.alias("skew"), kurt.alias("kurt"))
 
 
-def _ranked_values(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Non-null values with their 0-based index ``_i`` in the group's sort and size ``_n``."""
+def _ranked_values(df: DataFrame, group: list[str], value: str) -> tuple[DataFrame, int]:
+    """Non-null values with their 0-based index ``_i`` in the group's sort and size ``_n``.
+
+    Also returns the number of groups.
+    """
     vals = df.select(*group, clean(F.col(value)).alias("_x")).where(F.col("_x").isNotNull())
     order = [*[F.col(g).asc_nulls_first() for g in group], F.col("_x").asc()]
     pos = with_position(vals, order, "_p")
     starts = pos.groupBy(*group).agg(F.min("_p").alias("_start"), F.count(F.lit(1)).alias("_n"))
     # Few groups (such as damage types) each hold a large share of the rows;
     # their one-row-per-group offsets are broadcast once that count is checked.
-    if starts.count() <= BROADCAST_GROUPS:
+    groups = starts.count()
+    if groups <= BROADCAST_GROUPS:
         starts = F.broadcast(starts)
     joined = join_null_safe(pos, starts, group)
-    return joined.select(*group, "_x", (F.col("_p") - F.col("_start")).alias("_i"), "_n")
+    return joined.select(*group, "_x", (F.col("_p") - F.col("_start")).alias("_i"), "_n"), groups
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float]) -> DataFrame:
@@ -99,7 +103,7 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
     across the cluster; only the needed order statistics are joined back.
     Groups with no values are absent; callers join them to their counts.
     """
-    ranked = _ranked_values(df, group, value)
+    ranked, groups = _ranked_values(df, group, value)
     counts = ranked.select(*group, "_n").distinct()
     wanted = None
     for name, q in qs.items():
@@ -112,7 +116,8 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
     need = wanted.select(*group, F.col("_lo").alias("_i")).unionByName(
         wanted.select(*group, F.col("_hi").alias("_i"))
     ).distinct()
-    small = need.count() <= BROADCAST_GROUPS
+    # At most two order statistics per group and quantile are needed.
+    small = groups * 2 * len(qs) <= BROADCAST_GROUPS
     stats = join_null_safe(ranked, F.broadcast(need) if small else need, group + ["_i"],
                            "left_semi").select(*group, "_i", "_x")
     lo = stats.withColumnRenamed("_i", "_lo").withColumnRenamed("_x", "_xlo")
@@ -130,7 +135,7 @@ def average_rank(df: DataFrame, group: list[str], value: str, name: str = "rank"
     Null and NaN values get a null rank. Computed from one distributed sort:
     a value's average rank is the midpoint of the positions its copies hold.
     """
-    ranked = _ranked_values(df, group, value)
+    ranked, _ = _ranked_values(df, group, value)
     spans = ranked.groupBy(*group, "_x").agg(
         ((F.min("_i") + F.max("_i")) / 2 + 1).alias(name)
     )
