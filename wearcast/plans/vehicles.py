@@ -164,3 +164,7 @@ def clean_vins(spark: SparkSession, root: str) -> DataFrame:
     return v.select("vehicle_id", "vin", clean.alias("vin_clean"),
                     F.coalesce(valid, F.lit(False)).alias("valid"),
                     F.when(valid, F.substring(clean, 1, 3)).alias("wmi"))
+
+NORMALIZE_SLUGS_SQL = """
+SELECT vehicle_id, lower(trim(nfc_normalize(slug))) AS slug_norm FROM vehicles
+"""
