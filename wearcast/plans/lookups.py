@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearcast.functions import json as J
 from wearcast.operators.joins import asof_join, interval_join, merge_ordered
 from wearcast.plans.forecasts import load_forecast_history
-from wearcast.plans.series import series_readings
+from wearcast.plans.series import SERIES_READINGS_SQL_CTE, series_readings
 from wearcast.sources import tables
 
 
@@ -71,3 +71,18 @@ def job_timeline(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("job_id").orderBy("t", F.col("source").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return merged.withColumn("status_so_far", F.last("status", ignorenulls=True).over(w))
+
+
+# ------------------------------------------------------------ reference SQL
+
+READINGS_IN_PROJECTION_RANGE_SQL = SERIES_READINGS_SQL_CTE + """,
+h AS (
+  SELECT _id AS outlook_id, lower(trim(damage_id)) AS damage_id, damage_type_id,
+         CASE WHEN isnan(results.mileage[1]) THEN NULL ELSE results.mileage[1] END AS range_start,
+         results.mileage[-1] AS range_end
+  FROM damage_outlooks)
+SELECT r.damage_id, r.damage_type_id, r.pos, r.mileage, h.outlook_id, h.range_start, h.range_end
+FROM readings r JOIN h ON r.damage_id = h.damage_id AND r.damage_type_id = h.damage_type_id
+WHERE r.mileage IS NOT NULL AND NOT isnan(h.range_end) AND h.range_start <= h.range_end
+  AND r.mileage BETWEEN h.range_start AND h.range_end
+"""
