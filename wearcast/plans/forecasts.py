@@ -289,3 +289,8 @@ def deduplicate_history(spark: SparkSession, root: str, keep: str = "first") ->
     elif keep not in pick:
         raise ValueError("keep must be 'first', 'last' or 'none'")
     return grouped.select("_id", *content, "copies")
+
+DEDUPLICATE_HISTORY_SQL = """
+SELECT min(_id) AS _id, damage_id, damage_type_id, update_date_at, results, count(*) AS copies
+FROM damage_outlooks GROUP BY damage_id, damage_type_id, update_date_at, results
+"""

@@ -370,3 +370,16 @@ SELECT request_id, created_at,
        CAST(timezone('Europe/Berlin', created_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS created_local
 FROM requests
 """
+
+JOB_DUE_DATES_SQL = """
+WITH d AS (SELECT request_id, created_at, CAST(created_at AS DATE) AS day FROM requests),
+r AS (SELECT *, CASE isodow(day) WHEN 6 THEN day + 2 WHEN 7 THEN day + 1 ELSE day END AS rolled
+      FROM d)
+SELECT request_id, created_at,
+       CAST(rolled + CAST(CASE WHEN isodow(rolled) - 1 + 2 >= 5 THEN 4 ELSE 2 END AS INTEGER) AS DATE)
+         AS reply_due,
+       last_day(day) AS month_end,
+       CAST(day + CAST(8 - isodow(day) AS INTEGER) AS DATE) AS next_monday,
+       CAST(date_trunc('quarter', day) AS DATE) AS quarter_start
+FROM r
+"""

@@ -408,3 +408,16 @@ def run_summary(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_THRE
     fresh = due_not_pending(spark, root, threshold).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("due_not_pending").alias("metric"), "value")
     return checked.unionByName(rejected).unionByName(due).unionByName(fresh)
+
+
+# ------------------------------------------------------------ reference SQL
+
+DUE_WITHIN_BUDGET_SQL = """
+WITH due AS (""" + forecasts.DUE_FORECASTS_SQL + """),
+d AS (SELECT DISTINCT damage_id, damage_type_id, updated_at FROM due)
+SELECT damage_id, damage_type_id, updated_at,
+       row_number() OVER (ORDER BY updated_at DESC NULLS LAST, damage_id, damage_type_id) AS rank,
+       row_number() OVER (ORDER BY updated_at DESC NULLS LAST, damage_id, damage_type_id) <= 100
+         AS run_now
+FROM d
+"""

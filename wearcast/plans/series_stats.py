@@ -407,3 +407,10 @@ def last_damage_long(spark: SparkSession, root: str) -> DataFrame:
     return long.where(F.col("last_damage").isNotNull()).select(
         "damage_id", F.regexp_extract("column", r"(\d+)$", 1).cast("bigint").alias("damage_type_id"),
         "last_damage")
+
+LAST_DAMAGE_LONG_SQL = """
+SELECT damage_id, damage_type_id, last_damage FROM (
+  SELECT _id AS damage_id, t AS damage_type_id, damages[CAST(t AS VARCHAR)].damage[-1] AS last_damage
+  FROM component_damages, (SELECT unnest([1, 2, 3, 4, 5, 6])::BIGINT AS t))
+WHERE last_damage IS NOT NULL
+"""

@@ -168,3 +168,12 @@ def clean_vins(spark: SparkSession, root: str) -> DataFrame:
 NORMALIZE_SLUGS_SQL = """
 SELECT vehicle_id, lower(trim(nfc_normalize(slug))) AS slug_norm FROM vehicles
 """
+
+CLEAN_VINS_SQL = """
+WITH c AS (SELECT vehicle_id, vin, upper(regexp_replace(vin, '\\s+', '', 'g')) AS vin_clean
+           FROM vehicles)
+SELECT vehicle_id, vin, vin_clean,
+       coalesce(regexp_full_match(vin_clean, '[A-HJ-NPR-Z0-9]{17}'), false) AS valid,
+       CASE WHEN regexp_full_match(vin_clean, '[A-HJ-NPR-Z0-9]{17}') THEN vin_clean[1:3] END AS wmi
+FROM c
+"""
