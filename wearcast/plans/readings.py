@@ -373,3 +373,19 @@ SELECT damage_id, damage_type_id, pos,
        THEN covar_samp(px, py) OVER w END AS cov
 FROM complete WINDOW w AS ({_WIN} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+SERIES_HEALTH_SQL = _R + """,
+a AS (SELECT damage_id, damage_type_id, list(damage ORDER BY pos) AS d,
+             list(mileage ORDER BY pos) FILTER (WHERE mileage IS NOT NULL) AS m
+      FROM readings GROUP BY ALL)
+SELECT damage_id, damage_type_id,
+       len(list_filter(d, lambda x: x IS NULL)) > 0 AS any_missing,
+       CASE WHEN coalesce(len(m), 0) < 2 THEN true
+            ELSE list_bool_and(list_transform(range(2, len(m) + 1), lambda i: m[i] >= m[i - 1]))
+       END AS distance_rising,
+       CASE WHEN list_max(d) IS NOT NULL THEN CAST(list_position(d, list_max(d)) AS INTEGER) END
+         AS peak_pos,
+       CASE WHEN list_min(d) IS NOT NULL THEN CAST(list_position(d, list_min(d)) AS INTEGER) END
+         AS low_pos
+FROM a
+"""

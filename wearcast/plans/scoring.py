@@ -21,7 +21,11 @@ from pyspark.sql import types as T
 
 from wearcast.operators.ordering import with_position
 from wearcast.plans import forecasts
-from wearcast.plans.series import explode_arrays, series_readings_arrays
+from wearcast.plans.series import (
+    SERIES_READINGS_SQL_CTE,
+    explode_arrays,
+    series_readings_arrays,
+)
 from wearcast.plans.tasks import settled_ledger
 from wearcast.sources.versions import append_new
 
@@ -89,8 +93,9 @@ def line_from_sums(sums: Column) -> Column:
     """struct(slope, intercept) of the least-squares line; a flat line when x is constant."""
     n, sx, sy, sxx, sxy = (sums[k] for k in ("n", "sx", "sy", "sxx", "sxy"))
     den = n * sxx - sx * sx
-    slope = F.when(den != 0, (n * sxy - sx * sy) / den).otherwise(F.lit(0.0))
-    return F.struct(slope.alias("slope"), ((sy - slope * sx) / n).alias("intercept"))
+    slope = F.when(den != 0, F.try_divide(n * sxy - sx * sy, den)).otherwise(F.lit(0.0))
+    # With no points the line is undefined (null) rather than an error.
+    return F.struct(slope.alias("slope"), F.try_divide(sy - slope * sx, n).alias("intercept"))
 
 
 def fit_line(df: DataFrame, x: Column, y: Column, name: str = "_fit") -> DataFrame:
@@ -347,8 +352,8 @@ def holdout_errors(arrays: DataFrame, train_share: float = TRAIN_SHARE) -> DataF
         "damage_id", "damage_type_id",
         F.when(ok, F.col("_k")).otherwise(F.lit(None)).cast("int").alias("n_train"),
         F.when(ok, F.col("_n") - F.col("_k")).cast("int").alias("n_test"),
-        F.when(ok, abs_sum / m).alias("mae"),
-        F.when(ok, F.sqrt(sq_sum / m)).alias("rmse"),
+        F.when(ok, F.try_divide(abs_sum, m)).alias("mae"),
+        F.when(ok, F.sqrt(F.try_divide(sq_sum, m))).alias("rmse"),
     )
 
 
@@ -421,3 +426,29 @@ SELECT damage_id, damage_type_id, updated_at,
          AS run_now
 FROM d
 """
+
+EVALUATE_LINEAR_TREND_SQL = SERIES_READINGS_SQL_CTE + """,
+ser AS (SELECT DISTINCT damage_id, damage_type_id FROM readings),
+c AS (SELECT damage_id, damage_type_id, mileage AS x, damage AS y,
+             row_number() OVER (PARTITION BY damage_id, damage_type_id ORDER BY pos) AS i,
+             count(*) OVER (PARTITION BY damage_id, damage_type_id) AS n
+      FROM readings WHERE mileage IS NOT NULL AND damage IS NOT NULL),
+k AS (SELECT *, CAST(floor(n * 0.8) AS INTEGER) AS k FROM c),
+sums AS (SELECT damage_id, damage_type_id, any_value(k) AS k, any_value(n) AS n,
+                count(*) AS m, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy
+         FROM k WHERE i <= k GROUP BY ALL),
+fit AS (SELECT *, CASE WHEN m * sxx - sx * sx <> 0
+                       THEN (m * sxy - sx * sy) / (m * sxx - sx * sx) ELSE 0 END AS slope
+        FROM sums),
+line AS (SELECT *, (sy - slope * sx) / m AS icpt FROM fit WHERE k >= 2 AND n > k),
+err AS (SELECT l.damage_id, l.damage_type_id, any_value(l.k) AS n_train,
+               any_value(l.n - l.k) AS n_test,
+               avg(abs(t.y - (l.icpt + l.slope * t.x))) AS mae,
+               sqrt(avg(power(t.y - (l.icpt + l.slope * t.x), 2))) AS rmse
+        FROM line l JOIN k t ON t.damage_id = l.damage_id AND t.damage_type_id = l.damage_type_id
+                             AND t.i > l.k
+        GROUP BY ALL)
+SELECT ser.damage_id, ser.damage_type_id, CAST(e.n_train AS INTEGER) AS n_train,
+       CAST(e.n_test AS INTEGER) AS n_test, e.mae, e.rmse
+FROM ser LEFT JOIN err e ON ser.damage_id = e.damage_id AND ser.damage_type_id = e.damage_type_id
+"""
