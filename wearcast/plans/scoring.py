@@ -26,7 +26,7 @@ from wearcast.plans.series import (
     explode_arrays,
     series_readings_arrays,
 )
-from wearcast.plans.tasks import settled_ledger
+from wearcast.plans.tasks import SETTLE_LEDGER_SQL, settled_ledger
 from wearcast.sources.versions import append_new
 
 # Predicted curves start at the last observed mileage and step forward.
@@ -452,3 +452,20 @@ SELECT ser.damage_id, ser.damage_type_id, CAST(e.n_train AS INTEGER) AS n_train,
        CAST(e.n_test AS INTEGER) AS n_test, e.mae, e.rmse
 FROM ser LEFT JOIN err e ON ser.damage_id = e.damage_id AND ser.damage_type_id = e.damage_type_id
 """
+
+DUE_NOT_PENDING_SQL = """
+WITH due AS (""" + forecasts.DUE_FORECASTS_SQL + """),
+settled AS (""" + SETTLE_LEDGER_SQL + """),
+keys AS (
+  SELECT DISTINCT damage_id, damage_type_id, user_id, updated_at,
+         '"' || strftime(updated_at, '%Y-%m-%d %H:%M:%S')
+             || CASE WHEN strftime(updated_at, '%f') = '000000' THEN ''
+                     ELSE '.' || strftime(updated_at, '%f') END || '"' AS update_date_at
+  FROM due)
+SELECT k.damage_id, k.damage_type_id, k.update_date_at, k.user_id, k.updated_at
+FROM keys k
+WHERE NOT EXISTS (
+  SELECT 1 FROM settled p
+  WHERE p.status = 'Pending' AND p.damage_id = k.damage_id
+    AND p.damage_type_id = k.damage_type_id AND p.update_date_at = k.update_date_at)
+"""
