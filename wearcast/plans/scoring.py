@@ -23,6 +23,7 @@ from wearcast.operators.ordering import with_position
 from wearcast.plans import forecasts
 from wearcast.plans.series import (
     SERIES_READINGS_SQL_CTE,
+    SERIES_SQL_CTE,
     explode_arrays,
     series_readings_arrays,
 )
@@ -469,3 +470,14 @@ WHERE NOT EXISTS (
   WHERE p.status = 'Pending' AND p.damage_id = k.damage_id
     AND p.damage_type_id = k.damage_type_id AND p.update_date_at = k.update_date_at)
 """
+
+RUN_SUMMARY_SQL = SERIES_SQL_CTE + """
+SELECT 'series' AS metric, count(*) AS value FROM checked
+UNION ALL
+SELECT 'rejected_' || reason, count(*) FROM checked WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'due', count(*) FROM (SELECT DISTINCT damage_id, damage_type_id, updated_at
+                             FROM (""" + forecasts.DUE_FORECASTS_SQL + """))
+UNION ALL
+SELECT 'due_not_pending', count(*) FROM (""" + DUE_NOT_PENDING_SQL + """)
+"""
