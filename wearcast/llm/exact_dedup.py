@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wearcast.llm.texts import read_corpus
+from wearcast.llm.texts import read_corpus, rows_that_stay
 from wearcast.session import checkpoint_root
 
 # A chunk ends after a vowel that follows a line or sentence break and a
@@ -80,16 +80,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    stay = exact_duplicates(docs, key, text).where("kept").select(
-        F.col("doc_id").alias("_stay_id"), F.col("text_sha256").alias("_stay_sha"))
-    marked = docs.withColumn("_sha", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    one_each = Window.partitionBy(key, "_sha").orderBy(F.lit(0))
-    return (
-        marked.join(stay, F.col(key).eqNullSafe(F.col("_stay_id")) & (F.col("_sha") == F.col("_stay_sha")), "left_semi")
-        .withColumn("_copy", F.row_number().over(one_each))
-        .where("_copy = 1")
-        .select(*docs.columns)
-    )
+    stay = exact_duplicates(docs, key, text).where("kept").select("doc_id", "text_sha256")
+    return rows_that_stay(docs, stay, key, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wearcast.llm.texts import WORD, read_corpus
+from wearcast.llm.texts import WORD, read_corpus, words
 from wearcast.session import checkpoint_root
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -72,7 +72,7 @@ def demand_time(share: Column, tilt: Column) -> Column:
     ``t + tilt * (t*t - t)`` is solved for ``t``.
     """
     b = 1 - tilt
-    return 2 * share / (b + F.sqrt(b * b + 4 * tilt * share))
+    return 2 * share / F.greatest(b + F.sqrt(b * b + 4 * tilt * share), F.lit(1e-12))
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -110,11 +110,37 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     rest = aim - full * F.col("source_size")
     taken = full * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("offset")))
     return placed.select(
-        "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
+        "doc_id", "text_hash", "source", "size", "source_size", "target", "offset", "tilt", taken.cast("long").alias("taken"),
         F.when(taken > 0, demand_time(F.least(F.lit(1.0), F.col("offset") / aim), F.col("tilt"))).alias("position"),
     )
 
 
+def curriculum(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **targets) -> DataFrame:
+    """The mixed corpus in training order, with the columns of ``docs``.
+
+    A document has a row for each pass that takes it; the row that reaches the
+    target keeps only the words taken. Rows equal in id and text are merged
+    and taken as often as they are together.
+    """
+    plan = mix_sources(docs, key, text, source, **targets).where("taken > 0")
+    passes = plan.select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "size", "source_size", "target", "offset", "tilt", "taken",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))).alias("nth"),
+    ).select(
+        "_id", "_hash", F.least("size", F.col("taken") - F.col("nth") * F.col("size")).alias("_words"), F.col("size").alias("_size"),
+        demand_time(F.least(F.lit(1.0), (F.col("nth") * F.col("source_size") + F.col("offset")) / F.col("target")),
+                    F.col("tilt")).alias("_time"))
+    bodies = docs.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"])
+    read = bodies.join(passes, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+    part = F.array_join(F.slice(words(F.col(text)), F.lit(1), F.col("_words").cast("int")), " ")
+    return (
+        read.withColumn(text, F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col(text)))
+        .repartitionByRange("_time", key).sortWithinPartitions("_time", key)
+        .select(*docs.columns)
+    )
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mix takes, and when in the run it is read first."""
-    return mix_sources(read_corpus(spark, root, "documents"))
+    return mix_sources(read_corpus(spark, root, "documents")).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "position")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm.components import connected_components
-from wearcast.llm.texts import read_corpus
+from wearcast.llm.texts import read_corpus, rows_that_stay
 from wearcast.session import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -198,6 +198,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """One row of each component of ``docs``, with all its columns."""
+    stay = near_duplicates(docs, key, text, **settings).where("kept").select("doc_id", "text_hash")
+    return rows_that_stay(docs, stay, key, F.xxhash64(text))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_corpus(spark, root, "documents")).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # A word is a run of anything but ASCII white space (space, tab to return).
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,3 +23,18 @@ def words(text: Column) -> Column:
 def crc_remainder(key: Column, divisor: int) -> Column:
     """crc32 of the key written as text, modulo ``divisor``: a stable split of rows."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def rows_that_stay(docs: DataFrame, stay: DataFrame, key: str, digest: Column) -> DataFrame:
+    """The rows of ``docs`` whose key and text digest are in ``stay``, one row for each such pair.
+
+    ``stay`` has two columns, key and digest; null keys match each other.
+    """
+    chosen = stay.toDF("_stay_key", "_stay_digest")
+    one_each = Window.partitionBy(key, "_digest").orderBy(F.lit(0))
+    return (
+        docs.withColumn("_digest", digest)
+        .join(chosen, F.col(key).eqNullSafe(F.col("_stay_key")) & F.col("_digest").eqNullSafe(F.col("_stay_digest")), "left_semi")
+        .withColumn("_copy", F.row_number().over(one_each)).where("_copy = 1")
+        .select(*docs.columns)
+    )
