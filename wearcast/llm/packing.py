@@ -21,12 +21,16 @@ result; columns other than id and text are ignored.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,32 +41,79 @@ from wearcast.llm.texts import read_corpus
 
 WINDOW = 2048
 END_ID = 1
-BLOCK_TOKENS = 1 << 22
-CACHED_WORDS = 400_000
+BLOCK_TOKENS = 1 << 23
+CACHED_WORDS = 1_000_000
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit integers, encoding each distinct word once.
+# Lower-case words of the Latin scripts, which every normal form leaves as they are, and a mark behind them.
+PLAIN_WORD = re.compile("([a-zß-öø-ɏ]+)([.,;:!?]?)")
 
-    The tokenizer must treat words between ASCII white space on their own.
-    The cache is emptied when it holds ``CACHED_WORDS`` words.
+
+def letter_merges(definition: dict) -> tuple[tiktoken.Encoding, list[int]]:
+    """The tokenizer's merges as byte ranks, and the token id of each rank.
+
+    Words end in the byte 255, which no UTF-8 text holds, in place of the
+    vocabulary's end-of-word mark. The vocabulary spells bytes as characters:
+    printable ones as themselves, the others from code point 256 on.
+    """
+    model, suffix = definition["model"], definition["model"]["end_of_word_suffix"]
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+    def spelled(token: str) -> bytes:
+        ends = token != suffix and token.endswith(suffix)
+        return bytes(byte_of[c] for c in (token[:-len(suffix)] if ends else token)) + (b"\xff" if ends else b"")
+
+    vocabulary = model["vocab"]
+    merged = [pair.replace(" ", "") if isinstance(pair, str) else "".join(pair) for pair in model["merges"]]
+    last = [c + suffix for c in byte_of if c + suffix in vocabulary]
+    ids = {bytes([b]): vocabulary.get(c, 0) for c, b in sorted(byte_of.items(), key=lambda item: item[1])}
+    for token in (*last, *merged):
+        ids.setdefault(spelled(token), vocabulary[token])
+    ranks = {token: rank for rank, token in enumerate(ids)}
+    return tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={}), list(ids.values())
+
+
+class WordEncoder(dict):
+    """Token ids by word, as little-endian 32-bit integers; each word is encoded when first met.
+
+    The tokenizer must lower-case, and treat words between ASCII white space
+    and marks behind letters on their own. Plain words go through its merges
+    alone, which is several times as fast; all others through the tokenizer.
     """
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        merges, ids = letter_merges(json.loads(definition))
+        self.merge = merges._core_bpe.encode_single_piece
+        self.packed = [i.to_bytes(4, "little") for i in ids]
+        self.marks = {"": b""} | {mark: self.whole(mark) for mark in ".,;:!?"}
+
+    def whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text.lower())
+        if plain:
+            ids = b"".join([self.packed[i] for i in self.merge(plain[1].encode() + b"\xff")]) + self.marks[plain[2]]
+        else:
+            ids = self.whole(text)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [(text or "").encode().split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(some, found))
-        look_up = self.known.__getitem__
-        return [b"".join(map(look_up, words)) for words in split]
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """A worker keeps its encoder, and the words it has met, from task to task."""
+    return WordEncoder(definition)
 
 
 def _fillings(lengths: list[int], window: int, depth: int) -> list[tuple[int, ...]]:
@@ -177,7 +228,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(definition.value), Packer(window)
+        encoder, packer = word_encoder(definition.value), Packer(window)
         sequence_id = TaskContext.get().partitionId() << 32
         id_type = None
 
@@ -198,12 +249,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         pieces, held = [], 0
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
-                    document, n = (doc_id, ids + end), len(ids) // 4 + 1
-                    pieces.extend((document, start, min(window, n - start)) for start in range(0, n, window))
-                    held += n
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = encoder.encode(text.as_py()) + end
+                document, n = (doc_id, ids), len(ids) // 4
+                pieces.extend((document, start, min(window, n - start)) for start in range(0, n, window))
+                held += n
                 if held >= block_tokens:
                     yield rows(packer.block(pieces))
                     pieces, held = [], 0
