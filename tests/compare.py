@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
+from decimal import Decimal
 
 import duckdb
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 TABLES = [
     "component_types", "vehicles", "component_type_vehicle", "component_damages",
@@ -19,50 +20,32 @@ def data_root(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_result(sql: str, root: str) -> pd.DataFrame:
+def duckdb_result(sql: str, root: str) -> pa.Table:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.sql(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if isinstance(v, (np.floating,)):
-        return _norm(float(v))
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, np.ma.MaskedArray):
-        return tuple(None if m else _norm(x) for x, m in zip(v.data, np.ma.getmaskarray(v)))
-    if isinstance(v, np.ndarray) and v.ndim == 0:
-        return _norm(v.item())
+    """A comparable value; NaN is a value of its own, apart from null."""
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple, np.ndarray)):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None)
     return v
 
 
-def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+def rows_of(table: pa.Table, cols: list[str]) -> list[tuple]:
+    columns = [[_norm(x) for x in table.column(c).to_pylist()] for c in cols]
+    return sorted(zip(*columns), key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
 
 
 def _sort_text(x) -> str:
@@ -91,10 +74,10 @@ def close(a, b, tol=1e-6) -> bool:
 
 def assert_same(spark_df, sql: str, root: str, tol: float = 1e-6) -> int:
     """Multiset equality of a Spark DataFrame and a SQL result, floats within ``tol``."""
-    got = spark_df.toPandas()
+    got = spark_df.toArrow()
     want = duckdb_result(sql, root)
-    cols = list(got.columns)
-    assert list(want.columns) == cols, (list(want.columns), cols)
+    cols = got.column_names
+    assert want.column_names == cols, (want.column_names, cols)
     g, w = rows_of(got, cols), rows_of(want, cols)
     assert len(g) == len(w), f"{len(g)} rows from Spark, {len(w)} from SQL"
     bad = [(x, y) for x, y in zip(g, w) if not all(close(p, q, tol) for p, q in zip(x, y))]

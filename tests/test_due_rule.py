@@ -1,7 +1,7 @@
 """The due rule on a hand-checked fleet (all rows made up for the test)."""
 
 from tests.fleet_case import HAND_DOCUMENTS, document, outlook, HAND_OUTLOOKS, write_fleet
-from wearcast.plans import forecasts, series
+from wearcast.plans import projections, series
 
 
 def keys(df):
@@ -10,23 +10,23 @@ def keys(df):
 
 def test_all_tenants_in_order(spark, workdir):
     root = write_fleet(spark, workdir)
-    assert keys(forecasts.due_forecasts(spark, root)) == [("d4", 1), ("d1", 1), ("d3", 2)]
+    assert keys(projections.due_projections(spark, root)) == [("d4", 1), ("d1", 1), ("d3", 2)]
 
 
 def test_one_tenant(spark, workdir):
     root = write_fleet(spark, workdir)
-    assert keys(forecasts.due_forecasts(spark, root, user=5)) == [("d1", 1), ("d3", 2)]
+    assert keys(projections.due_projections(spark, root, user=5)) == [("d1", 1), ("d3", 2)]
 
 
 def test_latest_history_only(spark, workdir):
     root = write_fleet(spark, workdir)
-    got = forecasts.due_forecasts(spark, root, history="latest")
+    got = projections.due_projections(spark, root, history="latest")
     assert keys(got) == [("d1", 1), ("d3", 2)]
 
 
 def test_cold_start_makes_every_valid_series_due(spark, workdir):
     root = write_fleet(spark, workdir, outlooks=[])
-    assert keys(forecasts.due_forecasts(spark, root)) == [
+    assert keys(projections.due_projections(spark, root, cold_start=True)) == [
         ("d4", 1), ("d1", 1), ("d1", 2), ("d2", 1), ("d3", 1), ("d3", 2)]
 
 
@@ -44,7 +44,7 @@ def test_bad_rows_are_rejected_alone(spark, workdir):
                 for r in series.rejected_series(series.prepare_series(spark, root)).collect()}
     assert rejected == {"e1": "no_readings", "e2": "null_type", "e3": "type_missing",
                         "e4": "length_mismatch", "e5": "null_value", "e6": "null_value"}
-    due = keys(forecasts.due_forecasts(spark, root))
+    due = keys(projections.due_projections(spark, root))
     assert due == [("d4", 1), ("d1", 1), ("d3", 2)]
 
 
@@ -53,7 +53,7 @@ def test_unreadable_stamp_counts_as_never_stamped(spark, workdir):
     extra = [outlook("o6", "d3", 2, [0.0, 9000.0], "not a date"),
              outlook("o7", "d2", 1, [0.0, 9000.0], " None\n")]
     root = write_fleet(spark, workdir, outlooks=HAND_OUTLOOKS + extra)
-    due = keys(forecasts.due_forecasts(spark, root))
+    due = keys(projections.due_projections(spark, root))
     assert due == [("d4", 1), ("d1", 1), ("d3", 2)]
 
 
@@ -61,11 +61,11 @@ def test_upper_case_history_id_still_matches(spark, workdir):
     docs = [document("ab12", 31, [1], [0.0, 4000.0])]
     hist = [outlook("o1", "AB12", 1, [3500.0, 9000.0], '"2020-02-11 00:00:00"')]
     root = write_fleet(spark, workdir, documents=docs, outlooks=hist)
-    assert keys(forecasts.due_forecasts(spark, root)) == []
+    assert keys(projections.due_projections(spark, root)) == []
 
 
 def test_tenant_filter_reaches_the_scan(spark, data_dir):
-    plan = forecasts.due_forecasts(spark, f"{data_dir}/sf0.001", user=5)._jdf.queryExecution()
+    plan = projections.due_projections(spark, f"{data_dir}/sf0.001", user=5)._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "EqualTo(user_id,5)" in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text

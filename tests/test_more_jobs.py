@@ -10,7 +10,7 @@ import pytest
 from wearcast.operators.joins import asof_join, interval_join
 from wearcast.plans import ledger, lookups, readings, scoring, series, series_stats, tasks, vehicles
 from wearcast.streaming import due as due_stream
-from wearcast.plans import forecasts
+from wearcast.plans import projections
 from wearcast.sources import tables
 
 
@@ -60,7 +60,7 @@ def test_interval_join_finds_every_pair_once(spark):
 def test_projection_ranges_match_brute_force(spark, root):
     got = lookups.readings_in_projection_range(spark, root).count()
     r = series.series_readings(spark, root).where("mileage IS NOT NULL").toPandas()
-    h = forecasts.load_forecast_history(spark, root).select(
+    h = projections.load_projection_history(spark, root).select(
         "damage_id", "damage_type_id", F.col("first_mileage").alias("a"),
         F.try_element_at("results.mileage", F.lit(-1)).alias("b")).toPandas()
     m = r.merge(h, on=["damage_id", "damage_type_id"])
@@ -93,7 +93,7 @@ def test_pending_series_are_not_resubmitted(spark, root):
     settled = tasks.settled_ledger(spark, root).where("status = 'Pending'")
     clash = left.join(settled, ["damage_id", "damage_type_id", "update_date_at"], "left_semi")
     assert clash.count() == 0
-    due = forecasts.due_series(spark, root).select("damage_id", "damage_type_id", "updated_at").distinct()
+    due = projections.due_series(spark, root).select("damage_id", "damage_type_id", "updated_at").distinct()
     assert left.count() <= due.count()
 
 
@@ -126,7 +126,7 @@ def test_due_stream_equals_batch(spark, data_dir, workdir):
     out = os.path.join(workdir, "out")
     due_stream.run_due_stream(spark, src, root, out)
     got = due_stream.streamed_due(spark, out)
-    want = forecasts.due_forecasts(spark, root)
+    want = projections.due_projections(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
@@ -154,8 +154,8 @@ def test_history_deduplication_modes(spark, root):
     raw = spark.read.parquet(os.path.join(root, "damage_outlooks.parquet")).toPandas()
     key = raw.apply(lambda r: (r.damage_id, r.damage_type_id, r.update_date_at, str(r.results)), axis=1)
     sizes = key.map(key.value_counts())
-    first = forecasts.deduplicate_history(spark, root, "first").toPandas()
-    none = forecasts.deduplicate_history(spark, root, "none").toPandas()
+    first = projections.deduplicate_history(spark, root, "first").toPandas()
+    none = projections.deduplicate_history(spark, root, "none").toPandas()
     assert len(first) == key.nunique()
     assert len(none) == int((sizes == 1).sum())
     assert set(first["_id"]) <= set(raw.groupby(key)["_id"].min())

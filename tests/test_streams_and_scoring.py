@@ -7,7 +7,7 @@ import pyspark.sql.functions as F
 import pytest
 from pyspark.sql import Window
 
-from wearcast.plans import forecasts, ledger, readings, scoring, series, series_stats, tasks, vehicles
+from wearcast.plans import projections, ledger, readings, scoring, series, series_stats, tasks, vehicles
 from wearcast.sources import tables
 from wearcast.streaming import completions, submissions
 
@@ -62,7 +62,7 @@ def test_hourly_stream_equals_batch(spark, odd, workdir):
 
 def test_builtin_and_user_linear_models_agree(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    run = scoring.forecast_run(spark, root, run_time="2025-02-01 02:00:00")
+    run = scoring.projection_run(spark, root, run_time="2025-02-01 02:00:00")
     user = scoring.custom_model_scoring(spark, root)
     keys = ["damage_id", "damage_type_id", "update_date_at"]
     a = run.select(*keys, F.col("results_damage").alias("a")).toPandas()
@@ -73,29 +73,29 @@ def test_builtin_and_user_linear_models_agree(spark, data_dir):
     assert run.select("job_id").distinct().count() == run.count()
 
 
-def test_forecast_run_logs_each_job_once(spark, data_dir, workdir):
+def test_projection_run_logs_each_job_once(spark, data_dir, workdir):
     root = os.path.join(data_dir, "sf0.001")
     path = os.path.join(workdir, "ledger")
-    first = scoring.forecast_run(spark, root, run_time="2025-02-01 02:00:00", ledger_dir=path).count()
-    again = scoring.forecast_run(spark, root, run_time="2025-02-02 02:00:00", ledger_dir=path).count()
+    first = scoring.projection_run(spark, root, run_time="2025-02-01 02:00:00", ledger_dir=path).count()
+    again = scoring.projection_run(spark, root, run_time="2025-02-02 02:00:00", ledger_dir=path).count()
     assert first == again > 0
 
 
 def test_payloads_decrypt_only_with_the_key(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     key = bytes(range(32))
-    enc = forecasts.encrypt_payloads(forecasts.submission_payloads(spark, root), key)
+    enc = projections.encrypt_payloads(projections.submission_payloads(spark, root), key)
     assert enc.where(~F.col("roundtrip_ok")).count() == 0
-    wrong = forecasts.decrypt_payloads(enc, bytes(32)).where(F.col("payload").isNotNull()).count()
+    wrong = projections.decrypt_payloads(enc, bytes(32)).where(F.col("payload").isNotNull()).count()
     assert wrong == 0
     flipped = enc.withColumn("cipher", F.concat(F.substring("cipher", 1, 20),
                                                 F.unhex(F.lit("00")), F.expr("substring(cipher, 22)")))
-    assert forecasts.decrypt_payloads(flipped, key).where(F.col("payload").isNotNull()).count() == 0
+    assert projections.decrypt_payloads(flipped, key).where(F.col("payload").isNotNull()).count() == 0
 
 
 def test_payload_json_carries_arrays_in_order(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    rows = forecasts.submission_payloads(spark, root).limit(5).collect()
+    rows = projections.submission_payloads(spark, root).limit(5).collect()
     import json
     for r in rows:
         p = json.loads(r.payload)["data"]

@@ -62,24 +62,27 @@ def is_leap_year(year: Column) -> Column:
     )
 
 
-def weekdays_between(start: Column, end: Column) -> Column:
-    """Monday-to-Friday dates d with start <= d < end.
+WORKING_DAYS = (0, 1, 2, 3, 4)
 
-    When end is before start the count is negative and covers
-    end < d <= start, as a business-day count that excludes its end day
-    does. A closed form over whole weeks plus the leftover days, so no
-    calendar table or per-day rows are needed.
+
+def weekdays_between(start: Column, end: Column, days=WORKING_DAYS, holidays=()) -> Column:
+    """Working dates d with start <= d < end.
+
+    ``days`` are the working days of the week (Monday is 0) and ``holidays``
+    the dates that are not worked; both are short lists. When end is before
+    start the count is negative and covers end < d <= start, as a business-day
+    count that excludes its end day does. Each day of the week is counted in
+    closed form, so no calendar table or per-day rows are needed.
     """
     backwards = end < start
     a = F.when(backwards, F.date_add(end, 1)).otherwise(start)
     b = F.when(backwards, F.date_add(start, 1)).otherwise(end)
-    days = F.datediff(b, a)
-    w = F.weekday(a)
-    rem = F.pmod(days, F.lit(7))
-    full = F.floor(days / 7).cast("bigint") * 5
-    same_week = F.greatest(F.least(w + rem, F.lit(5)) - w, F.lit(0))
-    wrapped = F.least(F.greatest(w + rem - 7, F.lit(0)), F.lit(5))
-    count = full + same_week + wrapped
+    span, first = F.datediff(b, a), F.weekday(a)
+    count = F.lit(0).cast("bigint")
+    for day in sorted(set(days)):
+        count = count + F.floor((span + 6 - F.pmod(F.lit(day) - first, F.lit(7))) / 7)
+    for holiday in sorted({h for h in holidays if h.weekday() in days}):
+        count = count - F.when((F.lit(holiday) >= a) & (F.lit(holiday) < b), 1).otherwise(0)
     return F.when(backwards, -count).otherwise(count).cast("bigint")
 
 

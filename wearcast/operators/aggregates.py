@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators.joins import join_null_safe
-from wearcast.operators.ordering import with_position
+from wearcast.operators.ordering import with_position, with_running_total
 
 
 # Per-group tables up to this many rows are broadcast to their join.
@@ -132,13 +132,17 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
 def average_rank(df: DataFrame, group: list[str], value: str, name: str = "rank") -> DataFrame:
     """1-based rank of each row's value in its group; ties share the average rank.
 
-    Null and NaN values get a null rank. Computed from one distributed sort:
-    a value's average rank is the midpoint of the positions its copies hold.
+    Null and NaN values get a null rank. Equal values are counted first, so a
+    common value is one row; a value's rank is the midpoint of the positions
+    its copies hold in a distributed sort of the distinct values.
     """
-    ranked, _ = _ranked_values(df, group, value)
-    spans = ranked.groupBy(*group, "_x").agg(
-        ((F.min("_i") + F.max("_i")) / 2 + 1).alias(name)
-    )
+    distinct = df.select(*group, clean(F.col(value)).alias("_x")).where(F.col("_x").isNotNull()).groupBy(
+        *group, "_x").agg(F.count(F.lit(1)).alias("_copies"))
+    total = with_running_total(distinct, [*[F.col(g).asc_nulls_first() for g in group], F.col("_x").asc()],
+                               "_copies", "_upto")
+    before = total.groupBy(*group).agg(F.min(F.col("_upto") - F.col("_copies")).alias("_before"))
+    spans = join_null_safe(total, before, group).select(
+        *group, "_x", (F.col("_upto") - F.col("_before") - (F.col("_copies") - 1) / 2).alias(name))
     keyed = df.withColumn("_x", clean(F.col(value)))
     return join_null_safe(keyed, spans, [*group, "_x"], "left").drop("_x")
 
@@ -196,9 +200,13 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int):
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    raw = F.floor((F.col("_x") - F.lit(lo)) / F.lit(width)).cast("int")
-    b = F.when(F.col("_x") >= F.lit(hi), F.lit(bins - 1)).otherwise(F.least(raw, F.lit(bins - 1)))
-    counts = vals.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    edge = lambda k: F.lit(lo) + k * F.lit(width)
+    raw = F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    # Division can land a value that lies on an edge one bin off; the edges as computed decide.
+    b = (F.when(F.col("_x") < edge(F.col("_b")), F.col("_b") - 1)
+         .when((F.col("_b") < bins - 1) & (F.col("_x") >= edge(F.col("_b") + 1)), F.col("_b") + 1)
+         .otherwise(F.col("_b")))
+    counts = vals.withColumn("_b", raw).select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     edges = grid.select(
         "bin",
         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("left_edge"),

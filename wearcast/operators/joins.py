@@ -71,8 +71,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, ri
 
     ``backward`` takes the last right row at or before the left time,
     ``forward`` the first at or after it, ``nearest`` the closer of the two
-    (backward on ties). ``tolerance`` (same unit as the difference of the
-    ``on`` columns, as a number) bounds the distance. Both sides are stacked
+    (backward on ties). ``tolerance`` bounds the distance: in seconds for
+    times, else in the unit of the ``on`` columns. Both sides are stacked
     and scanned in one window per ``by`` key, so ``by`` must split the data
     into bounded groups; a null ``on`` never matches.
     """
@@ -85,15 +85,22 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, ri
         F.lit(0).alias("_side"))
     both = lt.unionByName(rt, allowMissingColumns=True)
     record = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), *r_cols))
+
     def scan(before_first: bool, forward: bool):
+        # Either way the frame is a running one: forward scans go from last to first.
         side_order = F.col("_side") if before_first else -F.col("_side")
-        w = Window.partitionBy(*by).orderBy(F.col("_t"), side_order)
-        if forward:
-            return F.first(record, ignorenulls=True).over(
-                w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+        order = [F.col("_t").desc(), side_order.desc()] if forward else [F.col("_t"), side_order]
+        w = Window.partitionBy(*by).orderBy(*order)
         return F.last(record, ignorenulls=True).over(
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
+    is_time = left.schema[left_on].dataType.typeName().startswith(("timestamp", "date"))
+
+    def gap(earlier: Column, later: Column) -> Column:
+        if is_time:
+            return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
+        return later.cast("double") - earlier.cast("double")
+
     back = scan(allow_exact, False)
     fwd = scan(not allow_exact, True)
     scanned = both.withColumn("_b", back).withColumn("_f", fwd).where(F.col("_side") == 1)
@@ -106,16 +113,15 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, ri
     elif direction == "forward":
         pick = F.col("_f")
     elif direction == "nearest":
-        db = F.col("_t").cast("double") - F.col("_b.t").cast("double")
-        df_ = F.col("_f.t").cast("double") - F.col("_t").cast("double")
+        closer_back = gap(F.col("_b.t"), F.col("_t")) <= gap(F.col("_t"), F.col("_f.t"))
         pick = F.when(F.col("_f").isNull(), F.col("_b")).when(F.col("_b").isNull(), F.col("_f")) \
-            .when(db <= df_, F.col("_b")).otherwise(F.col("_f"))
+            .when(closer_back, F.col("_b")).otherwise(F.col("_f"))
     else:
         raise ValueError("direction must be backward, forward or nearest")
     out = scanned.withColumn("_m", F.when(F.col("_t").isNotNull(), pick))
     if tolerance is not None:
-        gap = F.abs(F.col("_t").cast("double") - F.col("_m.t").cast("double"))
-        out = out.withColumn("_m", F.when(gap <= F.lit(float(tolerance)), F.col("_m")))
+        near = F.abs(gap(F.col("_m.t"), F.col("_t"))) <= F.lit(float(tolerance))
+        out = out.withColumn("_m", F.when(near, F.col("_m")))
     return out.select(*left.columns, *[F.col(f"_m._r_{c}").alias(c) for c in payload])
 
 
@@ -139,14 +145,12 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point:
 
 def merge_ordered(left: DataFrame, right: DataFrame, by: list[str], on: str,
                   fill: list[str]) -> DataFrame:
-    """Ordered full merge on ``by`` and ``on`` with forward fill of ``fill`` columns.
+    """Full merge on ``by`` and ``on`` in the order of ``on``, with forward fill.
 
-    Rows of both sides are stacked in time order per key; each ``fill``
-    column carries its last non-null value forward within the key.
+    Rows of both sides with equal keys become one row. Each ``fill`` column
+    then carries its last non-null value forward within ``by``, so a row of
+    one side shows what the other side said last.
     """
-    stacked = left.unionByName(right, allowMissingColumns=True)
-    w = Window.partitionBy(*by).orderBy(F.col(on)).rowsBetween(Window.unboundedPreceding,
-                                                               Window.currentRow)
-    for c in fill:
-        stacked = stacked.withColumn(c, F.last(c, ignorenulls=True).over(w))
-    return stacked
+    merged = left.join(right, [*by, on], "full")
+    so_far = Window.partitionBy(*by).orderBy(F.col(on)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return merged.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in fill})

@@ -37,6 +37,30 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
 
 
+def with_running_total(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
+    """Running sum of ``weight`` in a total ``order``, the row itself included.
+
+    Built like :func:`with_position`: each range of the sort adds up its own
+    rows, and the totals of the ranges before it are added.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    sums = sorted_rows.groupBy("_pid").agg(F.sum(weight).alias("_sum"))
+    offsets = sums.select(F.col("_pid"), F.coalesce(
+        F.sum("_sum").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sorted_rows.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col("_offset") + F.sum(weight).over(within))
+        .drop("_pid", "_mid", "_offset")
+    )
+
+
 def top_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose ``value`` is at least the k-th highest row's value.
 

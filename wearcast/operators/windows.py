@@ -16,6 +16,11 @@ def spec(part: list[str], order: list[str]) -> WindowSpec:
     return Window.partitionBy(*part).orderBy(*order)
 
 
+def backwards(part: list[str], order: list[str]) -> WindowSpec:
+    """The same rows from last to first, for values that come from later rows."""
+    return Window.partitionBy(*part).orderBy(*[F.desc(c) for c in order])
+
+
 def running(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -35,10 +40,13 @@ def forward_fill(value: Column, w: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(running(w))
 
 
-def backward_fill(value: Column, w: WindowSpec) -> Column:
-    return F.first(value, ignorenulls=True).over(
-        w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
+def backward_fill(value: Column, reverse: WindowSpec) -> Column:
+    """The next non-null value; ``reverse`` runs from last to first (:func:`backwards`).
+
+    A running frame keeps the cost linear; a frame that ends with the
+    partition would be read again for every row.
+    """
+    return F.last(value, ignorenulls=True).over(running(reverse))
 
 
 def diff(value: Column, w: WindowSpec, periods: int = 1) -> Column:
@@ -56,7 +64,7 @@ def ratio_change(value: Column, previous: Column) -> Column:
     )
 
 
-def interpolate_linear(x: Column, y: Column, w: WindowSpec) -> Column:
+def interpolate_linear(x: Column, y: Column, w: WindowSpec, reverse: WindowSpec) -> Column:
     """Linear interpolation of null ``y`` in ``x`` between known neighbours.
 
     Known rows have both values; rows outside the first and last known row,
@@ -64,9 +72,7 @@ def interpolate_linear(x: Column, y: Column, w: WindowSpec) -> Column:
     """
     known = F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
     prev = F.last(known, ignorenulls=True).over(running(w))
-    nxt = F.first(known, ignorenulls=True).over(
-        w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
+    nxt = backward_fill(known, reverse)
     span = nxt["x"] - prev["x"]
     est = F.when(span == 0, prev["y"]).otherwise(
         prev["y"] + (nxt["y"] - prev["y"]) * (x - prev["x"]) / span

@@ -49,12 +49,17 @@ def merge_documents(collection: DataFrame, exported: DataFrame) -> DataFrame:
 
 
 def upsert_damage_exports(spark: SparkSession, root: str, collection_dir: str | None = None) -> DataFrame:
-    """Merge decoded exports into the collection and publish a new version."""
+    """Merge decoded exports into the collection and publish a new version.
+
+    The newest version in ``collection_dir`` is merged into; the stored table
+    is the starting point of a collection that has none yet.
+    """
     decoded = exports.decoded_documents(
         exports.decode_lines(tables.read_table(spark, root, "damage_exports"))
     )
-    merged = merge_documents(tables.damage_documents(spark, root), decoded)
     target = collection_dir or scratch_folder(spark, "damage-collection")
+    current = read_latest(spark, target, schemas.COMPONENT_DAMAGES)
+    merged = merge_documents(tables.damage_documents(spark, root) if current is None else current, decoded)
     return publish_version(merged, target)
 
 

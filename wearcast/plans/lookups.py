@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import json as J
-from wearcast.operators.joins import asof_join, interval_join, merge_ordered
-from wearcast.plans.forecasts import load_forecast_history
+from wearcast.operators.joins import asof_join, interval_join
+from wearcast.plans.projections import load_projection_history
 from wearcast.plans.series import SERIES_READINGS_SQL_CTE, series_readings
 from wearcast.sources import tables
 
@@ -47,7 +47,7 @@ def readings_in_projection_range(spark: SparkSession, root: str) -> DataFrame:
     mileage (both ends included).
     """
     points = series_readings(spark, root).select("damage_id", "damage_type_id", "pos", "mileage")
-    hist = load_forecast_history(spark, root).select(
+    hist = load_projection_history(spark, root).select(
         F.col("_id").alias("outlook_id"), "damage_id", "damage_type_id",
         F.col("first_mileage").alias("range_start"),
         F.try_element_at(F.col("results.mileage"), F.lit(-1)).alias("range_end"),
@@ -58,8 +58,12 @@ def readings_in_projection_range(spark: SparkSession, root: str) -> DataFrame:
                         "range_start", "range_end")
 
 
+# Job states from first to last; a late callback cannot take a job back.
+STATUS_ORDER = ("Submitted", "Pending", "In Progress", "Finished")
+
+
 def job_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Submissions and callbacks of every job in time order, status carried forward."""
+    """Submissions and callbacks of every job in time order, with the furthest status so far."""
     requests = tables.read_table(spark, root, "requests").where(F.col("job_id").isNotNull())
     submitted = requests.select("job_id", F.col("created_at").alias("t"),
                                 F.lit("ledger").alias("source"), F.lit("Submitted").alias("status"))
@@ -67,10 +71,11 @@ def job_timeline(spark: SparkSession, root: str) -> DataFrame:
         requests.select("job_id").distinct(), "job_id", "left_semi")
     called = events.select("job_id", F.col("event_time").alias("t"),
                            F.lit("callback").alias("source"), "status")
-    merged = merge_ordered(submitted, called, ["job_id"], "t", [])
-    w = Window.partitionBy("job_id").orderBy("t", F.col("source").desc()).rowsBetween(
+    reached = F.array_position(F.array(*[F.lit(x) for x in STATUS_ORDER]), F.col("status"))
+    w = Window.partitionBy("job_id").orderBy("t", F.col("source").desc(), reached).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return merged.withColumn("status_so_far", F.last("status", ignorenulls=True).over(w))
+    furthest = F.max(F.struct(reached.alias("step"), F.col("status").alias("status"))).over(w)
+    return submitted.unionByName(called).withColumn("status_so_far", furthest["status"])
 
 
 # ------------------------------------------------------------ reference SQL
@@ -86,3 +91,18 @@ FROM readings r JOIN h ON r.damage_id = h.damage_id AND r.damage_type_id = h.dam
 WHERE r.mileage IS NOT NULL AND NOT isnan(h.range_end) AND h.range_start <= h.range_end
   AND r.mileage BETWEEN h.range_start AND h.range_end
 """
+
+JOB_TIMELINE_SQL = """
+WITH r AS (SELECT * FROM requests WHERE job_id IS NOT NULL),
+e AS (
+  SELECT job_id, created_at AS t, 'ledger' AS source, 'Submitted' AS status, 1 AS step FROM r
+  UNION ALL
+  SELECT job_id, event_time, 'callback', status,
+         list_position(['Submitted', 'Pending', 'In Progress', 'Finished'], status)
+  FROM task_events WHERE job_id IN (SELECT job_id FROM r))
+SELECT job_id, t, source, status,
+       ['Submitted', 'Pending', 'In Progress', 'Finished'][max(step) OVER (
+         PARTITION BY job_id ORDER BY t, source DESC, step
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)] AS status_so_far
+FROM e
+"""

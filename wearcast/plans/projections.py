@@ -9,8 +9,9 @@ stamp that projection was requested with::
 
 Both comparisons are strict. With ``history="all"`` every stored projection
 of a series is tested on its own, so an old one that passes yields its own
-row; ``history="latest"`` keeps only the newest projection per series. When
-the projection history is empty (a cold start), every valid series is due.
+row; ``history="latest"`` keeps only the newest projection per series. With
+``cold_start`` every valid series is due and the history is not looked at; an
+empty history alone doesn't switch the rule off, since it may have failed to load.
 Rows that cannot be scored are set aside by the checks in
 :mod:`wearcast.plans.series`, not allowed to fail the run.
 """
@@ -45,7 +46,7 @@ from wearcast.sources import tables
 DEFAULT_THRESHOLD = 1000
 
 
-def forecast_history(outlooks: DataFrame) -> DataFrame:
+def projection_history(outlooks: DataFrame) -> DataFrame:
     """Stored projections keyed by series, with the stamp decoded.
 
     Document ids are object ids in hex; they are trimmed and lower-cased so
@@ -63,9 +64,9 @@ def forecast_history(outlooks: DataFrame) -> DataFrame:
     )
 
 
-def load_forecast_history(spark: SparkSession, root: str) -> DataFrame:
+def load_projection_history(spark: SparkSession, root: str) -> DataFrame:
     """The projection history as used by the due rule."""
-    return forecast_history(tables.read_table(spark, root, "damage_outlooks"))
+    return projection_history(tables.read_table(spark, root, "damage_outlooks"))
 
 
 def typed_documents(docs: DataFrame, keep_arrays: bool = False) -> DataFrame:
@@ -114,16 +115,15 @@ def series_with_checks(spark: SparkSession, root: str, user=None, keep_arrays=Fa
 
 def apply_due_rule(series: DataFrame, history: DataFrame, threshold=DEFAULT_THRESHOLD,
                    mode: str = "all", cold_start: bool = False) -> DataFrame:
-    """Valid series that need a new projection, newest vehicle change first."""
+    """Valid series that need a new projection, in no particular order."""
     valid = series.where(F.col("reason").isNull()).drop("reason")
-    order = [F.desc_nulls_last("updated_at"), F.asc("damage_id"), F.asc("damage_type_id")]
     if cold_start:
         due = valid.select(
             "*",
             F.lit(None).cast("double").alias("first_mileage"),
             F.lit(None).cast("timestamp_ntz").alias("stamp"),
         )
-        return due.withColumn("gap", F.col("last_mileage")).orderBy(order)
+        return due.withColumn("gap", F.col("last_mileage"))
     keys = ["damage_id", "damage_type_id"]
     prior = history.where(F.col("damage_id").isNotNull() & F.col("damage_type_id").isNotNull())
     prior = prior.select(*keys, "first_mileage", "stamp")
@@ -137,18 +137,16 @@ def apply_due_rule(series: DataFrame, history: DataFrame, threshold=DEFAULT_THRE
         raise ValueError("mode must be 'all' or 'latest'")
     joined = valid.join(prior, keys, "left")
     gap = F.col("last_mileage") - F.coalesce(F.col("first_mileage"), F.lit(0.0))
-    due = joined.withColumn("gap", gap).where(
+    return joined.withColumn("gap", gap).where(
         (F.col("gap") > F.lit(threshold)) & (F.col("updated_at") > stamp_or_epoch(F.col("stamp")))
     )
-    return due.orderBy(order)
 
 
 def due_series(spark: SparkSession, root: str, user=None, threshold=DEFAULT_THRESHOLD,
-               history: str = "all", keep_arrays: bool = False) -> DataFrame:
-    past = load_forecast_history(spark, root)
-    cold = past.isEmpty()
+               history: str = "all", keep_arrays: bool = False, cold_start: bool = False) -> DataFrame:
+    past = load_projection_history(spark, root)
     series = series_with_checks(spark, root, user, keep_arrays)
-    return apply_due_rule(series, past, threshold, history, cold)
+    return apply_due_rule(series, past, threshold, history, cold_start)
 
 
 DUE_COLUMNS = [
@@ -166,10 +164,12 @@ DUE_COLUMNS = [
 ]
 
 
-def due_forecasts(spark: SparkSession, root: str, user=None, threshold=DEFAULT_THRESHOLD,
-                  history: str = "all") -> DataFrame:
+def due_projections(spark: SparkSession, root: str, user=None, threshold=DEFAULT_THRESHOLD,
+                    history: str = "all", cold_start: bool = False) -> DataFrame:
     """Series that need a new projection, ordered by vehicle change, newest first."""
-    return due_series(spark, root, user, threshold, history).select(DUE_COLUMNS)
+    due = due_series(spark, root, user, threshold, history, cold_start=cold_start)
+    return due.select(DUE_COLUMNS).orderBy(
+        F.desc_nulls_last("updated_at"), F.asc("damage_id"), F.asc("damage_type_id"))
 
 
 # ------------------------------------------------------------------ payloads
@@ -251,7 +251,7 @@ def protect_payloads(spark: SparkSession, root: str, key: bytes | None = None) -
 # ------------------------------------------------------------ reference SQL
 
 
-DUE_FORECASTS_SQL = SERIES_SQL_CTE + """,
+DUE_PROJECTIONS_SQL = SERIES_SQL_CTE + """,
 hist AS (
   SELECT lower(trim(damage_id)) AS damage_id, damage_type_id,
          """ + DECODE_STAMP_SQL.format(col="update_date_at") + """ AS stamp,

@@ -17,9 +17,11 @@ from wearcast.operators import windows as W
 from wearcast.plans.series import (
     SERIES_READINGS_SQL_CTE,
     explode_arrays,
+    readings_of,
     series_readings,
     series_readings_arrays,
 )
+from wearcast.sources import tables
 
 SERIES = ["damage_id", "damage_type_id"]
 KEY = SERIES + ["pos"]
@@ -29,9 +31,22 @@ def _w():
     return W.spec(SERIES, ["pos"])
 
 
+def _back():
+    return W.backwards(SERIES, ["pos"])
+
+
+def ordered_readings(spark: SparkSession, root: str) -> DataFrame:
+    """All readings, with each document's series in one partition.
+
+    The documents are dealt out before they are exploded, so windows along a
+    series need no shuffle of single readings.
+    """
+    return readings_of(tables.damage_documents(spark, root).repartition("_id"))
+
+
 def cumulative_wear(spark: SparkSession, root: str) -> DataFrame:
     """Running maximum and total of damage along each series."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     d = F.col("damage")
     return r.select(
         *KEY,
@@ -42,7 +57,7 @@ def cumulative_wear(spark: SparkSession, root: str) -> DataFrame:
 
 def reading_increments(spark: SparkSession, root: str) -> DataFrame:
     """Change in distance and damage from the previous reading, and relative change."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     filled = r.withColumn("_f", W.forward_fill(F.col("damage"), _w()))
     return filled.select(
         *KEY,
@@ -54,121 +69,93 @@ def reading_increments(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_damage(spark: SparkSession, root: str) -> DataFrame:
     """Damage gaps filled from the nearest earlier and the nearest later reading."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     d = F.col("damage")
     return r.select(
         *KEY,
         W.forward_fill(d, _w()).alias("damage_ffill"),
-        W.backward_fill(d, _w()).alias("damage_bfill"),
+        W.backward_fill(d, _back()).alias("damage_bfill"),
     )
 
 
 def interpolate_damage(spark: SparkSession, root: str) -> DataFrame:
     """Missing damage estimated linearly in distance between known neighbours."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     return r.select(
-        *KEY, W.interpolate_linear(F.col("mileage"), F.col("damage"), _w()).alias("damage")
+        *KEY, W.interpolate_linear(F.col("mileage"), F.col("damage"), _w(), _back()).alias("damage")
     )
 
 
 def rolling_damage_mean(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
     """Mean, deviation and extremes of damage over the last ``rows`` readings."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     stats = W.rolling_stats(F.col("damage"), _w(), rows, rows)
     return r.select(*KEY, *[c.alias(n) for n, c in stats.items()])
 
 
 def rolling_damage_distance_corr(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
     """Correlation and covariance of damage with distance over the last readings."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     pair = W.rolling_pair(F.col("mileage"), F.col("damage"), _w(), rows, rows)
     return r.select(*KEY, pair["corr"].alias("corr"), pair["cov"].alias("cov"))
 
 
 def weighted_damage_smoothing(spark: SparkSession, root: str, rows: int = 5) -> DataFrame:
     """Triangular weighted mean of damage over the last ``rows`` readings."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     smooth = W.weighted_trailing(F.col("damage"), _w(), W.triangular_weights(rows))
     return r.select(*KEY, smooth.alias("smooth"))
 
 
 def expanding_damage_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of damage from the start of each series to each reading."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     stats = W.expanding_stats(F.col("damage"), _w())
     return r.select(*KEY, *[stats[n].alias(n) for n in ("n", "mean", "high", "std")])
 
 
-def ewm_recurrence(values, alpha: float):
-    """Exponentially weighted means along an array, as an array.
+def ewm_means(values, alpha: float) -> list[float | None]:
+    """Exponentially weighted means along one series, null before its first value.
 
     With beta = 1 - alpha, num_t = beta * num_(t-1) + x_t and
     den_t = beta * den_(t-1) + 1 over non-null x_t (nulls only decay both),
-    so ewm_t = num_t / den_t weights reading j by beta^(t - j), counting
-    null positions. Both sums stay bounded, so long series are safe; the
-    scan runs on the JVM inside the series' own row.
+    so num_t / den_t weights reading j by beta^(t - j), counting null
+    positions. Both sums stay bounded, and the pass is linear in the length.
     """
-    beta = 1.0 - alpha
-    init = F.struct(
-        F.lit(0.0).alias("num"), F.lit(0.0).alias("den"),
-        F.array().cast("array<double>").alias("out"),
-    )
-
-    def step(acc, x):
-        num = acc["num"] * beta + F.coalesce(x, F.lit(0.0))
-        den = acc["den"] * beta + F.when(x.isNull(), 0.0).otherwise(1.0)
-        value = F.when(den > 0, num / den)
-        return F.struct(num.alias("num"), den.alias("den"),
-                        F.concat(acc["out"], F.array(value)).alias("out"))
-
-    return F.aggregate(values, init, step, lambda acc: acc["out"])
-
-
-# Series up to this many readings get the in-row recurrence; appending to an
-# array makes it quadratic in length, so longer ones take a linear pass.
-IN_ROW_EWM_LIMIT = 4096
-
-EWM_SCHEMA = "damage_id string, damage_type_id bigint, pos int, ewm double"
-
-
-def _pandas_ewm(span: float):
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        ewm = pdf["damage"].astype("float64").ewm(span=span, adjust=True, ignore_na=False).mean()
-        return pd.DataFrame({"damage_id": pdf["damage_id"], "damage_type_id": pdf["damage_type_id"],
-                             "pos": pdf["pos"], "ewm": ewm})
-
-    return apply
+    beta, num, den, out = 1.0 - alpha, 0.0, 0.0, []
+    for x in values:
+        num, den = num * beta, den * beta
+        if x is not None and x == x:
+            num, den = num + x, den + 1.0
+        out.append(num / den if den > 0 else None)
+    return out
 
 
 def ewm_damage(spark: SparkSession, root: str, span: float = 5.0) -> DataFrame:
     """Exponentially weighted mean of damage along each series.
 
-    Ordinary series are computed inside their own row with the JVM
-    recurrence (no shuffle). The rare very long series are exploded and
-    handled one per group by pandas, which is linear in their length.
+    Each series is computed as a whole array in its own row, without a shuffle.
     """
-    arrays = series_readings_arrays(spark, root)
     alpha = 2.0 / (span + 1.0)
-    short = arrays.where(F.col("n") <= IN_ROW_EWM_LIMIT)
-    with_ewm = short.withColumn("ewm", ewm_recurrence(F.col("damage"), alpha))
-    in_row = explode_arrays(with_ewm, ["ewm"])
-    long = explode_arrays(arrays.where(F.col("n") > IN_ROW_EWM_LIMIT), ["damage"])
-    grouped = long.groupBy("damage_id", "damage_type_id").applyInPandas(_pandas_ewm(span), EWM_SCHEMA)
-    cleaned = grouped.withColumn("ewm", F.when(~F.isnan("ewm"), F.col("ewm")))
-    return in_row.unionByName(cleaned)
+
+    @F.pandas_udf("array<double>")
+    def means(series: pd.Series) -> pd.Series:
+        return pd.Series([ewm_means(values.tolist(), alpha) for values in series], dtype=object)
+
+    arrays = series_readings_arrays(spark, root)
+    return explode_arrays(arrays.withColumn("ewm", means("damage")), ["ewm"])
 
 
 def damage_ohlc_by_band(spark: SparkSession, root: str, band_km: float = 10000.0) -> DataFrame:
     """Open, high, low and close damage per series and distance band."""
-    r = series_readings(spark, root).where(F.col("mileage").isNotNull())
+    r = ordered_readings(spark, root).where(F.col("mileage").isNotNull())
     banded = r.withColumn("band", F.floor(F.col("mileage") / F.lit(band_km)).cast("bigint"))
     return A.ohlc(banded, [*SERIES, "band"], "damage", "pos")
 
 
 def damage_rate_per_1000km(spark: SparkSession, root: str) -> DataFrame:
     """Damage growth per 1,000 km between the first and last complete readings."""
-    r = series_readings(spark, root)
+    r = ordered_readings(spark, root)
     complete = F.col("mileage").isNotNull() & F.col("damage").isNotNull()
     key = F.when(complete, F.col("pos"))
     point = F.struct("mileage", "damage")

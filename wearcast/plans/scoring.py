@@ -2,7 +2,9 @@
 
 A model takes series rows carrying ``distance`` and ``damage`` arrays and
 returns the same rows with a predicted curve (``results_mileage``,
-``results_damage``); the series key always passes through. Models are
+``results_damage``) and an ``error``; the series key always passes through. A
+series whose model fails gets the failure as text and no curve, and the others
+are scored. Models are
 registered by name. The built-in ``linear-trend`` model is written with
 array expressions and runs inside generated code; user models are pandas
 functions run by ``mapInPandas`` over Arrow batches.
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearcast.operators.ordering import with_position
-from wearcast.plans import forecasts
+from wearcast.plans import projections
 from wearcast.plans.series import (
     SERIES_READINGS_SQL_CTE,
     SERIES_SQL_CTE,
@@ -28,6 +30,7 @@ from wearcast.plans.series import (
     series_readings_arrays,
 )
 from wearcast.plans.tasks import SETTLE_LEDGER_SQL, settled_ledger
+from wearcast.session import checkpoint_root
 from wearcast.sources.versions import append_new
 
 # Predicted curves start at the last observed mileage and step forward.
@@ -135,21 +138,26 @@ register_model("linear-trend", linear_trend, kind="frame")
 CURVE_FIELDS = [
     T.StructField("results_mileage", T.ArrayType(T.DoubleType())),
     T.StructField("results_damage", T.ArrayType(T.DoubleType())),
+    T.StructField("error", T.StringType()),
 ]
 
 
 def _pandas_scorer(fn: Callable, out_schema: T.StructType):
     names = [f.name for f in out_schema.fields]
 
+    def curve(distance, damage) -> tuple:
+        # A user's model may raise anything; it is reported with its series.
+        try:
+            miles, values = fn(np.asarray(distance, dtype="float64"), np.asarray(damage, dtype="float64"))
+            return np.asarray(miles, dtype="float64"), np.asarray(values, dtype="float64"), None
+        except Exception as problem:
+            return None, None, f"{type(problem).__name__}: {problem}"
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            miles, damages = [], []
-            for dist, dmg in zip(pdf["distance"], pdf["damage"]):
-                m, d = fn(np.asarray(dist, dtype="float64"), np.asarray(dmg, dtype="float64"))
-                miles.append(np.asarray(m, dtype="float64"))
-                damages.append(np.asarray(d, dtype="float64"))
-            out = pdf.assign(results_mileage=miles, results_damage=damages)
-            yield out[names]
+            curves = [curve(dist, dmg) for dist, dmg in zip(pdf["distance"], pdf["damage"])]
+            made = pd.DataFrame(curves, columns=[f.name for f in CURVE_FIELDS], index=pdf.index, dtype=object)
+            yield pdf.join(made)[names]
 
     return run
 
@@ -158,7 +166,7 @@ def score(df: DataFrame, name: str) -> DataFrame:
     """Apply the registered model ``name`` to series rows."""
     m = model(name)
     if m.kind == "frame":
-        return m.fn(df)
+        return m.fn(df).withColumn("error", F.lit(None).cast("string"))
     out_schema = T.StructType(list(df.schema.fields) + CURVE_FIELDS)
     return df.mapInPandas(_pandas_scorer(m.fn, out_schema), out_schema)
 
@@ -179,7 +187,7 @@ def job_id_of(damage_id: Column, damage_type_id: Column, stamp: Column, algorith
                               stamp), 256)
 
 
-def forecast_run(spark: SparkSession, root: str, user=None, threshold=forecasts.DEFAULT_THRESHOLD,
+def projection_run(spark: SparkSession, root: str, user=None, threshold=projections.DEFAULT_THRESHOLD,
                  model_name: str = "linear-trend", run_time: str | None = None,
                  ledger_dir: str | None = None) -> DataFrame:
     """Score every valid due series and produce its ledger row.
@@ -187,10 +195,12 @@ def forecast_run(spark: SparkSession, root: str, user=None, threshold=forecasts.
     One row per distinct (series, vehicle stamp): repeated due rows from
     older projections are submitted once. Job ids are derived from the
     series and stamp, so with ``ledger_dir`` the rows are appended only if
-    that job is not logged yet, and a rerun logs nothing twice.
+    that job is not logged yet, and a rerun logs nothing twice. A series whose
+    model failed carries the error; it is returned but not logged, so the next
+    run tries it again.
     """
-    due = forecasts.due_series(spark, root, user, threshold, keep_arrays=True)
-    payloads = forecasts.payload_rows(due)
+    due = projections.due_series(spark, root, user, threshold, keep_arrays=True)
+    payloads = projections.payload_rows(due)
     scored = score(payloads, model_name)
     created = (F.lit(run_time).cast("timestamp_ntz") if run_time
                else F.localtimestamp().cast("timestamp_ntz"))
@@ -209,9 +219,13 @@ def forecast_run(spark: SparkSession, root: str, user=None, threshold=forecasts.
         F.lit(model_name).alias("model"),
         "results_mileage",
         "results_damage",
+        "error",
     )
     if ledger_dir:
-        return append_new(rows, ledger_dir, key=["job_id"])
+        checkpoint_root(spark)
+        rows = rows.checkpoint()
+        return append_new(rows.where("error IS NULL"), ledger_dir, key=["job_id"]).unionByName(
+            rows.where("error IS NOT NULL"))
     return rows
 
 
@@ -219,13 +233,13 @@ def custom_model_scoring(spark: SparkSession, root: str, model_name: str = "nump
                          fn: Callable = numpy_linear) -> DataFrame:
     """Score valid due series with a user model registered by name."""
     register_model(model_name, fn, kind="pandas")
-    due = forecasts.due_series(spark, root, keep_arrays=True)
-    payloads = forecasts.payload_rows(due).select(
+    due = projections.due_series(spark, root, keep_arrays=True)
+    payloads = projections.payload_rows(due).select(
         "damage_id", "damage_type_id", "update_date_at", "distance", "damage"
     )
     return score(payloads, model_name).select(
         "damage_id", "damage_type_id", "update_date_at", F.lit(model_name).alias("model"),
-        "results_mileage", "results_damage",
+        "results_mileage", "results_damage", "error",
     )
 
 
@@ -366,28 +380,28 @@ def evaluate_linear_trend(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- pending and budget
 
 
-def due_not_pending(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_THRESHOLD) -> DataFrame:
+def due_not_pending(spark: SparkSession, root: str, threshold=projections.DEFAULT_THRESHOLD) -> DataFrame:
     """Due series and stamps that the settled ledger does not already hold as pending.
 
     A series still pending for the same vehicle stamp would otherwise be
     submitted again every night.
     """
-    due = forecasts.due_series(spark, root, threshold=threshold)
+    due = projections.due_series(spark, root, threshold=threshold)
     keys = due.select("damage_id", "damage_type_id", "user_id", "updated_at").dropDuplicates(
         ["damage_id", "damage_type_id", "updated_at"]
-    ).withColumn("update_date_at", forecasts.encode_stamp(F.col("updated_at")))
+    ).withColumn("update_date_at", projections.encode_stamp(F.col("updated_at")))
     pending = settled_ledger(spark, root).where(F.col("status") == "Pending").select(
         "damage_id", "damage_type_id", "update_date_at").distinct()
     return keys.join(pending, ["damage_id", "damage_type_id", "update_date_at"], "left_anti")
 
 
 def due_within_budget(spark: SparkSession, root: str, budget: int = 100,
-                      threshold=forecasts.DEFAULT_THRESHOLD) -> DataFrame:
+                      threshold=projections.DEFAULT_THRESHOLD) -> DataFrame:
     """All distinct due series and stamps, the newest ``budget`` flagged to run now.
 
     Nothing is dropped: the rest are marked deferred for the next run.
     """
-    due = forecasts.due_series(spark, root, threshold=threshold).select(
+    due = projections.due_series(spark, root, threshold=threshold).select(
         "damage_id", "damage_type_id", "updated_at").dropDuplicates()
     order = [F.desc_nulls_last("updated_at"), F.asc("damage_id"), F.asc("damage_type_id")]
     placed = with_position(due, order, "rank")
@@ -395,20 +409,20 @@ def due_within_budget(spark: SparkSession, root: str, budget: int = 100,
                          (F.col("rank") < budget).alias("run_now"))
 
 
-def run_summary(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_THRESHOLD) -> DataFrame:
+def run_summary(spark: SparkSession, root: str, threshold=projections.DEFAULT_THRESHOLD) -> DataFrame:
     """Counts of one scoring run as (metric, value) rows.
 
     Series checked, rejected per reason, distinct due series and stamps, and
     those of them not already pending. Each count is a combinable aggregate;
     the rows are stacked, not joined.
     """
-    series = forecasts.series_with_checks(spark, root)
+    series = projections.series_with_checks(spark, root)
     checked = series.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("series").alias("metric"), "value")
     rejected = series.where(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("value")).select(
         F.concat(F.lit("rejected_"), F.col("reason")).alias("metric"), "value")
-    due = forecasts.due_series(spark, root, threshold=threshold).select(
+    due = projections.due_series(spark, root, threshold=threshold).select(
         "damage_id", "damage_type_id", "updated_at").distinct().agg(
         F.count(F.lit(1)).alias("value")).select(F.lit("due").alias("metric"), "value")
     fresh = due_not_pending(spark, root, threshold).agg(F.count(F.lit(1)).alias("value")).select(
@@ -419,7 +433,7 @@ def run_summary(spark: SparkSession, root: str, threshold=forecasts.DEFAULT_THRE
 # ------------------------------------------------------------ reference SQL
 
 DUE_WITHIN_BUDGET_SQL = """
-WITH due AS (""" + forecasts.DUE_FORECASTS_SQL + """),
+WITH due AS (""" + projections.DUE_PROJECTIONS_SQL + """),
 d AS (SELECT DISTINCT damage_id, damage_type_id, updated_at FROM due)
 SELECT damage_id, damage_type_id, updated_at,
        row_number() OVER (ORDER BY updated_at DESC NULLS LAST, damage_id, damage_type_id) AS rank,
@@ -455,7 +469,7 @@ FROM ser LEFT JOIN err e ON ser.damage_id = e.damage_id AND ser.damage_type_id =
 """
 
 DUE_NOT_PENDING_SQL = """
-WITH due AS (""" + forecasts.DUE_FORECASTS_SQL + """),
+WITH due AS (""" + projections.DUE_PROJECTIONS_SQL + """),
 settled AS (""" + SETTLE_LEDGER_SQL + """),
 keys AS (
   SELECT DISTINCT damage_id, damage_type_id, user_id, updated_at,
@@ -477,7 +491,7 @@ UNION ALL
 SELECT 'rejected_' || reason, count(*) FROM checked WHERE reason IS NOT NULL GROUP BY reason
 UNION ALL
 SELECT 'due', count(*) FROM (SELECT DISTINCT damage_id, damage_type_id, updated_at
-                             FROM (""" + forecasts.DUE_FORECASTS_SQL + """))
+                             FROM (""" + projections.DUE_PROJECTIONS_SQL + """))
 UNION ALL
 SELECT 'due_not_pending', count(*) FROM (""" + DUE_NOT_PENDING_SQL + """)
 """

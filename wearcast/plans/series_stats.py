@@ -16,10 +16,6 @@ from wearcast.operators import reshape as H
 from wearcast.plans.series import SERIES_SQL_CTE, series_endpoints
 from wearcast.sources import tables
 
-# Largest number of distinct damage types accepted in a full type grid.
-MAX_GRID_TYPES = 10_000
-
-
 def typed_endpoints(spark: SparkSession, root: str) -> DataFrame:
     return series_endpoints(spark, root).where(F.col("damage_type_id").isNotNull())
 
@@ -102,21 +98,13 @@ def damage_stats_by_component_type(spark: SparkSession, root: str) -> DataFrame:
 def type_grid_counts(spark: SparkSession, root: str) -> DataFrame:
     """Series per component type and damage type, every combination listed.
 
-    The damage types are a short list (checked), so the grid is built by
-    exploding that list onto the component types, not by a cross join.
+    The distinct damage types are gathered by an aggregate and exploded onto
+    the component types, so the grid needs no cross join.
     """
     ends = typed_endpoints(spark, root)
-    types = [r[0] for r in ends.select("damage_type_id").distinct().limit(MAX_GRID_TYPES + 1).collect()]
-    if len(types) > MAX_GRID_TYPES:
-        raise ValueError("too many damage types for a full grid")
+    types = ends.agg(F.sort_array(F.collect_set("damage_type_id"))).scalar()
     kinds = tables.read_table(spark, root, "component_types").select("component_type_id")
-    if not types:
-        return kinds.select("component_type_id", F.lit(None).cast("bigint").alias("damage_type_id"),
-                            F.lit(0).cast("bigint").alias("series")).limit(0)
-    grid = kinds.select(
-        "component_type_id",
-        F.explode(F.array(*[F.lit(t).cast("bigint") for t in sorted(types)])).alias("damage_type_id"),
-    )
+    grid = kinds.select("component_type_id", F.explode(types).alias("damage_type_id"))
     counts = ends.groupBy("component_type_id", "damage_type_id").agg(
         F.count(F.lit(1)).alias("series")
     )
@@ -332,13 +320,14 @@ LAST_MILEAGE_HISTOGRAM_SQL = _BASE + """,
 x AS (SELECT last_mileage AS v FROM endpoints WHERE last_mileage IS NOT NULL),
 r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
              CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x),
-b AS (SELECT CASE WHEN v >= hi THEN 19 ELSE least(CAST(floor((v - lo) / ((hi - lo) / 20)) AS INTEGER), 19)
-             END AS bin FROM x, r),
+e AS (SELECT CAST(range AS INTEGER) AS bin, lo + range * ((hi - lo) / 20) AS edge FROM range(20), r),
+b AS (SELECT v, max(bin) AS bin FROM (SELECT DISTINCT v FROM x) JOIN e ON e.edge <= v GROUP BY v),
+n AS (SELECT bin, count(*) AS k FROM x JOIN b USING (v) GROUP BY bin),
 g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(20))
 SELECT g.bin, lo + g.bin * ((hi - lo) / 20) AS left_edge,
        CASE WHEN g.bin = 19 THEN hi ELSE lo + (g.bin + 1) * ((hi - lo) / 20) END AS right_edge,
-       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
-FROM g, r
+       coalesce(n.k, 0) AS count
+FROM g CROSS JOIN r LEFT JOIN n ON n.bin = g.bin
 """
 
 LAST_DAMAGE_WIDE_SQL = """
@@ -400,17 +389,17 @@ FROM vehicles v LEFT JOIN per USING (vehicle_id)
 
 
 def last_damage_long(spark: SparkSession, root: str) -> DataFrame:
-    """The wide last-damage table back in long form, missing values left out."""
-    wide = last_damage_wide(spark, root)
-    cols = [c for c in wide.columns if c.startswith("type_")]
-    long = wide.unpivot(["damage_id"], cols, "column", "last_damage")
-    return long.where(F.col("last_damage").isNotNull()).select(
-        "damage_id", F.regexp_extract("column", r"(\d+)$", 1).cast("bigint").alias("damage_type_id"),
-        "last_damage")
+    """Last damage of every type a document holds, missing values left out."""
+    entries = tables.damage_documents(spark, root).select(
+        F.col("_id").alias("damage_id"), F.explode("damages").alias("type", "history"))
+    return entries.select(
+        "damage_id", F.col("type").cast("bigint").alias("damage_type_id"),
+        F.try_element_at(F.col("history.damage"), F.lit(-1)).alias("last_damage"),
+    ).where(F.col("last_damage").isNotNull())
 
 LAST_DAMAGE_LONG_SQL = """
 SELECT damage_id, damage_type_id, last_damage FROM (
-  SELECT _id AS damage_id, t AS damage_type_id, damages[CAST(t AS VARCHAR)].damage[-1] AS last_damage
-  FROM component_damages, (SELECT unnest([1, 2, 3, 4, 5, 6])::BIGINT AS t))
+  SELECT damage_id, CAST(e.key AS BIGINT) AS damage_type_id, e.value.damage[-1] AS last_damage
+  FROM (SELECT _id AS damage_id, unnest(map_entries(damages)) AS e FROM component_damages))
 WHERE last_damage IS NOT NULL
 """

@@ -18,6 +18,8 @@ from wearcast.functions.temporal import as_instant
 from wearcast.plans import tasks
 
 WATERMARK = "2 hours"
+# Partial states are stored by a hash of the job, so a batch reads only the parts it touches.
+PARTS = 32
 
 
 def _paths(out_dir: str) -> dict[str, str]:
@@ -35,11 +37,14 @@ def _settle_batch(spark: SparkSession, requests: DataFrame, paths: dict[str, str
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Output is appended under the batch id; a replayed batch appends the
         # same rows again, which the readers' merges absorb.
-        partial = tasks.job_partials(batch)
-        partial.write.mode("append").parquet(f"{paths['partials']}/batch={batch_id}")
+        partial = tasks.job_partials(batch).withColumn("part", F.pmod(F.xxhash64("job_id"), F.lit(PARTS)).cast("int"))
+        partial.repartition("part").write.mode("append").partitionBy("part").parquet(
+            f"{paths['partials']}/batch={batch_id}")
         touched = partial.select("job_id")
-        states = spark.read.parquet(paths["partials"]).join(touched, "job_id", "left_semi")
-        current = tasks.present_state(tasks.merge_partials(states.drop("batch")))
+        parts = [r.part for r in partial.select("part").distinct().collect()]
+        states = spark.read.parquet(paths["partials"]).where(F.col("part").isin(parts)).join(
+            touched, "job_id", "left_semi")
+        current = tasks.present_state(tasks.merge_partials(states.drop("batch", "part")))
         rows = requests.join(touched, "job_id", "left_semi")
         changed = tasks.settle(rows, current).withColumn("batch", F.lit(batch_id))
         changed.write.mode("append").parquet(f"{paths['ledger']}/batch={batch_id}")
@@ -76,7 +81,7 @@ def run_completion_stream(spark: SparkSession, source_dir: str, requests: DataFr
 def streamed_status(spark: SparkSession, out_dir: str, requests: DataFrame) -> DataFrame:
     """Current status of every ledger job that has received a callback."""
     paths = _paths(out_dir)
-    partials = spark.read.parquet(paths["partials"]).drop("batch")
+    partials = spark.read.parquet(paths["partials"]).drop("batch", "part")
     jobs = requests.where(F.col("job_id").isNotNull()).select("job_id").distinct()
     merged = tasks.merge_partials(partials).join(jobs, "job_id", "left_semi")
     return tasks.present_state(merged)

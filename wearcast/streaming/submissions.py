@@ -1,10 +1,11 @@
 """Hourly ledger submissions per algorithm as the ledger grows.
 
 Tumbling one-hour event-time windows on ``created_at`` (start included, end
-excluded). Counts are emitted in update mode: each micro-batch writes the
-windows it changed, tagged with the batch id and whether the watermark has
-already closed them, so closed windows are final. The current table keeps
-the newest row per window and algorithm.
+excluded). Spark keeps the count of every window and algorithm, one small row
+each, and hands each micro-batch the counts it changed; no row is ever too
+late. A window is published once the newest submission lies ``DELAY`` behind
+its end, and again, corrected, when a late row changes it. The current table is
+the newest count of every window, open ones included.
 """
 
 from __future__ import annotations
@@ -14,15 +15,30 @@ from pyspark.sql import functions as F
 
 from wearcast import schemas
 from wearcast.functions.temporal import as_instant, as_wall_time
+from wearcast.sources.versions import path_exists
 
-WATERMARK = "10 minutes"
+DELAY = "INTERVAL 10 MINUTES"
+KEYS = ["window_start", "algorithm"]
+COUNTS = ["submissions", "with_keys"]
 
 
-def _sink(spark: SparkSession, out: str):
+def newest_counts(updates: DataFrame) -> DataFrame:
+    """The last count of every window; a replayed batch repeats its rows and changes nothing."""
+    return updates.groupBy(*KEYS).agg(F.max_by(F.struct("window_end", "latest", *COUNTS), "batch").alias("c")).select(
+        *KEYS, "c.*")
+
+
+def _sink(spark: SparkSession, base: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(
-            f"{out}/batch={batch_id}"
-        )
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/windows")
+        counts = newest_counts(spark.read.parquet(f"{base}/windows"))
+        reached = counts.agg(F.max("latest")).scalar()
+        closed = counts.where(F.col("window_end") + F.expr(DELAY) <= reached).select(*KEYS, *COUNTS)
+        if path_exists(spark, f"{base}/published"):
+            held = spark.read.parquet(f"{base}/published").groupBy(*KEYS).agg(
+                F.max_by(F.struct(*COUNTS), "batch").alias("c")).select(*KEYS, "c.*")
+            closed = closed.join(held, [*KEYS, *COUNTS], "left_anti")
+        closed.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/published")
 
     return handle
 
@@ -31,14 +47,13 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
     # Event-time windows need zone-aware times; hours of UTC wall time and of
     # its instant coincide.
     timed = requests.withColumn("_instant", as_instant(F.col("created_at")))
-    win = F.window("_instant", "1 hour")
-    agg = timed.withWatermark("_instant", WATERMARK).groupBy(win, "algorithm").agg(
-        F.count(F.lit(1)).alias("submissions"), F.count("damage_id").alias("with_keys")
-    )
+    agg = timed.groupBy(F.window("_instant", "1 hour"), "algorithm").agg(
+        F.count(F.lit(1)).alias("submissions"), F.count("damage_id").alias("with_keys"),
+        F.max("created_at").alias("latest"))
     return agg.select(
         as_wall_time(F.col("window.start")).alias("window_start"),
         as_wall_time(F.col("window.end")).alias("window_end"),
-        "algorithm", "submissions", "with_keys",
+        "algorithm", "latest", *COUNTS,
     )
 
 
@@ -49,7 +64,7 @@ def run_submission_stream(spark: SparkSession, source_dir: str, out_dir: str,
     stream = (spark.readStream.schema(schemas.REQUESTS)
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir))
     q = (hourly_counts(stream).writeStream.outputMode("update")
-         .foreachBatch(_sink(spark, f"{base}/windows"))
+         .foreachBatch(_sink(spark, base))
          .option("checkpointLocation", f"{base}/_checkpoints/hourly")
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -57,8 +72,9 @@ def run_submission_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 def streamed_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest count of every (window, algorithm) the stream has seen."""
-    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/windows")
-    latest = rows.groupBy("window_start", "algorithm").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["window_start", "algorithm", "batch"], "left_semi").select(
-        "window_start", "algorithm", "submissions", "with_keys"
-    ).distinct()
+    return newest_counts(spark.read.parquet(f"{out_dir.rstrip('/')}/windows")).select(*KEYS, *COUNTS)
+
+
+def published_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Closed windows as they were published, with the batch that did; corrections follow as new rows."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/published").dropDuplicates([*KEYS, "batch"])
