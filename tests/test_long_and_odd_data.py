@@ -15,7 +15,8 @@ from tests.fleet_case import document, ts, write_fleet
 from wearcast import schemas
 from wearcast.functions import temporal
 from wearcast.operators import aggregates, joins
-from wearcast.plans import collections, lookups, projections, readings, scoring, series_stats, storage
+from wearcast.plans import collections, jobs, lookups, projections, readings, scoring, series_stats, storage
+from wearcast.sources import tables
 from wearcast.streaming import submissions
 
 
@@ -186,3 +187,40 @@ def test_working_days_with_holidays_and_other_weeks(spark):
         got = [r.n for r in table.select(temporal.weekdays_between(F.col("a"), F.col("b"), mask, holidays).alias("n")).collect()]
         text = "".join("1" if d in mask else "0" for d in range(7))
         assert got == [int(np.busday_count(a, b, weekmask=text, holidays=holidays)) for a, b in pairs]
+
+
+def test_error_messages_are_split_by_code(spark, workdir):
+    texts = {"a": "404 no such model 500 worker 1404 gone", "b": "timed out  503 busy", "c": None, "d": "  ", "e": "400 401 x"}
+    failed = spark.createDataFrame(list(texts.items()), "job_id string, error string")
+    got = {}
+    for r in jobs.job_errors(failed).orderBy("job_id", "pos").collect():
+        got.setdefault(r.job_id, []).append((r.pos, r.code, r.kind, r.message))
+    assert got == {
+        "a": [(1, 404, "client", "no such model"), (2, 500, "server", "worker 1404 gone")],
+        "b": [(1, None, "unknown", "timed out"), (2, 503, "server", "busy")],
+        "c": [(1, None, "unknown", None)], "d": [(1, None, "unknown", None)],
+        "e": [(1, 400, "client", ""), (2, 401, "client", "x")]}
+
+
+def test_faults_go_to_tables_by_kind(spark, data_dir, workdir):
+    out = os.path.join(workdir, "errors")
+    errors = jobs.route_job_errors(spark, os.path.join(data_dir, "sf0.01"), out)
+    for kind in ("client", "server"):
+        stored = spark.read.parquet(f"{out}/{kind}")
+        assert stored.count() == errors.where(F.col("kind") == kind).count() > 0
+
+
+def test_a_second_backfill_finds_nothing(spark, data_dir, workdir):
+    root = os.path.join(data_dir, "sf0.01")
+    first = jobs.backfill_series_keys(spark, root)
+    assert first.where("filled").count() > 0
+    again = os.path.join(workdir, "again")
+    first.drop("filled").write.parquet(f"{again}/requests.parquet")
+    tables.read_table(spark, root, "task_events").write.parquet(f"{again}/task_events.parquet")
+    assert jobs.backfill_series_keys(spark, again).where("filled").count() == 0
+
+
+def test_holidays_of_every_year_shorten_the_wait(spark):
+    rows = spark.createDataFrame([(dt.date(2023, 12, 20), dt.date(2025, 1, 3))], "a date, b date")
+    got = rows.select(temporal.yearly_days_between(F.col("a"), F.col("b"), ((1, 1), (12, 25), (12, 28)))).first()[0]
+    assert got == 5

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators.joins import join_null_safe
-from wearcast.operators.ordering import with_position, with_running_total
+from wearcast.operators.ordering import with_position, with_running_totals
 
 
 # Per-group tables up to this many rows are broadcast to their join.
@@ -138,8 +138,8 @@ def average_rank(df: DataFrame, group: list[str], value: str, name: str = "rank"
     """
     distinct = df.select(*group, clean(F.col(value)).alias("_x")).where(F.col("_x").isNotNull()).groupBy(
         *group, "_x").agg(F.count(F.lit(1)).alias("_copies"))
-    total = with_running_total(distinct, [*[F.col(g).asc_nulls_first() for g in group], F.col("_x").asc()],
-                               "_copies", "_upto")
+    total = with_running_totals(distinct, [*[F.col(g).asc_nulls_first() for g in group], F.col("_x").asc()],
+                                {"_upto": F.col("_copies")})
     before = total.groupBy(*group).agg(F.min(F.col("_upto") - F.col("_copies")).alias("_before"))
     spans = join_null_safe(total, before, group).select(
         *group, "_x", (F.col("_upto") - F.col("_before") - (F.col("_copies") - 1) / 2).alias(name))

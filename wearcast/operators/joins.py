@@ -143,6 +143,23 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point:
     return joined.where((F.col(point) >= F.col(low)) & (F.col(point) <= F.col(high))).drop("_bucket")
 
 
+def overlapping_pairs(periods: DataFrame, by: list[str], key: str, start: str, end: str) -> DataFrame:
+    """Pairs of rows of the same ``by`` key whose periods share a moment.
+
+    A period holds its start but not its end; a null end is open. Each pair
+    comes once, the smaller ``key`` first, with the shared period. Rows with a
+    null key, no start, or an end not later than the start have no period.
+    """
+    valid = periods.where(F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start))))
+    first = valid.select(*by, F.col(key).alias("first_id"), F.col(start).alias("_s1"), F.col(end).alias("_e1"))
+    second = valid.select(*by, F.col(key).alias("second_id"), F.col(start).alias("_s2"), F.col(end).alias("_e2"))
+    before = lambda s, e: F.col(e).isNull() | (F.col(s) < F.col(e))
+    shared = first.join(second, by).where(
+        (F.col("first_id") < F.col("second_id")) & before("_s1", "_e2") & before("_s2", "_e1"))
+    return shared.select(*by, "first_id", "second_id", F.greatest("_s1", "_s2").alias("overlap_start"),
+                         F.least("_e1", "_e2").alias("overlap_end"))
+
+
 def merge_ordered(left: DataFrame, right: DataFrame, by: list[str], on: str,
                   fill: list[str]) -> DataFrame:
     """Full merge on ``by`` and ``on`` in the order of ``on``, with forward fill.

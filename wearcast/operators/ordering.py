@@ -37,8 +37,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
 
 
-def with_running_total(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
-    """Running sum of ``weight`` in a total ``order``, the row itself included.
+def with_running_totals(df: DataFrame, order: list[Column], totals: dict[str, Column]) -> DataFrame:
+    """Running sums in a total ``order``, the row itself included; ``totals`` names what to add up.
 
     Built like :func:`with_position`: each range of the sort adds up its own
     rows, and the totals of the ranges before it are added.
@@ -50,14 +50,14 @@ def with_running_total(df: DataFrame, order: list[Column], weight: str, name: st
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sums = sorted_rows.groupBy("_pid").agg(F.sum(weight).alias("_sum"))
-    offsets = sums.select(F.col("_pid"), F.coalesce(
-        F.sum("_sum").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    sums = sorted_rows.groupBy("_pid").agg(*[F.sum(c).alias(n) for n, c in totals.items()])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_before_{n}") for n in totals])
     within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sorted_rows.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(within))
-        .drop("_pid", "_mid", "_offset")
+        .withColumns({n: F.col(f"_before_{n}") + F.sum(c).over(within) for n, c in totals.items()})
+        .drop("_pid", "_mid", *[f"_before_{n}" for n in totals])
     )
 
 

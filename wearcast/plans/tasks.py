@@ -40,13 +40,17 @@ def decisive_key() -> Column:
     """Order of callbacks within a job: highest status, then latest event.
 
     Among callbacks with equal status and time, a successful one wins, then
-    one with error text, then one with predictions (null sorts lowest), so a
-    redelivered copy that lost its payload cannot hide the original.
+    one with error text, then one with predictions, then the last received, so
+    a redelivered copy that lost its payload cannot hide the original. The
+    texts themselves only settle what is left, to keep reruns equal.
     """
     return F.struct(
         "rank",
         "event_time",
         F.coalesce(F.col("success"), F.lit(False)).alias("s"),
+        F.col("error").isNotNull().alias("e"),
+        F.col("predictions").isNotNull().alias("p"),
+        "received_at",
         F.col("error"),
         F.col("predictions"),
     )
@@ -377,7 +381,8 @@ pick AS (
   SELECT job_id, rnk, success, error, predictions,
          max(event_time) OVER (PARTITION BY job_id) AS last_event_time,
          row_number() OVER (PARTITION BY job_id ORDER BY rnk DESC, event_time DESC,
-                            coalesce(success, false) DESC, error DESC NULLS LAST,
+                            coalesce(success, false) DESC, error IS NOT NULL DESC,
+                            predictions IS NOT NULL DESC, received_at DESC, error DESC NULLS LAST,
                             predictions DESC NULLS LAST) AS rn
   FROM ev WHERE rnk IS NOT NULL),
 status AS (
