@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.fleet_case import document, ts, write_fleet
 from wearcast import schemas
 from wearcast.functions import temporal
-from wearcast.operators import aggregates, joins
+from wearcast.operators import aggregates, joins, ordering, windows
 from wearcast.plans import collections, jobs, lookups, projections, readings, scoring, series_stats, storage
 from wearcast.sources import tables
 from wearcast.streaming import submissions
@@ -224,3 +224,14 @@ def test_holidays_of_every_year_shorten_the_wait(spark):
     rows = spark.createDataFrame([(dt.date(2023, 12, 20), dt.date(2025, 1, 3))], "a date, b date")
     got = rows.select(temporal.yearly_days_between(F.col("a"), F.col("b"), ((1, 1), (12, 25), (12, 28)))).first()[0]
     assert got == 5
+
+
+def test_nth_rows_and_limited_fills(spark):
+    rows = spark.createDataFrame([("a", i, v) for i, v in enumerate([1.0, None, None, None, 5.0])] + [("b", 0, 9.0)],
+                                 "g string, i int, v double")
+    nth = lambda n: sorted((r.g, r.i) for r in ordering.nth_row_per_group(rows, ["g"], ["i"], n).collect())
+    assert nth(0) == [("a", 0), ("b", 0)] and nth(1) == [("a", 1)] and nth(-1) == [("a", 4), ("b", 0)]
+    w, back = windows.spec(["g"], ["i"]), windows.backwards(["g"], ["i"])
+    filled = rows.select("g", "i", windows.forward_fill(F.col("v"), w, 2).alias("f"),
+                         windows.backward_fill(F.col("v"), back, 1).alias("b")).where("g = 'a'").orderBy("i").collect()
+    assert [(r.f, r.b) for r in filled] == [(1.0, 1.0), (1.0, None), (1.0, None), (None, 5.0), (5.0, 5.0)]

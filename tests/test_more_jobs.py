@@ -50,7 +50,7 @@ def test_interval_join_finds_every_pair_once(spark):
     lo = rng.uniform(0, 90, 40).round(1)
     ivs = pd.DataFrame({"k": rng.integers(0, 3, 40), "lo": lo, "hi": (lo + rng.uniform(0, 30, 40)).round(1),
                         "iid": range(40)})
-    got = interval_join(spark.createDataFrame(pts), spark.createDataFrame(ivs), ["k"], "x", "lo", "hi", 7.0)
+    got = interval_join(spark.createDataFrame(pts), spark.createDataFrame(ivs), ["k"], "x", "lo", "hi")
     got = sorted((r.pid, r.iid) for r in got.collect())
     m = pts.merge(ivs, on="k")
     want = sorted(zip(*m[(m.x >= m.lo) & (m.x <= m.hi)][["pid", "iid"]].to_numpy().T))

@@ -40,10 +40,11 @@ def test_exact_quantiles_match_pandas(grouped):
     np.testing.assert_allclose(got.to_numpy(), want.to_numpy())
 
 
-def test_average_rank_matches_pandas(grouped):
+@pytest.mark.parametrize("method", ["average", "min", "max", "dense"])
+def test_ranks_match_pandas(grouped, method):
     pdf, df = grouped
-    got = A.average_rank(df.withColumn("i", F.monotonically_increasing_id()), ["g"], "x").toPandas()
-    want = pdf.assign(rank=pdf.groupby("g", dropna=False)["x"].rank())
+    got = A.rank_in_group(df.withColumn("i", F.monotonically_increasing_id()), ["g"], "x", method=method).toPandas()
+    want = pdf.assign(rank=pdf.groupby("g", dropna=False)["x"].rank(method=method))
     merged = got.merge(want.drop_duplicates(["g", "x"]), on=["g", "x"], how="left")
     ok = merged["rank_x"].isna() == merged["rank_y"].isna()
     assert ok.all()

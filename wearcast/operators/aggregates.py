@@ -37,8 +37,12 @@ def dispersion(df: DataFrame, group: list[str], value: str) -> DataFrame:
         F.var_samp("_x").alias("var"),
         F.avg("_x").alias("_mean"),
     )
+    means = first.select(*group, "_mean")
+    # Few groups each hold a large share of the rows: their means are broadcast once they are counted.
+    if means.count() <= BROADCAST_GROUPS:
+        means = F.broadcast(means)
     dev = (
-        join_null_safe(vals, first.select(*group, "_mean"), group, "left")
+        join_null_safe(vals, means, group, "left")
         .groupBy(*group)
         .agg(F.avg(F.abs(F.col("_x") - F.col("_mean"))).alias("mad"))
     )
@@ -129,20 +133,27 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, f
     return result.groupBy(*group).pivot("_q", list(qs)).agg(F.first("_v"))
 
 
-def average_rank(df: DataFrame, group: list[str], value: str, name: str = "rank") -> DataFrame:
-    """1-based rank of each row's value in its group; ties share the average rank.
+def rank_in_group(df: DataFrame, group: list[str], value: str, name: str = "rank",
+                  method: str = "average") -> DataFrame:
+    """1-based rank of each row's value in its group.
+
+    ``method`` says what ties share: their ``average``, ``min`` or ``max``
+    place, or with ``dense`` the number of distinct values up to theirs.
 
     Null and NaN values get a null rank. Equal values are counted first, so a
-    common value is one row; a value's rank is the midpoint of the positions
-    its copies hold in a distributed sort of the distinct values.
+    common value is one row; its places follow from running totals over a
+    distributed sort of the distinct values.
     """
     distinct = df.select(*group, clean(F.col(value)).alias("_x")).where(F.col("_x").isNotNull()).groupBy(
         *group, "_x").agg(F.count(F.lit(1)).alias("_copies"))
     total = with_running_totals(distinct, [*[F.col(g).asc_nulls_first() for g in group], F.col("_x").asc()],
-                                {"_upto": F.col("_copies")})
-    before = total.groupBy(*group).agg(F.min(F.col("_upto") - F.col("_copies")).alias("_before"))
-    spans = join_null_safe(total, before, group).select(
-        *group, "_x", (F.col("_upto") - F.col("_before") - (F.col("_copies") - 1) / 2).alias(name))
+                                {"_upto": F.col("_copies"), "_level": F.lit(1)})
+    before = total.groupBy(*group).agg(F.min(F.col("_upto") - F.col("_copies")).alias("_before"),
+                                       (F.min("_level") - 1).alias("_levels_before"))
+    last = F.col("_upto") - F.col("_before")
+    places = {"average": last - (F.col("_copies") - 1) / 2, "max": last, "min": last - F.col("_copies") + 1,
+              "dense": F.col("_level") - F.col("_levels_before")}
+    spans = join_null_safe(total, before, group).select(*group, "_x", places[method].alias(name))
     keyed = df.withColumn("_x", clean(F.col(value)))
     return join_null_safe(keyed, spans, [*group, "_x"], "left").drop("_x")
 

@@ -32,12 +32,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined
 
 
-def merge_outer(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def merge_outer(left: DataFrame, right: DataFrame, keys: list[str], unmatched_nulls: bool = False) -> DataFrame:
     """Full outer merge with null-safe keys and a ``side`` marker.
 
     ``side`` is ``both``, ``left_only`` or ``right_only``; the key columns
-    come from whichever side holds the row.
+    come from whichever side holds the row. With ``unmatched_nulls`` the left
+    keys are known to be never null: right rows with a null key then match
+    nothing and are appended, instead of meeting in one task of the join.
     """
+    if unmatched_nulls:
+        lacks = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        matched = merge_outer(left, right.where(~lacks), keys)
+        alone = right.where(lacks).withColumn("side", F.lit("right_only"))
+        return matched.unionByName(alone, allowMissingColumns=True)
     lmark = left.withColumn("_in_left", F.lit(True))
     rmark = right.withColumn("_in_right", F.lit(True))
     joined = join_null_safe(lmark, rmark, keys, "full")
@@ -126,21 +133,13 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, ri
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point: str,
-                  low: str, high: str, bucket_width: float) -> DataFrame:
+                  low: str, high: str) -> DataFrame:
     """Pairs of a point and each interval of the same key holding it (closed ends).
 
-    A range join written as an equi-join: every interval is copied into the
-    fixed-width buckets it overlaps, points go to their own bucket, and the
-    pairs are joined on (key, bucket) and then filtered by the bounds. Each
-    pair is found once, in the point's bucket.
+    An equi-join on ``by``, which must split the data into bounded groups,
+    filtered by the bounds; a very wide interval costs no more than a narrow one.
     """
-    b = lambda c: F.floor(c / F.lit(float(bucket_width))).cast("bigint")
-    spans = intervals.where(F.col(low).isNotNull() & F.col(high).isNotNull()
-                            & (F.col(low) <= F.col(high)))
-    spread = spans.withColumn("_bucket", F.explode(F.sequence(b(F.col(low)), b(F.col(high)))))
-    placed = points.where(F.col(point).isNotNull()).withColumn("_bucket", b(F.col(point)))
-    joined = placed.join(spread, [*by, "_bucket"])
-    return joined.where((F.col(point) >= F.col(low)) & (F.col(point) <= F.col(high))).drop("_bucket")
+    return points.join(intervals, by).where((F.col(point) >= F.col(low)) & (F.col(point) <= F.col(high)))
 
 
 def overlapping_pairs(periods: DataFrame, by: list[str], key: str, start: str, end: str) -> DataFrame:

@@ -74,6 +74,17 @@ def top_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     return df.where(F.col(value) >= F.lit(cut))
 
 
+def nth_row_per_group(df: DataFrame, group: list[str], order: list[str], n: int) -> DataFrame:
+    """The ``n``-th row of each group in ``order``, from 0; negative from the end. Short groups have none.
+
+    Only the first (or last) ``n`` rows of each task's share of a group are shuffled.
+    """
+    keys = [F.col(c).asc() if n >= 0 else F.col(c).desc() for c in order]
+    place = n + 1 if n >= 0 else -n
+    numbered = df.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy(*keys)))
+    return numbered.where(F.col("_r") <= place).where(F.col("_r") == place).drop("_r")
+
+
 def last_rows_per_group(df: DataFrame, group: list[str], order: list[str], n: int,
                         salt_buckets: int = 32, salt_col: str | None = None) -> DataFrame:
     """The last ``n`` rows of each group in ``order`` (ascending), all if fewer.

@@ -36,17 +36,19 @@ def cumulative(value: Column, w: WindowSpec, how: str) -> Column:
     return F.when(value.isNotNull(), fn(value).over(running(w)))
 
 
-def forward_fill(value: Column, w: WindowSpec) -> Column:
-    return F.last(value, ignorenulls=True).over(running(w))
+def forward_fill(value: Column, w: WindowSpec, limit: int | None = None) -> Column:
+    """The last non-null value so far, carried over at most ``limit`` rows."""
+    frame = running(w) if limit is None else trailing(w, limit + 1)
+    return F.last(value, ignorenulls=True).over(frame)
 
 
-def backward_fill(value: Column, reverse: WindowSpec) -> Column:
+def backward_fill(value: Column, reverse: WindowSpec, limit: int | None = None) -> Column:
     """The next non-null value; ``reverse`` runs from last to first (:func:`backwards`).
 
     A running frame keeps the cost linear; a frame that ends with the
     partition would be read again for every row.
     """
-    return F.last(value, ignorenulls=True).over(running(reverse))
+    return forward_fill(value, reverse, limit)
 
 
 def diff(value: Column, w: WindowSpec, periods: int = 1) -> Column:

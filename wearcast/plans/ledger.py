@@ -126,7 +126,7 @@ def submission_sequence(spark: SparkSession, root: str) -> DataFrame:
 DAY_MICROS = 86_400_000_000
 
 
-def trailing_day_counts(rows: DataFrame, chunk_days: int = 7) -> DataFrame:
+def trailing_day_counts(rows: DataFrame, chunk_days: int = 1) -> DataFrame:
     """Per row, the owner's rows in (t - 24h, t] up to it in (time, id) order.
 
     Rows are cut into owner-and-period chunks so a busy owner is spread over

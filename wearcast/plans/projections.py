@@ -23,12 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.functions.arrays import (
-    damage_of_type,
-    first_element,
-    last_element,
-    nan_to_null,
-)
+from wearcast.functions.arrays import first_element, nan_to_null
 from wearcast.functions.stamps import (
     DECODE_STAMP_SQL,
     decode_stamp,
@@ -37,9 +32,7 @@ from wearcast.functions.stamps import (
 )
 from wearcast.plans.series import (
     SERIES_SQL_CTE,
-    attach_components,
-    listed_types,
-    rejection_reason,
+    series_with_checks,
 )
 from wearcast.sources import tables
 
@@ -69,50 +62,6 @@ def load_projection_history(spark: SparkSession, root: str) -> DataFrame:
     return projection_history(tables.read_table(spark, root, "damage_outlooks"))
 
 
-def typed_documents(docs: DataFrame, keep_arrays: bool = False) -> DataFrame:
-    """Damage documents exploded to series, checked and cut to what is needed.
-
-    Every series carries its rejection reason (null when valid) and its last
-    mileage. With ``keep_arrays`` the readings of that series alone are kept
-    (distance and damage), for payloads and scoring; other types' arrays are
-    dropped before any shuffle.
-    """
-    flat = tables.flatten_damage_documents(docs)
-    exploded = flat.select(
-        "_id",
-        "component_type_vehicle_id",
-        listed_types(F.col("damages_types")).alias("damage_type_id"),
-        "mileages",
-        "damages",
-    )
-    cols = [
-        "_id",
-        "component_type_vehicle_id",
-        "damage_type_id",
-        rejection_reason(exploded).alias("reason"),
-        last_element(F.col("mileages")).alias("last_mileage"),
-    ]
-    if keep_arrays:
-        cols += [
-            F.col("mileages").alias("distance"),
-            damage_of_type(F.col("damages"), F.col("damage_type_id")).alias("damage"),
-        ]
-    return exploded.select(cols)
-
-
-def series_with_checks(spark: SparkSession, root: str, user=None, keep_arrays=False,
-                       documents: DataFrame | None = None) -> DataFrame:
-    """Checked series of ``documents`` (the stored collection by default)."""
-    raw = documents if documents is not None else tables.damage_documents(spark, root)
-    docs = typed_documents(raw, keep_arrays)
-    joined = attach_components(
-        tables.vehicles_positional(spark, root, user),
-        tables.components_positional(spark, root),
-        docs,
-    )
-    return joined.withColumnRenamed("_id", "damage_id")
-
-
 def apply_due_rule(series: DataFrame, history: DataFrame, threshold=DEFAULT_THRESHOLD,
                    mode: str = "all", cold_start: bool = False) -> DataFrame:
     """Valid series that need a new projection, in no particular order."""

@@ -189,7 +189,7 @@ def damage_distance_correlation(spark: SparkSession, root: str) -> DataFrame:
         F.var_samp("mileage").alias("_vx"),
         F.var_samp("damage").alias("_vy"),
     ).withColumn("_r", F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy"))))
-    ranked = A.average_rank(A.average_rank(pairs, g, "mileage", "_rx"), g, "damage", "_ry")
+    ranked = A.rank_in_group(A.rank_in_group(pairs, g, "mileage", "_rx"), g, "damage", "_ry")
     spear = ranked.groupBy(*g).agg(
         F.try_divide(F.covar_samp("_rx", "_ry"),
                      F.sqrt(F.var_samp("_rx") * F.var_samp("_ry"))).alias("_s"))

@@ -17,7 +17,7 @@ def vehicle_component_outer_merge(spark: SparkSession, root: str) -> DataFrame:
     """Full outer merge of vehicles and components on vehicle_id, nulls matching."""
     v = tables.vehicles_positional(spark, root)
     c = tables.components_positional(spark, root)
-    merged = merge_outer(v, c, ["vehicle_id"])
+    merged = merge_outer(v, c, ["vehicle_id"], unmatched_nulls=True)
     return merged.select("vehicle_id", "slug", "user_id", "updated_at",
                          "component_type_vehicle_id", "component_type_id")
 
@@ -28,7 +28,7 @@ def component_coverage(spark: SparkSession, root: str) -> DataFrame:
     d = tables.damage_documents(spark, root).select(
         "component_type_vehicle_id", F.col("_id").alias("damage_id")
     )
-    merged = merge_outer(c, d, ["component_type_vehicle_id"])
+    merged = merge_outer(c, d, ["component_type_vehicle_id"], unmatched_nulls=True)
     return merged.select("component_type_vehicle_id", "damage_id", "side")
 
 

@@ -380,21 +380,25 @@ def evaluate_linear_trend(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------- pending and budget
 
 
-def due_not_pending(spark: SparkSession, root: str, threshold=projections.DEFAULT_THRESHOLD) -> DataFrame:
-    """Due series and stamps that the settled ledger does not already hold as pending.
-
-    A series still pending for the same vehicle stamp would otherwise be
-    submitted again every night.
-    """
-    due = projections.due_series(spark, root, threshold=threshold)
+def not_pending(due: DataFrame, settled: DataFrame) -> DataFrame:
+    """Distinct due series and stamps that the settled ledger does not hold as pending."""
     keys = due.select("damage_id", "damage_type_id", "user_id", "updated_at").dropDuplicates(
         ["damage_id", "damage_type_id", "updated_at"]
     ).withColumn("update_date_at", projections.encode_stamp(F.col("updated_at")))
-    pending = settled_ledger(spark, root).where(F.col("status") == "Pending").select(
+    pending = settled.where(F.col("status") == "Pending").select(
         "damage_id", "damage_type_id", "update_date_at").distinct()
     return keys.join(pending, ["damage_id", "damage_type_id", "update_date_at"], "left_anti")
 
 
+def due_not_pending(spark: SparkSession, root: str, threshold=projections.DEFAULT_THRESHOLD) -> DataFrame:
+    """Due series that are not already pending.
+
+    A series still pending for the same vehicle stamp would otherwise be
+    submitted again every night.
+    """
+    return not_pending(projections.due_series(spark, root, threshold=threshold), settled_ledger(spark, root))
+
+
 def due_within_budget(spark: SparkSession, root: str, budget: int = 100,
                       threshold=projections.DEFAULT_THRESHOLD) -> DataFrame:
     """All distinct due series and stamps, the newest ``budget`` flagged to run now.
@@ -413,19 +417,21 @@ def run_summary(spark: SparkSession, root: str, threshold=projections.DEFAULT_TH
     """Counts of one scoring run as (metric, value) rows.
 
     Series checked, rejected per reason, distinct due series and stamps, and
-    those of them not already pending. Each count is a combinable aggregate;
-    the rows are stacked, not joined.
+    those of them not already pending. The checked series and the due ones are
+    computed once; the counts are stacked, not joined.
     """
-    series = projections.series_with_checks(spark, root)
+    checkpoint_root(spark)
+    series = projections.series_with_checks(spark, root).checkpoint()
     checked = series.agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("series").alias("metric"), "value")
     rejected = series.where(F.col("reason").isNotNull()).groupBy("reason").agg(
         F.count(F.lit(1)).alias("value")).select(
         F.concat(F.lit("rejected_"), F.col("reason")).alias("metric"), "value")
-    due = projections.due_series(spark, root, threshold=threshold).select(
-        "damage_id", "damage_type_id", "updated_at").distinct().agg(
+    found = projections.apply_due_rule(series, projections.load_projection_history(spark, root), threshold).select(
+        "damage_id", "damage_type_id", "user_id", "updated_at").checkpoint()
+    due = found.select("damage_id", "damage_type_id", "updated_at").distinct().agg(
         F.count(F.lit(1)).alias("value")).select(F.lit("due").alias("metric"), "value")
-    fresh = due_not_pending(spark, root, threshold).agg(F.count(F.lit(1)).alias("value")).select(
+    fresh = not_pending(found, settled_ledger(spark, root)).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("due_not_pending").alias("metric"), "value")
     return checked.unionByName(rejected).unionByName(due).unionByName(fresh)
 

@@ -162,6 +162,50 @@ def rejected_series(series: DataFrame) -> DataFrame:
     )
 
 
+def typed_documents(docs: DataFrame, keep_arrays: bool = False) -> DataFrame:
+    """Damage documents exploded to series, checked and cut to what is needed.
+
+    Every series carries its rejection reason (null when valid) and its last
+    mileage. With ``keep_arrays`` the readings of that series alone are kept
+    (distance and damage), for payloads and scoring; other types' arrays are
+    dropped before any shuffle.
+    """
+    flat = tables.flatten_damage_documents(docs)
+    exploded = flat.select(
+        "_id",
+        "component_type_vehicle_id",
+        listed_types(F.col("damages_types")).alias("damage_type_id"),
+        "mileages",
+        "damages",
+    )
+    cols = [
+        "_id",
+        "component_type_vehicle_id",
+        "damage_type_id",
+        rejection_reason(exploded).alias("reason"),
+        last_element(F.col("mileages")).alias("last_mileage"),
+    ]
+    if keep_arrays:
+        cols += [
+            F.col("mileages").alias("distance"),
+            damage_of_type(F.col("damages"), F.col("damage_type_id")).alias("damage"),
+        ]
+    return exploded.select(cols)
+
+
+def series_with_checks(spark: SparkSession, root: str, user=None, keep_arrays=False,
+                       documents: DataFrame | None = None) -> DataFrame:
+    """Checked series of ``documents`` (the stored collection by default)."""
+    raw = documents if documents is not None else tables.damage_documents(spark, root)
+    docs = typed_documents(raw, keep_arrays)
+    joined = attach_components(
+        tables.vehicles_positional(spark, root, user),
+        tables.components_positional(spark, root),
+        docs,
+    )
+    return joined.withColumnRenamed("_id", "damage_id")
+
+
 def reject_bad_series(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Write unscorable series rows to a quarantine table and return it.
 
@@ -169,7 +213,9 @@ def reject_bad_series(spark: SparkSession, root: str, quarantine: str | None = N
     rows are set aside, each with one reason.
     """
     target = quarantine or scratch_folder(spark, "quarantine-series")
-    rejected_series(prepare_series(spark, root)).write.mode("errorifexists").parquet(target)
+    checked = series_with_checks(spark, root).where(F.col("reason").isNotNull())
+    checked.select("damage_id", "damage_type_id", "component_type_vehicle_id", "vehicle_id", "reason").write.mode(
+        "errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

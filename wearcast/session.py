@@ -41,6 +41,7 @@ def local_session(cores: int = 8, partitions: int = 8, app: str = "wearcast") ->
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in RUNTIME_SETTINGS.items():
         builder = builder.config(key, value)
