@@ -38,6 +38,13 @@ def test_article_without_its_surroundings():
             assert html_text.main_text(html) == want
 
 
+def test_an_article_keeps_its_own_header():
+    body = "<article><header class='entry-header'><h1>High water</h1></header>" + "".join(
+        f"<p>{p}</p>" for p in PARAGRAPHS) + "</article>"
+    assert html_text.main_text(page("<div class='site-header'><p>The Daily Example, since 1901.</p></div>" + body)) == (
+        "\n".join(["High water", *PARAGRAPHS]))
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>Fish &amp; chips,\n  <b>fried</b>&nbsp;twice<br>a day &#8212; no more.<p>And 1 < 2, "
                 "which is <i>quite</i> certain.<ul><li>one thing, then<li>another thing.</ul></article>")

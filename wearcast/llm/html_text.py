@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm.texts import read_corpus
+from wearcast.llm.texts import in_small_batches, read_corpus
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
@@ -48,7 +48,7 @@ LEFT_OUT = frozenset({"nav", "footer", "aside", "form", "menu", "button", "selec
 # Class and id words of page parts around an article.
 AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|promotions?|banners?
 |cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlay|newsletter|subscribe|subscription|signup|login|comments?
-|replies|reply|disqus|discussion|respond|nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|rail|footers?|header|masthead
+|replies|reply|disqus|discussion|respond|nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|rail|footers?|masthead|site[_-]header
 |topbar|toolbar|related|recommended|recommendations|share|sharing|social|widgets?|tags?|pagination|pager|search|complementary
 |contentinfo|skip|copyright|legal|disclaimer)(?=$|[\s_-])""".replace("\n", ""), re.I)
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
@@ -144,7 +144,7 @@ def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> Da
     def extract(values: pd.Series) -> pd.Series:
         return pd.Series([main_text(v) for v in values], dtype=object)
 
-    return pages.withColumn(name, extract(html))
+    return in_small_batches(pages).withColumn(name, extract(html))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wearcast.llm.texts import crc_remainder, read_corpus
+from wearcast.llm.texts import crc_remainder, in_small_batches, read_corpus
 
 UNDETERMINED = "und"
 BLOCK = 256
 # Of each language, so many documents and characters are learned at most.
 SAMPLE_DOCUMENTS = 100
-SAMPLE_CHARACTERS = 40_000
+SAMPLE_CHARACTERS = 20_000
 # Characters with a class of their own; all others share SHARED classes.
 FREQUENT, SHARED = 60, 16
 
@@ -77,13 +77,18 @@ class CrossParser:
         # Class 0 pads blocks, 1 stands for everything between words.
         self.own = {ord(c): i + 2 for i, c in enumerate(sorted(frequent))}
         self.width = 2 + len(self.own) + SHARED
-        self.automata = [suffix_automaton(self.classes(samples[name]).tolist()) for name in self.languages]
+        # Per language: the number of states, and all transitions as state, class and next state.
+        self.automata = []
+        for name in self.languages:
+            moves = suffix_automaton(self.classes(samples[name]).tolist())
+            steps = np.array([(at, symbol, to) for at, out in enumerate(moves) for symbol, to in out.items()], dtype=np.int32)
+            self.automata.append((len(moves), steps))
         self.table: np.ndarray | None = None
 
     def classes(self, text: str) -> np.ndarray:
         """Character classes of a text, in lower case."""
         if not hasattr(self, "by_code"):
-            codes = np.arange(0x110000)
+            codes = np.arange(0x110000, dtype=np.int32)
             self.by_code = (2 + len(self.own) + codes % SHARED).astype(np.uint8)
             letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
             self.by_code[~letters] = 1
@@ -96,24 +101,21 @@ class CrossParser:
 
     def build_table(self) -> None:
         """One row per state of all automata; an entry is twice the next row's position, plus 1 for a new phrase."""
-        tables, self.starts, first = [], [], 0
-        for moves in self.automata:
-            counts = [len(m) for m in moves]
-            rows = np.repeat(np.arange(len(moves)), counts)
-            symbols = np.fromiter((s for m in moves for s in m), dtype=np.int64, count=sum(counts))
-            targets = np.fromiter((t for m in moves for t in m.values()), dtype=np.int64, count=sum(counts))
+        self.starts, first = [], 0
+        whole = np.empty((sum(states + 1 for states, _ in self.automata), self.width), dtype=np.int32)
+        for before, steps in self.automata:
+            rows, symbols, targets = steps.T
             # One more row stands before a phrase: any character starts one, an unknown one leads back here.
-            before = len(moves)
-            start = np.full(self.width, before)
-            start[list(moves[0])] = list(moves[0].values())
-            table = np.tile(2 * (start + first) * self.width + 1, (before + 1, 1))
+            start = np.full(self.width, before, dtype=np.int32)
+            start[symbols[rows == 0]] = targets[rows == 0]
+            table = whole[first:first + before + 1]
+            table[:] = 2 * (start + first) * self.width + 1
             table[rows, symbols] = 2 * (targets + first) * self.width
             # Padding goes nowhere and counts nothing.
             table[:, 0] = 2 * (np.arange(before + 1) + first) * self.width
-            tables.append(table.astype(np.int32))
             self.starts.append((before + first) * self.width)
             first += before + 1
-        self.table = np.concatenate(tables).ravel()
+        self.table = whole.ravel()
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases per character: a row per text, a column per language."""
@@ -182,7 +184,7 @@ def identify_languages(docs: DataFrame, parser: CrossParser | None, text: str =
         return pd.concat(some, ignore_index=True) if some else pd.DataFrame({"lang": [], "score": []})
 
     has_letter = F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
-    found = docs.withColumn("_found", parse(F.when(has_letter, F.col(text)).otherwise("")))
+    found = in_small_batches(docs).withColumn("_found", parse(F.when(has_letter, F.col(text)).otherwise("")))
     return found.select(
         *docs.columns,
         F.when(has_letter, F.col("_found.lang")).otherwise(UNDETERMINED).alias("lang_pred"),

@@ -124,10 +124,12 @@ def curriculum(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
     """
     plan = mix_sources(docs, key, text, source, **targets).where("taken > 0")
     passes = plan.select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "size", "source_size", "target", "offset", "tilt", "taken",
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
+        "size", "source_size", "target", "offset", "tilt", "taken",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))).alias("nth"),
     ).select(
-        "_id", "_hash", F.least("size", F.col("taken") - F.col("nth") * F.col("size")).alias("_words"), F.col("size").alias("_size"),
+        "_id", "_hash", F.col("size").alias("_size"),
+        F.least("size", F.col("taken") - F.col("nth") * F.col("size")).alias("_words"),
         demand_time(F.least(F.lit(1.0), (F.col("nth") * F.col("source_size") + F.col("offset")) / F.col("target")),
                     F.col("tilt")).alias("_time"))
     bodies = docs.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"])

@@ -27,6 +27,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +38,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from wearcast.llm.texts import read_corpus
+from wearcast.llm.texts import in_small_batches, read_corpus
 
 WINDOW = 2048
 END_ID = 1
-BLOCK_TOKENS = 1 << 23
-CACHED_WORDS = 1_000_000
+BLOCK_TOKENS = 1 << 22
+CACHED_WORDS = 300_000
+# Sequences handed back to Spark at once.
+SEQUENCES_A_BATCH = 256
 
 
 # Lower-case words of the Latin scripts, which every normal form leaves as they are, and a mark behind them.
@@ -81,10 +84,13 @@ class WordEncoder(dict):
     The tokenizer must lower-case, and treat words between ASCII white space
     and marks behind letters on their own. Plain words go through its merges
     alone, which is several times as fast; all others through the tokenizer.
+    Half of ``CACHED_WORDS`` are kept here and half in ``older``, from which
+    words in use come back, so frequent words stay when rare ones are dropped.
     """
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         merges, ids = letter_merges(json.loads(definition))
         self.merge = merges._core_bpe.encode_single_piece
@@ -95,17 +101,22 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = PLAIN_WORD.fullmatch(text.lower())
-        if plain:
-            ids = b"".join([self.packed[i] for i in self.merge(plain[1].encode() + b"\xff")]) + self.marks[plain[2]]
-        else:
-            ids = self.whole(text)
-        if len(self) >= CACHED_WORDS:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.new_word(word)
+        if len(self) >= CACHED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def new_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text.lower())
+        if plain:
+            return b"".join([self.packed[i] for i in self.merge(plain[1].encode() + b"\xff")]) + self.marks[plain[2]]
+        return self.whole(text)
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
@@ -232,7 +243,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
         sequence_id = TaskContext.get().partitionId() << 32
         id_type = None
 
-        def rows(sequences: Iterator[list[tuple]]) -> pa.RecordBatch:
+        def rows(sequences: tuple[list[tuple], ...]) -> pa.RecordBatch:
             nonlocal sequence_id
             columns: list[list] = [[] for _ in schema]
             for sequence in sequences:
@@ -255,13 +266,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
                 pieces.extend((document, start, min(window, n - start)) for start in range(0, n, window))
                 held += n
                 if held >= block_tokens:
-                    yield rows(packer.block(pieces))
+                    yield from map(rows, batched(packer.block(pieces), SEQUENCES_A_BATCH))
                     pieces, held = [], 0
-        if id_type is not None:
-            yield rows(packer.block(pieces))
-            yield rows(packer.close())
+        yield from map(rows, batched(packer.block(pieces), SEQUENCES_A_BATCH))
+        yield from map(rows, batched(packer.close(), SEQUENCES_A_BATCH))
 
-    return docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, schema)
+    return in_small_batches(docs).select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm.texts import crc_remainder, read_corpus
+from wearcast.llm.texts import crc_remainder, in_small_batches, read_corpus
 
 # At most so many labelled texts are learned, those with the smallest key hashes.
 SAMPLE_ROWS = 20_000
@@ -167,7 +167,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text") ->
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(_matrix(texts)))
 
-    return docs.withColumn("quality_score", score(text))
+    return in_small_batches(docs).withColumn("quality_score", score(text))
 
 
 def documents_by_quality(spark: SparkSession, root: str) -> DataFrame:

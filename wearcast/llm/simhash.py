@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm.components import connected_components
-from wearcast.llm.texts import read_corpus, rows_that_stay
+from wearcast.llm.texts import in_small_batches, read_corpus, rows_that_stay
 from wearcast.session import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -64,7 +64,8 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64).astype(np.int64))
 
-    return docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), of_texts(text).alias("print"))
+    return in_small_batches(docs).select(
+        F.col(key).alias("doc_id"), F.xxhash64(text).alias("text_hash"), of_texts(text).alias("print"))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:

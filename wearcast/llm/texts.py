@@ -15,6 +15,16 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to hand texts to Python a few megabytes at a time.
+
+    Spark's default of 64 MB a batch takes several times that much in each
+    Python worker and again in its executor.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs
+
+
 def words(text: Column) -> Column:
     """All words of a text in order."""
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
