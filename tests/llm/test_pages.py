@@ -72,16 +72,17 @@ def plain_verdict(url, rules):
         end = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
         host, path = "".join(c.lower() if c.isascii() else c for c in rest[:end]), rest[end:]
         path = path[:min([path.find(c) for c in "?#" if c in path], default=len(path))]
-    fits = [(len(h + p), v == "block", h + p, v) for v, h, p in rules
+    fits = [(len(h + p), len(h), v == "block", h + p, v) for v, h, p in rules
             if (h == "" or host == h or host.endswith("." + h)) and path.startswith(p)]
-    return (host, path, *(max(fits)[2:] if fits else (None, "allow")))
+    return (host, path, *(max(fits)[3:] if fits else (None, "allow")))
 
 
 def test_verdicts_match_plain_python(spark):
     rng = random.Random(12)
     labels, paths = ["a", "b", "example", "net", "org", "É"], ["", "/", "/en/", "/en/x", "/de"]
     host = lambda: ".".join(rng.choice(labels) for _ in range(rng.randint(1, 4)))
-    rules = list({(h, p): (rng.choice(["allow", "block"]), h, p) for h, p in ((host(), rng.choice(paths)) for _ in range(60))}.values())
+    places = {(host(), rng.choice(paths)) for _ in range(60)} | {("", "/en/"), ("", "/de")}
+    rules = [(rng.choice(["allow", "block"]), h, p) for h, p in sorted(places)]
     urls = [None, "", "no scheme", "http://", "x://A.NET?q=http://b", "http://a/b?c#d", "http://É.Net/en/"]
     urls += [f"http://{host()}{rng.choice(paths)}{rng.choice(['', '?a=/en/', '#x', 'more'])}" for _ in range(400)]
     urls += [urls[-1]] * 300

@@ -5,7 +5,8 @@ rule for a host and all its subdomains into a prefix, and thus into one
 interval of the sort order. Rules and URLs are sorted together and swept once:
 a rule is put on a stack where its interval begins and taken off where it
 ends, so the stack always holds just the nested rules that cover the host at
-hand. Of those whose path the URL's path starts with, the longest decides.
+hand. Of those whose path the URL's path starts with, the longest rule (host and
+path together) decides; of equally long ones, that with the longer host.
 
 URLs are dealt to ``slices`` by a hash of their row, each with its own copy of
 the rules, so that a host with most of the URLs is spread evenly. A task holds
@@ -51,11 +52,12 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def decide(path: str) -> tuple[str | None, str | None]:
         best, most = (None, None), -1
-        for key, verdicts, lengths in stack:
+        for _, verdicts, lengths in stack:
             for n in lengths:
                 if n <= len(path) and path[:n] in verdicts:
-                    if len(key) + n >= most:
-                        best, most = verdicts[path[:n]], len(key) + n
+                    found = verdicts[path[:n]]
+                    if len(found[0]) >= most:
+                        best, most = found, len(found[0])
                     break
         return best
 
@@ -102,7 +104,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str = "page_id", url: str
         F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), host_key(host).alias("key"),
         F.lit(0).alias("turn"), F.lit(None).cast(located.schema["row"].dataType).alias("row"), host.alias("host"),
         F.coalesce("path", F.lit("")).alias("path"), F.concat(host, F.coalesce("path", F.lit(""))).alias("rule"), "verdict")
-    schema = T.StructType([located.schema["row"], *[T.StructField(n, T.StringType()) for n in ("host", "path", "rule", "verdict")]])
+    texts = [T.StructField(name, T.StringType()) for name in ("host", "path", "rule", "verdict")]
+    schema = T.StructType([located.schema["row"], *texts])
     swept = (asked.unionByName(told).repartition(slices, "slice")
              .sortWithinPartitions("slice", "key", "turn").mapInArrow(_sweep, schema))
     return swept.select(F.col("row").alias(key), "host", "path", "rule",
