@@ -91,9 +91,10 @@ def wear_chart(spark: SparkSession, root: str) -> DataFrame:
     planned = installed_projections(spark, root)
     points = planned.select(*SERIES, F.inline(F.arrays_zip(
         F.col("results.mileage").alias("mileage"), F.col("results.damage").alias("p"))))
-    projected = points.select(*SERIES, "mileage", F.lit(None).cast("double").alias("m"), "p", F.lit(None).cast("int").alias("pos"))
+    no_value = F.lit(None).cast("double")
+    projected = points.select(*SERIES, "mileage", no_value.alias("m"), "p", F.lit(None).cast("int").alias("pos"))
     measured = complete_readings(series_readings(spark, root)).join(planned.select(*SERIES), SERIES, "left_semi").select(
-        *SERIES, "mileage", F.col("damage").alias("m"), F.lit(None).cast("double").alias("p"), "pos")
+        *SERIES, "mileage", F.col("damage").alias("m"), no_value.alias("p"), "pos")
     joined = measured.unionByName(projected).groupBy(*SERIES, "mileage").agg(
         F.max_by("m", "pos").alias("_m"), F.max("p").alias("_p"))
     so_far = Window.partitionBy(*SERIES).orderBy("mileage").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -186,7 +187,8 @@ FROM errors GROUP BY ALL
 
 INSTALLED_PROJECTIONS_SQL = USABLE_CURVES_SQL + """,
 stamped AS (SELECT *, """ + DECODE_STAMP_SQL.format(col="update_date_at") + """ AS stamp FROM u),
-newest AS (SELECT id, t, arg_max({'m': m, 'd': d}, {'s': stamp, 'i': _id}) AS c FROM stamped WHERE stamp IS NOT NULL GROUP BY id, t),
+newest AS (SELECT id, t, arg_max({'m': m, 'd': d}, {'s': stamp, 'i': _id}) AS c
+           FROM stamped WHERE stamp IS NOT NULL GROUP BY id, t),
 k AS (
   SELECT DISTINCT v.user_id, v.vehicle_id, i.component_type_vehicle_id, q.damage_id, q.damage_type_id,
          list_filter(q.mileages, lambda x: x IS NOT NULL AND NOT isnan(x))[-1] AS current_km, n.c.m AS m, n.c.d AS d
