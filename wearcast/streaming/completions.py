@@ -19,7 +19,7 @@ from wearcast.plans import tasks
 
 WATERMARK = "2 hours"
 # Partial states are stored by a hash of the job, so a batch reads only the parts it touches.
-PARTS = 32
+PARTS = 8
 
 
 def _paths(out_dir: str) -> dict[str, str]:
