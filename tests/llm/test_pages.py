@@ -45,6 +45,31 @@ def test_an_article_keeps_its_own_header():
         "\n".join(["High water", *PARAGRAPHS]))
 
 
+def test_wrappers_named_after_their_parts():
+    story = "<h1>High water</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    side = "<div class='sidebar'><p>Read also: ten gardens, ten rivers.</p></div>"
+    want = "\n".join(["High water", *PARAGRAPHS])
+    for open_, close in (("<div id='page' class='no-sidebar'>", "</div>"), ("<div class='has-sidebar'>", "</div>"),
+                         ("<section class='elementor-widget'>", "</section>"), ("<form id='aspnetForm'>", "</form>"),
+                         ("<form><div class='comments-open'>", "</div></form>")):
+        for inner in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div class='story'>{story}</div>"):
+            assert html_text.main_text(page(open_ + inner + side + close)) == want
+
+
+def test_long_comments_stay_out():
+    story = "<h1>High water</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    comments = "<div id='comments'>" + "<article><p>Great story, thank you, I was there!</p></article>" * 50 + "</div>"
+    for html in (f"<article>{story}</article>{comments}",
+                 f"<div class='has-sidebar'><article>{story}</article>{comments}</div>",
+                 f"<div class='story'>{story}</div>{comments.replace('article', 'div')}"):
+        assert html_text.main_text(page(html)) == "\n".join(["High water", *PARAGRAPHS])
+
+
+def test_a_page_of_comments_keeps_them_all():
+    posts = "".join(f"<li id='comment-{i}' class='comment'><article><p>{p}</p></article></li>" for i, p in enumerate(PARAGRAPHS))
+    assert html_text.main_text(page(f"<ol class='comments'>{posts}</ol>")) == "\n".join(PARAGRAPHS)
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>Fish &amp; chips,\n  <b>fried</b>&nbsp;twice<br>a day &#8212; no more.<p>And 1 < 2, "
                 "which is <i>quite</i> certain.<ul><li>one thing, then<li>another thing.</ul></article>")

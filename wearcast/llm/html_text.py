@@ -8,9 +8,12 @@ heading between paragraphs counts with them, and fused per path; paths above a
 share of the page's spread are content, and with them all short blocks that
 stand between content under the same parent.
 
-Elements that never hold an article (scripts, forms, menus, footers) and those
-whose class or id names advertising, notices or comments are left out before
-the ratios are taken.
+Elements that seldom hold an article (forms, menus, footers) and those whose
+class or id names advertising, notices or comments are left out before the
+ratios are taken, unless they enclose an article or main element or most of
+the page's running text: a wrapper can be named after a part that it has.
+Comments and the like are still left out if the article stands outside them.
+Scripts, buttons and selections are always left out.
 
 Defined cases: a null page, one without markup or one without text gives what
 running text there is, or an empty text; unclosed and stray tags are closed by
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 
 import pandas as pd
@@ -44,40 +48,55 @@ table tbody td tfoot th thead tr ul button""".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
 VOID = frozenset({"hr"})
-LEFT_OUT = frozenset({"nav", "footer", "aside", "form", "menu", "button", "select", "dialog", "fieldset"})
+LEFT_OUT = frozenset({"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"})
+CONTROLS = frozenset({"button", "select"})
+ARTICLES = frozenset({"article", "main"})
 # Class and id words of page parts around an article.
 AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|promotions?|banners?
 |cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlay|newsletter|subscribe|subscription|signup|login|comments?
 |replies|reply|disqus|discussion|respond|nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|side|rail|footers?|masthead|site[_-]header
 |topbar|toolbar|related|recommended|recommendations|share|sharing|social|widgets?|tags?|pagination|pager|search|complementary
 |contentinfo|skip|copyright|legal|disclaimer)(?=$|[\s_-])""".replace("\n", ""), re.I)
+# Parts that can be longer than the article, and hold article elements of their own.
+BESIDE = re.compile(r"[\s._-](?:cookies?|consent|gdpr|comments?|replies|reply|disqus|discussion|respond)(?=$|[\s_-])", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
 THRESHOLD = 0.25
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open block element; ``name`` is its tag with class, id and role."""
+
+    tag: str
+    name: str
+    left_out: bool
+    has_article: bool = False
+    running: float = 0.0
+
+
+def text_blocks(html: str) -> list[tuple[tuple[Element, ...], str, float]]:
     """Blocks of text in page order: path, text, and the share of it inside links."""
     blocks, path, parts = [], [], []
-    skipped = links = linked = 0
+    controls = links = linked = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(name for _, name, _ in path), text, linked / max(1, sum(map(len, parts)))))
+            blocks.append((tuple(path), text, linked / max(1, sum(map(len, parts)))))
         parts.clear()
         linked = 0
 
     def leave(to: int) -> None:
-        nonlocal skipped
+        nonlocal controls
         flush()
         while len(path) > to:
-            skipped -= path.pop()[2]
+            controls -= path.pop().tag in CONTROLS
 
     for token in TOKEN.finditer(html):
         text, tag = token["text"], token["tag"]
         if text is not None:
-            if not skipped:
+            if not controls:
                 parts.append(text)
                 linked += len(text) if links else 0
             continue
@@ -91,30 +110,68 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, float]]:
         if tag not in BLOCKS:
             continue
         if token["close"]:
-            at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
+            at = next((i for i in range(len(path) - 1, -1, -1) if path[i].tag == tag), None)
             if at is not None:
                 leave(at)
             continue
         flush()
         links = 0
-        while path and tag in CLOSED_BY.get(path[-1][0], ()):
+        while path and tag in CLOSED_BY.get(path[-1].tag, ()):
             leave(len(path) - 1)
         if tag in VOID:
             continue
         names = " ".join(m.strip("\"'") for m in NAMES.findall(token["more"]))
         # A header inside an article or main part holds its title; elsewhere it is the site's.
-        page_head = tag == "header" and not any(p[0] in ("article", "main") for p in path)
+        page_head = tag == "header" and not any(e.tag in ARTICLES for e in path)
         out = tag in LEFT_OUT or page_head or (
             tag not in ("html", "body", "article", "main") and bool(AROUND.search(names)))
-        skipped += out
-        path.append((tag, f"{tag}.{names}" if names else tag, out))
+        if tag in ARTICLES:
+            for element in path:
+                element.has_article = True
+        controls += tag in CONTROLS
+        path.append(Element(tag, f"{tag}.{names}" if names else tag, out))
     leave(0)
-    return blocks
+    return without_surroundings(blocks)
+
+
+def without_surroundings(blocks: list[tuple[tuple[Element, ...], str, float]]) -> list[tuple[tuple[Element, ...], str, float]]:
+    """The blocks outside left-out elements, once those around an article or most of the running text are let in."""
+    whole, doubtful = 0.0, {}
+    for path, text, linked in blocks:
+        running = len(text) * (1 - linked)
+        whole += running
+        for element in path:
+            if element.left_out:
+                element.running += running
+                doubtful[element] = None
+
+    def article_is_outside(part: Element, or_text: bool) -> bool:
+        return any(
+            part not in path and not any(e.left_out for e in path)
+            and (any(e.tag in ARTICLES for e in path) or or_text and bool(PUNCTUATION.search(text)))
+            for path, text, _ in blocks)
+
+    # Outer elements come first. Parts of one kind, such as comments, are decided together.
+    decided: dict[tuple[str, bool], bool] = {}
+    for element in doubtful:
+        if not element.has_article and 2 * element.running <= whole:
+            continue
+        can_outgrow = bool(BESIDE.search(element.name))
+        # Comments can be articles too, and a short article can have a long footer: then the article stands outside.
+        # Any other element around an article is a wrapper, and so is a form with most of the text.
+        if can_outgrow or not element.has_article and element.tag != "form":
+            kind = re.sub(r"\d+", "", element.name), element.has_article
+            if kind not in decided:
+                decided[kind] = article_is_outside(element, can_outgrow and not element.has_article)
+            element.left_out = decided[kind]
+        else:
+            element.left_out = False
+    return [block for block in blocks if not any(e.left_out for e in block[0])]
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line."""
-    blocks = text_blocks(html or "")
+    blocks = [(tuple(e.name for e in path), text, linked) for path, text, linked in text_blocks(html or "")]
     if not blocks:
         return ""
     # Per path: characters outside links and punctuation marks per block.
