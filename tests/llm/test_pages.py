@@ -70,6 +70,21 @@ def test_a_page_of_comments_keeps_them_all():
     assert html_text.main_text(page(f"<ol class='comments'>{posts}</ol>")) == "\n".join(PARAGRAPHS)
 
 
+def test_short_parts_in_containers_of_their_own():
+    title, lead = "The river rose during the night", "By our reporter"
+    long = [" ".join(PARAGRAPHS * 2) for _ in range(5)]
+    text = "<div class='entry-content'>" + "".join(f"<p>{p}</p>" for p in long) + "</div>"
+    end = "<div class='end'><p>To be continued</p></div>"
+    teaser = "<aside><article><h3>Ten gardens</h3></article></aside>"
+    for html in (f"<article><header><h1>{title}</h1><p>{lead}</p></header>{text}{end}</article>",
+                 f"<main><div><h1>{title}</h1><p>{lead}</p></div><article>{text}</article>{end}{teaser}</main>",
+                 f"<div class='post'><div class='top'><h1>{title}</h1><p>{lead}</p></div>{text}{end}</div>"):
+        assert html_text.main_text(page(html)) == "\n".join([title, lead, *long, "To be continued"])
+    parted = f"{text}<div class='between'><h2>A year later</h2></div>{text.replace('entry', 'more')}"
+    assert html_text.main_text(page(f"<div class='top'><h1>{title}</h1></div>{parted}")) == (
+        "\n".join([title, *long, "A year later", *long]))
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>Fish &amp; chips,\n  <b>fried</b>&nbsp;twice<br>a day &#8212; no more.<p>And 1 < 2, "
                 "which is <i>quite</i> certain.<ul><li>one thing, then<li>another thing.</ul></article>")

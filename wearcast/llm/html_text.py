@@ -5,8 +5,10 @@ leads to it. Over a page, each path gathers how much text its nodes hold, how
 much punctuation, and how much of it is link text. Running text scores high,
 menus and captions low. Scores are smoothed over neighbouring nodes, so that a
 heading between paragraphs counts with them, and fused per path; paths above a
-share of the page's spread are content, and with them all short blocks that
-stand between content under the same parent.
+share of the page's spread are content, and with them everything else in the
+article or main element that holds them. On a page without such an element,
+that is the smallest element around all content and the title before it; where
+only the body is, it is what stands between the first and the last content.
 
 Elements that seldom hold an article (forms, menus, footers) and those whose
 class or id names advertising, notices or comments are left out before the
@@ -51,6 +53,7 @@ VOID = frozenset({"hr"})
 LEFT_OUT = frozenset({"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"})
 CONTROLS = frozenset({"button", "select"})
 ARTICLES = frozenset({"article", "main"})
+LINES = frozenset({"p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6"})
 # Class and id words of page parts around an article.
 AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|promotions?|banners?
 |cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlay|newsletter|subscribe|subscription|signup|login|comments?
@@ -65,12 +68,17 @@ THRESHOLD = 0.25
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open block element; ``name`` is its tag with class, id and role."""
+    """An open block element; ``name`` is its tag with class, id and role.
+
+    ``apart`` marks a part of the page with a small article of its own, such as
+    a teaser, which does not belong to the article around it.
+    """
 
     tag: str
     name: str
     left_out: bool
     has_article: bool = False
+    apart: bool = False
     running: float = 0.0
 
 
@@ -166,12 +174,52 @@ def without_surroundings(blocks: list[tuple[tuple[Element, ...], str, float]]) -
             element.left_out = decided[kind]
         else:
             element.left_out = False
+        element.apart = 2 * element.running <= whole
     return [block for block in blocks if not any(e.left_out for e in block[0])]
 
 
+def article_around(path: tuple[Element, ...]) -> Element | None:
+    """The outermost article or main element that a block belongs to."""
+    found = None
+    for element in path:
+        if element.apart:
+            found = None
+        elif found is None and element.tag in ARTICLES:
+            found = element
+    return found
+
+
+def smallest_around(paths: list[tuple[Element, ...]]) -> Element | None:
+    """The innermost element below the body that holds all blocks with these paths."""
+    found = None
+    for level in zip(*[path[:-1] if path and path[-1].tag in LINES else path for path in paths]):
+        if any(element is not level[0] for element in level):
+            break
+        found = level[0]
+    return None if found is None or found.tag in ("html", "body") else found
+
+
+def in_article(blocks: list[tuple[tuple[Element, ...], str, float]], content: list[bool]) -> list[bool]:
+    """Which blocks belong to the article that holds the content."""
+    paths = [path for path, _, _ in blocks]
+    around = [article_around(path) for path in paths]
+    articles = {article for article, chosen in zip(around, content) if chosen and article}
+    if articles:
+        return [article in articles for article in around]
+    places = [i for i, chosen in enumerate(content) if chosen]
+    if not places:
+        return content
+    first, last = places[0], places[-1]
+    title = next((i for i in range(first, -1, -1) if paths[i] and paths[i][-1].tag == "h1" and blocks[i][2] < 0.9), first)
+    chosen = [paths[i] for i in places]
+    whole = smallest_around([paths[title], *chosen]) or smallest_around(chosen)
+    return [i == title or (whole in path if whole else first <= i <= last) for i, path in enumerate(paths)]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line."""
-    blocks = [(tuple(e.name for e in path), text, linked) for path, text, linked in text_blocks(html or "")]
+    elements = text_blocks(html or "")
+    blocks = [(tuple(e.name for e in path), text, linked) for path, text, linked in elements]
     if not blocks:
         return ""
     # Per path: characters outside links and punctuation marks per block.
@@ -191,7 +239,9 @@ def main_text(html: str | None) -> str:
     spread = (sum((v - mean)**2 for v in own) / len(own))**0.5
     content = {path for path in ratio if (fused[path] * ratio[path])**0.5 >= THRESHOLD * min(mean, spread or mean)}
     parents = {path[:-1] for path in content}
-    kept = [path in content or any(path[:i] in parents and i for i in range(len(path))) for path, _, _ in blocks]
+    inside = in_article(elements, [path in content for path, _, _ in blocks])
+    kept = [belongs or path in content or any(path[:i] in parents and i for i in range(len(path)))
+            for belongs, (path, _, _) in zip(inside, blocks)]
     return "\n".join(text for (_, text, linked), keep in zip(blocks, kept) if keep and linked < 0.9)
 
 
