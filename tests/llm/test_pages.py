@@ -85,6 +85,17 @@ def test_short_parts_in_containers_of_their_own():
         "\n".join([title, *long, "A year later", *long]))
 
 
+def test_linked_parts_of_an_article():
+    parts = ["<h1><a href='/1'>High water</a></h1>", *[f"<p>{p}</p>" for p in PARAGRAPHS], "<h2><a href='/2'>Sources</a></h2>",
+             "<ul><li><a href='/3'>The letters</a></li><li><a href='/4'>The map</a></li></ul>",
+             "<p><a href='/5'>All that is known about the flood, in one place.</a></p>", f"<p>{PARAGRAPHS[0]}</p>"]
+    want = ["High water", *PARAGRAPHS, "Sources", "The letters", "The map",
+            "All that is known about the flood, in one place.", PARAGRAPHS[0]]
+    for open_, close in (("<article>", "</article>"), ("<main>", "</main>"), ("<div class='story'>", "</div>"), ("", "")):
+        html = page("<ul><li><a href='/'>Home</a></li><li><a href='/x'>News</a></li></ul>" + open_ + "".join(parts) + close)
+        assert html_text.main_text(html) == "\n".join(want)
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>Fish &amp; chips,\n  <b>fried</b>&nbsp;twice<br>a day &#8212; no more.<p>And 1 < 2, "
                 "which is <i>quite</i> certain.<ul><li>one thing, then<li>another thing.</ul></article>")

@@ -210,7 +210,9 @@ def in_article(blocks: list[tuple[tuple[Element, ...], str, float]], content: li
     if not places:
         return content
     first, last = places[0], places[-1]
-    title = next((i for i in range(first, -1, -1) if paths[i] and paths[i][-1].tag == "h1" and blocks[i][2] < 0.9), first)
+    # A linked title belongs to the text that it stands beside; elsewhere it is the site's name.
+    title = next((i for i in range(first, -1, -1) if paths[i] and paths[i][-1].tag == "h1"
+                  and (blocks[i][2] < 0.9 or paths[i][:-1] == paths[first][:-1])), first)
     chosen = [paths[i] for i in places]
     whole = smallest_around([paths[title], *chosen]) or smallest_around(chosen)
     return [i == title or (whole in path if whole else first <= i <= last) for i, path in enumerate(paths)]
@@ -240,9 +242,10 @@ def main_text(html: str | None) -> str:
     content = {path for path in ratio if (fused[path] * ratio[path])**0.5 >= THRESHOLD * min(mean, spread or mean)}
     parents = {path[:-1] for path in content}
     inside = in_article(elements, [path in content for path, _, _ in blocks])
-    kept = [belongs or path in content or any(path[:i] in parents and i for i in range(len(path)))
-            for belongs, (path, _, _) in zip(inside, blocks)]
-    return "\n".join(text for (_, text, linked), keep in zip(blocks, kept) if keep and linked < 0.9)
+    # Outside of the article, blocks of links are menus.
+    kept = [belongs or linked < 0.9 and (path in content or any(path[:i] in parents and i for i in range(len(path))))
+            for belongs, (path, _, linked) in zip(inside, blocks)]
+    return "\n".join(text for (_, text, _), keep in zip(blocks, kept) if keep)
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
