@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm import exact_dedup, language, mixing, packing, simhash
-from wearcast.llm.texts import read_corpus
+from wearcast.llm.texts import in_written_order, read_corpus
 from wearcast.session import scratch_folder
 
 
@@ -41,8 +41,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of one window length."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token sequences of one window length, numbered in training order from block to block.
+
+    ``docs`` must be read from the folder that the mixed corpus was written to.
+    """
+    return packing.pack_documents(in_written_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

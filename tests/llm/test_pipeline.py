@@ -1,10 +1,14 @@
 """The corpus pipeline, stage by stage and as a whole, on odd made-up documents."""
 
+import glob
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.llm.corpus import WORDS, article, frame, odd_texts
+from wearcast.llm import mixing
 
 
 def corpus(spark):
@@ -40,6 +44,32 @@ def test_stages_keep_clean_documents_once(spark, workdir):
         r.doc_id for r in steps["source_mixing"].select("doc_id").collect()}
 
 
+def test_sequences_follow_the_training_order(spark, workdir):
+    rng = random.Random(5)
+    texts = [article(rng, "en", rng.choice([1, 5, 40])) for _ in range(300)]
+    docs = frame(spark, texts, source=[f"s{i % 3}" for i in range(len(texts))])
+    position = {r.doc_id: r.position for r in mixing.mix_sources(docs).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        corpus_pipeline.mix(spark, docs, workdir).write.parquet(f"{workdir}/mixed")
+        rows = corpus_pipeline.pack(spark, spark.read.parquet(f"{workdir}/mixed"), workdir).where("start = 0").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted(glob.glob(f"{workdir}/mixed/part-*"))
+    written = [i for file in files for i in pq.ParquetFile(file).read(["doc_id"])["doc_id"].to_pylist()]
+    times = [position[i] for i in dict.fromkeys(written)]
+    assert len(files) > 4 and all(b > a - 0.001 for a, b in zip(times, times[1:]))
+    # Each task packs its documents as one block here.
+    blocks = defaultdict(Counter)
+    for row in rows:
+        blocks[row.sequence_id >> 32][row.doc_id] += 1
+    assert len(blocks) > 4
+    for _, block in sorted(blocks.items()):
+        assert block == Counter(written[:block.total()])
+        written = written[block.total():]
+    assert not written
+
+
 def test_run_on_an_empty_table(spark, workdir):
     frame(spark, []).write.parquet(f"{workdir}/documents.parquet")
     assert corpus_pipeline.run(spark, workdir).count() == 0

@@ -15,6 +15,21 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a Parquet folder in the order in which Spark wrote them, over all partitions.
+
+    A plain read deals files out by size. Files are numbered by the partition
+    that wrote them, so their numbers and the rows' places give the order back.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    order = ["_part", "_file", "_row"]
+    return (
+        docs.select("*", part.alias("_part"), F.col("_metadata.file_name").alias("_file"),
+                    F.col("_metadata.row_index").alias("_row"))
+        .repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    )
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, with its session set to hand texts to Python a few megabytes at a time.
 
