@@ -19,8 +19,14 @@ from wearcast.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing language labels."""
-    found = language.identify_languages(docs, language.learn_languages(docs))
+    """Drop documents without a recognisable language; fill in missing language labels.
+
+    Without any labelled text to learn from, all documents with a letter stay as they are.
+    """
+    parser = language.learn_languages(docs)
+    if parser is None:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = language.identify_languages(docs, parser)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

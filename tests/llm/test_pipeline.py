@@ -44,6 +44,14 @@ def test_stages_keep_clean_documents_once(spark, workdir):
         r.doc_id for r in steps["source_mixing"].select("doc_id").collect()}
 
 
+def test_documents_without_any_label_stay(spark, workdir):
+    texts, _ = corpus(spark)
+    docs = frame(spark, texts)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, workdir)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, t in enumerate(texts) if t and any(c.isalpha() for c in t)]
+
+
 def test_sequences_follow_the_training_order(spark, workdir):
     rng = random.Random(5)
     texts = [article(rng, "en", rng.choice([1, 5, 40])) for _ in range(300)]
