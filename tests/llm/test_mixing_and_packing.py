@@ -69,6 +69,12 @@ def test_corpus_holds_each_document_as_often_as_taken(spark):
     assert words == {i: n for i, n in plan.items() if n}
 
 
+def test_documents_come_in_training_order(spark, workdir):
+    mixed_corpus(spark)[2].write.parquet(f"{workdir}/documents.parquet")
+    times = [r.position for r in mixing.mixed_documents(spark, workdir).collect()]
+    assert None in times and times == sorted(times, key=lambda t: (t is None, t or 0))
+
+
 def test_demand_is_the_integral_of_the_schedule(spark):
     for tilt in (-0.9, -0.5, 0.0, 0.5, 1.0):
         times = spark.range(0, 101).selectExpr("id / 100 as share").select(

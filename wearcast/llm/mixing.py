@@ -143,6 +143,8 @@ def curriculum(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the mix takes, and when in the run it is read first."""
+    """How many words of each document the mix takes, and when in the run it is read first; in that order, unread ones last."""
+    order = F.col("position").asc_nulls_last(), F.col("doc_id")
     return mix_sources(read_corpus(spark, root, "documents")).select(
-        "doc_id", "source", "size", "source_size", "target", "taken", "position")
+        "doc_id", "source", "size", "source_size", "target", "taken", "position"
+    ).repartitionByRange(*order).sortWithinPartitions(*order)
