@@ -37,7 +37,7 @@ def plain_ranking(docs, items, k=20):
     return sorted(ranking)
 
 
-@pytest.mark.parametrize("shard, block", [(2_000_000, 128), (300, 4)])
+@pytest.mark.parametrize("shard, block", [(600_000, 128), (300, 4)])
 def test_ranking_equals_full_scores(spark, workdir, monkeypatch, shard, block):
     """Also with small shards and blocks, where most of the index is rejected unread."""
     monkeypatch.setattr(lexical_search, "SHARD_POSTINGS", shard)

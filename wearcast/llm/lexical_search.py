@@ -44,7 +44,7 @@ from wearcast.session import checkpoint_root, scratch_folder
 BEST = 20
 BLOCK_POSTINGS = 128
 # A shard ends with the batch of documents in which it reaches this many postings.
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 600_000
 # Queries are handed to the tasks in blocks of this many.
 QUERY_BLOCK = 2000
 # Stands for a null document id inside the index and sorts last.
