@@ -1,6 +1,7 @@
 """Page text and URL rules on made-up pages."""
 
 import random
+import time
 
 from wearcast.llm import html_text, url_rules
 
@@ -96,6 +97,31 @@ def test_linked_parts_of_an_article():
         assert html_text.main_text(html) == "\n".join(want)
 
 
+def test_names_of_an_article_s_own_parts_say_nothing():
+    parts = ["<h2 id='related-work'>Related work</h2>", "<h2 id='search'>Search</h2>",
+             "<h2 id='comments-on-the-method'>Comments on the method</h2>", f"<p id='legal-1'>{PARAGRAPHS[0]}</p>",
+             f"<section id='discussion'><h2>Discussion</h2><p>{PARAGRAPHS[1]}</p></section>",
+             f"<div class='side-by-side'><p>{PARAGRAPHS[2]}</p></div>",
+             "<table class='alert-levels'><tr><td>Red, above four metres.</td></tr></table>",
+             "<ul><li class='notice'>Mind the step.</li></ul>"]
+    want = ["Related work", "Search", "Comments on the method", PARAGRAPHS[0], "Discussion", PARAGRAPHS[1], PARAGRAPHS[2],
+            "Red, above four metres.", "Mind the step."]
+    comments = "<section id='comments'><h2>Comments</h2><p>Great story, thank you, I was there!</p></section>"
+    around = "<div class='related-posts'><p>Ten gardens, ten rivers.</p></div>"
+    for end in ("", comments, around):
+        assert html_text.main_text(page(f"<article>{''.join(parts)}{end}</article>")) == "\n".join(want)
+
+
+def test_broken_pages_take_time_in_proportion():
+    """A megabyte of each would take hours if every tag looked through the rest of the page."""
+    began = time.monotonic()
+    for broken in ('<a "' * 250_000, "<div>x" * 170_000, '<a b=">"' * 120_000 + '<a b="', "<div>" * 100_000 + "</p>x" * 100_000,
+                   "<div class='comments'><article>x, y.</article>" * 20_000, "<!--" * 250_000, "<script>" * 120_000):
+        html_text.main_text(broken)
+    assert time.monotonic() - began < 60
+    assert html_text.main_text('<p title="never closed>One, two.</p><p>Three, four.</p>') == "One, two.\nThree, four."
+
+
 def test_white_space_references_and_unclosed_tags():
     html = page("<article><p>Fish &amp; chips,\n  <b>fried</b>&nbsp;twice<br>a day &#8212; no more.<p>And 1 < 2, "
                 "which is <i>quite</i> certain.<ul><li>one thing, then<li>another thing.</ul></article>")
