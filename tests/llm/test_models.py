@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import WORDS, article, frame, odd_texts
 from wearcast.llm import language, quality_model
 
@@ -63,6 +65,17 @@ def test_languages_of_unseen_texts(spark):
     assert [r.lang_score for r in rows[:4]] == [0.0] * 4
 
 
+def test_languages_are_learned_from_their_texts(spark):
+    """However many of a language's documents are empty."""
+    rng = random.Random(6)
+    texts = [None, "", "12"] * 200 + [article(rng, "de") for _ in range(3)] + [article(rng, "en") for _ in range(3)]
+    docs = frame(spark, texts, lang=["de"] * 603 + ["en"] * 3)
+    parser = language.learn_languages(docs, documents=20)
+    assert parser.languages == ["de", "en"]
+    again = frame(spark, [article(rng, "de")]).withColumn("lang_pred", F.lit("x"))
+    assert [r.lang_pred for r in language.identify_languages(again, parser).collect()] == ["de"]
+
+
 def test_nothing_to_learn_and_nothing_to_read(spark):
     docs = frame(spark, odd_texts())
     parser = language.learn_languages(docs)

@@ -150,13 +150,13 @@ class CrossParser:
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> CrossParser | None:
-    """A parser from a bounded sample: of each language, the documents with the smallest key hashes.
+    """A parser from a bounded sample: of each language, the documents with a letter and the smallest key hashes.
 
     Only the sample's texts reach the driver, each cut to its language's share.
     """
     order = Window.partitionBy("lang").orderBy("draw", "key")
     chosen = (
-        labelled.where(F.col(lang).isNotNull() & F.col(key).isNotNull())
+        labelled.where(F.col(lang).isNotNull() & F.col(key).isNotNull() & F.regexp_like(text, F.lit(r"\p{L}")))
         .select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.xxhash64(key).alias("draw"))
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
         .select("key").collect()
@@ -173,7 +173,8 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
 
 
 def identify_languages(docs: DataFrame, parser: CrossParser | None, text: str = "text") -> DataFrame:
-    """``docs`` with the columns ``lang_pred`` and ``lang_score`` added."""
+    """``docs`` with the columns ``lang_pred`` and ``lang_score``, which replace any of these names."""
+    docs = docs.drop("lang_pred", "lang_score")
     if parser is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
     shared = docs.sparkSession.sparkContext.broadcast(parser)
