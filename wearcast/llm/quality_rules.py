@@ -9,8 +9,9 @@ words, or with more than a fifth of its words in repeated five-word windows,
 fails outright.
 
 Defined cases: a null text counts as empty and fails the base; repeated rows
-are judged one by one; an empty table gives an empty result; columns other
-than id and text are ignored.
+are judged one by one; the stop-word rule is silent where the text's language
+is unknown or has no list; an empty table gives an empty result; columns other
+than id, text and language are ignored.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ from wearcast.llm.texts import WORD, read_corpus, words
 MIN_WORDS = 10
 WINDOW = 5
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "with", "was", "for", "be", "have",
-    "der", "die", "das", "und", "ist", "den", "von", "mit", "ein", "eine", "nicht", "zu",
-    "le", "la", "les", "de", "des", "et", "un", "une", "est", "que", "pour", "dans",
-    "el", "los", "las", "y", "en", "por", "con", "del", "una", "no", "se", "su",
-)
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in is that with was for be have",
+    "de": "der die das und ist den von mit ein eine nicht zu",
+    "fr": "le la les de des et un une est que pour dans",
+    "es": "el los las y en por con del una no se su",
+    "it": "il di che la e non un per con della sono si",
+    "pt": "o a de que e do da em um para com uma",
+    "nl": "de het een van en in is dat op te zijn met",
+    "pl": "i w na z nie się do to że jest jak o",
+    "sv": "och i att en det som på är av för med den",
+}
 
 
 class Rule(NamedTuple):
@@ -51,7 +57,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 12.0, 10),
     Rule("symbols", "n_symbols / n_words", None, 0.1, 10),
-    Rule("stop_words", "n_stop_words / n_words", 0.02, None, 50),
+    Rule("stop_words", "n_stop_words / n_listed_words", 0.02, None, 50),
     Rule("repeated_lines", "n_dup_lines / n_lines", None, 0.3, 6),
     Rule("shouting", "n_capital_words / n_words", None, 0.5, 10),
 )
@@ -72,25 +78,35 @@ def repeated_words(hashes: Column) -> Column:
         lambda seen: seen["n"])
 
 
-def measure_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Counts per text that the rules divide by each other."""
-    body = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("body"))
+def measure_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Counts per text that the rules divide by each other.
+
+    ``n_listed_words`` are the words of a text in a language with stop words:
+    all or none. Without a column ``lang``, no text has any.
+    """
+    lists = [(F.lit(name), F.array(*[F.lit(x) for w in listed.split() for x in (w, w.capitalize())]))
+             for name, listed in STOP_WORDS.items()]
+    own = F.try_element_at(F.create_map(*[part for pair in lists for part in pair]), F.col(lang).cast("string")) \
+        if lang in docs.columns else F.lit(None).cast("array<string>")
+    body = docs.select(F.col(key).alias("doc_id"), own.alias("listed"),
+                       F.coalesce(F.col(text), F.lit("")).alias("body"))
     split = body.select(
-        "doc_id", "body", words(F.col("body")).alias("w"),
+        "doc_id", "listed", "body", words(F.col("body")).alias("w"),
         F.filter(F.split("body", "\n"), lambda line: F.regexp_like(line, F.lit(WORD))).alias("lines"))
     hashed = split.withColumn("hashes", F.transform("w", lambda w: F.xxhash64(w)))
     windows = F.transform(
         F.sequence(F.lit(0), F.size("w") - WINDOW),
         lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(WINDOW)]))
-    spellings = [*STOP_WORDS, *[w.capitalize() for w in STOP_WORDS]]
     counted = hashed.select(
         "doc_id",
         F.size("w").cast("long").alias("n_words"),
+        F.when(F.col("listed").isNotNull(), F.size("w")).otherwise(0).cast("long").alias("n_listed_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.regexp_count("body", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("w", lambda w: w.isin(*spellings))).cast("long").alias("n_stop_words"),
+        F.when(F.col("listed").isNotNull(), F.size(F.filter("w", lambda w: F.array_contains("listed", w))))
+        .otherwise(0).cast("long").alias("n_stop_words"),
         F.regexp_count("body", F.lit(r"(?<![^\x20\x09-\x0D])\p{Lu}{2,}(?!\p{L})")).cast("long").alias("n_capital_words"),
         F.when(F.size("w") >= WINDOW, windows).otherwise(F.array().cast("array<bigint>")).alias("windows"))
     # Only texts with a repeated window need their windows sorted.
@@ -117,11 +133,11 @@ def compile_rules(rules=RULES) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", rules=RULES) -> DataFrame:
+def apply_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rules=RULES) -> DataFrame:
     """Measures, base verdict, reasons and final verdict of every text."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        measure_texts(docs, key, text)
+        measure_texts(docs, key, text, lang)
         .withColumn("base_failed", failed)
         .withColumn("reasons", compile_rules(rules))
         .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
