@@ -84,6 +84,24 @@ def test_spans_match_plain_python(spark):
     assert {"private_key", "url_login"} <= kinds
 
 
+def test_login_parts_of_any_length(spark):
+    # Made up for the test.
+    text = f"see ftp://{'u' * 300}:{'p' * 500}@host/file"
+    versions = secret_scan.address(frame(spark, [text, "x://" * 5000]), "doc_id", "text")
+    found = {r.path: r.findings for r in secret_scan.findings_by_path(versions, secret_scan.scan_unseen(versions)).collect()}
+    assert [(f.kind, f.start, f.end) for f in found[0]] == [("url_login", 7, 7 + 3 + 300 + 1 + 500 + 1)]
+    assert not found[1]
+
+
+def test_stop_words_judge_only_languages_with_a_list(spark):
+    rng = random.Random(3)
+    words = "kot pies dom rzeka ogród las chleb woda droga miasto szkoła książka okno stół lampa".split()
+    text = " ".join(rng.choice(words) + rng.choice(words) for _ in range(80))
+    rows = quality_rules.apply_rules(frame(spark, [text] * 4, lang=["en", "hu", None, "pl"])).collect()
+    assert {r.doc_id: r.kept for r in rows} == {0: False, 1: True, 2: True, 3: False}
+    assert [r.kept for r in quality_rules.apply_rules(frame(spark, [text]).drop("lang")).collect()] == [True]
+
+
 def test_ledger_scans_only_new_pairs(spark):
     first = secret_scan.address(frame(spark, SECRETS[:5]), "doc_id", "text")
     ledger = secret_scan.scan_unseen(first, rules=secret_scan.BASE_RULES).cache()

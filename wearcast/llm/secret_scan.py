@@ -49,7 +49,7 @@ BASE_RULES = (
 FORMAT_RULES = (
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
     Rule("signed_token", 1, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 32),
-    Rule("url_login", 1, r"://[^\s/:@]{1,256}:([^\s/:@]{1,256})@", 1, 3),
+    Rule("url_login", 2, r"://[^\s/:@]++:([^\s/:@]++)@", 1, 3),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
