@@ -69,6 +69,13 @@ def test_corpus_holds_each_document_as_often_as_taken(spark):
     assert words == {i: n for i, n in plan.items() if n}
 
 
+def test_cut_documents_keep_their_lines(spark):
+    text = "  one  two\n\n" + "\tthree four\n" * 50
+    docs = frame(spark, [text, "word " * 30], source=["a", "b"])
+    cut = [r.text for r in mixing.curriculum(docs, budget=0.5).collect() if r.doc_id == 0]
+    assert cut and all(text.startswith(t) and len(t) < len(text) and "\n\n" in t for t in cut)
+
+
 def test_documents_come_in_training_order(spark, workdir):
     mixed_corpus(spark)[2].write.parquet(f"{workdir}/documents.parquet")
     times = [r.position for r in mixing.mixed_documents(spark, workdir).collect()]

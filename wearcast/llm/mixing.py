@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wearcast.llm.texts import WORD, read_corpus, words
+from wearcast.llm.texts import WORD, read_corpus
 from wearcast.session import checkpoint_root
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -134,7 +134,9 @@ def curriculum(docs: DataFrame, key: str = "doc_id", text: str = "text", source:
                     F.col("tilt")).alias("_time"))
     bodies = docs.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"])
     read = bodies.join(passes, F.col(key).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    part = F.array_join(F.slice(words(F.col(text)), F.lit(1), F.col("_words").cast("int")), " ")
+    # Each word brings the white space before it, so that a cut text keeps its lines.
+    spaced = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), F.lit(0))
+    part = F.array_join(F.slice(spaced, F.lit(1), F.col("_words").cast("int")), "")
     return (
         read.withColumn(text, F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col(text)))
         .repartitionByRange("_time", key).sortWithinPartitions("_time", key)
