@@ -87,11 +87,15 @@ def weekdays_between(start: Column, end: Column, days=WORKING_DAYS, holidays=())
 
 
 def yearly_days_between(start: Column, end: Column, month_days, days=WORKING_DAYS) -> Column:
-    """Dates d with start <= d < end that fall on one of the ``(month, day)`` pairs and a working day."""
+    """Dates d with start <= d < end that fall on one of the ``(month, day)`` pairs and a working day.
+
+    29 February counts in the years that have it.
+    """
     count = F.lit(0)
     years = F.sequence(F.year(start), F.greatest(F.year(start), F.year(end)))
     for month, day in sorted(set(month_days)):
-        hits = F.filter(F.transform(years, lambda y: F.make_date(y, F.lit(month), F.lit(day))),
+        exists = lambda y: is_leap_year(y) if (month, day) == (2, 29) else F.lit(True)
+        hits = F.filter(F.transform(years, lambda y: F.when(exists(y), F.make_date(y, F.lit(month), F.lit(day)))),
                         lambda d: (d >= start) & (d < end) & F.weekday(d).isin(list(days)))
         count = count + F.size(hits)
     return count.cast("bigint")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.operators.ordering import carry_forward, with_running_totals
+
 
 def _and(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
@@ -73,18 +75,21 @@ def key_cardinality(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, right_on: str,
               payload: list[str], direction: str = "backward", allow_exact: bool = True,
-              tolerance=None) -> DataFrame:
+              tolerance=None, bounded: bool = True) -> DataFrame:
     """For each left row, the nearest right row of the same ``by`` key in time.
 
     ``backward`` takes the last right row at or before the left time,
     ``forward`` the first at or after it, ``nearest`` the closer of the two
     (backward on ties). ``tolerance`` bounds the distance: in seconds for
-    times, else in the unit of the ``on`` columns. Both sides are stacked
-    and scanned in one window per ``by`` key, so ``by`` must split the data
-    into bounded groups; a null ``on`` never matches.
+    times, else in the unit of the ``on`` columns; a null ``on`` never matches.
+
+    Both sides are stacked and scanned in order. Where ``by`` splits the data
+    into ``bounded`` groups, that is one window per key. Without a key, or with
+    groups of any size, the rows are sorted into ranges and the last right row
+    of each is carried into the next, so no group has to fit a task; of right
+    rows at one time, ``backward`` then takes the one with the largest payload
+    and ``forward`` the one with the smallest.
     """
-    if not by:
-        raise ValueError("asof_join needs a key that splits the data into bounded groups")
     r_cols = [f"_r_{c}" for c in payload]
     lt = left.withColumn("_side", F.lit(1)).withColumn("_t", F.col(left_on))
     rt = right.where(F.col(right_on).isNotNull()).select(
@@ -108,9 +113,20 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_on: str, ri
             return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1e6)
         return later.cast("double") - earlier.cast("double")
 
-    back = scan(allow_exact, False)
-    fwd = scan(not allow_exact, True)
-    scanned = both.withColumn("_b", back).withColumn("_f", fwd).where(F.col("_side") == 1)
+    if by and bounded:
+        both = both.withColumn("_b", scan(allow_exact, False)).withColumn("_f", scan(not allow_exact, True))
+    else:
+        keyed = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), *r_cols, F.struct(F.lit(0), *by).alias("by")))
+        own_key = F.struct(F.lit(0), *by)
+        for name, rows_first in (("_b", allow_exact), ("_f", not allow_exact)):
+            if direction == {"_b": "forward", "_f": "backward"}[name]:
+                both = both.withColumn(name, F.lit(None).cast(both.select(keyed).schema[0].dataType))
+                continue
+            order = [*by, "_t", F.col("_side") if rows_first else -F.col("_side"), *r_cols]
+            order = [F.asc_nulls_first(c) if name == "_b" else F.desc_nulls_last(c) for c in order]
+            both = carry_forward(both, order, {name: keyed})
+            both = both.withColumn(name, F.when(F.col(f"{name}.by").eqNullSafe(own_key), F.col(name)))
+    scanned = both.where(F.col("_side") == 1)
     if not allow_exact:
         scanned = scanned.withColumn("_b", F.when(F.col("_b.t") < F.col("_t"), F.col("_b"))) \
                          .withColumn("_f", F.when(F.col("_f.t") > F.col("_t"), F.col("_f")))
@@ -142,6 +158,48 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point:
     return points.join(intervals, by).where((F.col(point) >= F.col(low)) & (F.col(point) <= F.col(high)))
 
 
+# Points of one slice; an interval is compared in vain with fewer than two slices of them.
+SLICE = 64
+
+
+def interval_join_sorted(points: DataFrame, intervals: DataFrame, point: str, low: str, high: str,
+                         by: list[str] = ()) -> DataFrame:
+    """As :func:`interval_join`, without a key or with groups of any size.
+
+    All points are numbered in order and cut into slices. An interval's ends
+    are placed in the same order and it is joined to the slices between them.
+    It holds all points of every slice but its first and last, so the work
+    grows with the rows and the pairs returned, however long the intervals.
+    Rows with a null key, point or end match nothing.
+    """
+    by = list(by)
+    own, other = F.struct(*points.columns), F.struct(*intervals.columns)
+    no_point = F.lit(None).cast(points.select(own).schema[0].dataType)
+    no_interval = F.lit(None).cast(intervals.select(other).schema[0].dataType)
+    keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate(by)]
+    known = lambda columns: reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    # At one place in the order: starts of intervals, then points, then ends.
+    at_ends = F.explode(F.array(F.struct(F.col(low).alias("_at"), F.lit(0).alias("_kind")),
+                                F.struct(F.col(high).alias("_at"), F.lit(2).alias("_kind"))))
+    ends = (intervals.where(known([*by, low, high]) & (F.col(low) <= F.col(high)))
+            .select(*keys, F.monotonically_increasing_id().alias("_id"), other.alias("_interval"), low, high)
+            .select("*", at_ends.alias("_end"))
+            .select(*[f"_k{i}" for i in range(len(by))], "_end.*", "_id", no_point.alias("_point"), "_interval"))
+    stacked = points.where(known([*by, point])).select(
+        *keys, F.col(point).alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_id"),
+        own.alias("_point"), no_interval.alias("_interval")).unionByName(ends)
+    placed = with_running_totals(stacked, [*[F.col(f"_k{i}") for i in range(len(by))], F.col("_at"), F.col("_kind")],
+                                 {"_n": F.when(F.col("_kind") == 1, 1).otherwise(0)})
+    # Points are numbered from 1; an interval holds those after its first count, up to its last.
+    numbered = placed.where("_kind = 1").select("_point", F.col("_n").alias("_place"), F.floor(F.col("_n") / SLICE).alias("_slice"))
+    spans = placed.where("_kind <> 1").groupBy("_id").agg(
+        F.min("_n").alias("_after"), F.max("_n").alias("_upto"), F.first("_interval").alias("_interval")
+    ).where("_after < _upto").withColumn(
+        "_slice", F.explode(F.sequence(F.floor((F.col("_after") + 1) / SLICE), F.floor(F.col("_upto") / SLICE))))
+    pairs = numbered.join(spans, "_slice").where("_place > _after AND _place <= _upto")
+    return pairs.select("_point.*", *[F.col("_interval")[c].alias(c) for c in intervals.columns if c not in by])
+
+
 def overlapping_pairs(periods: DataFrame, by: list[str], key: str, start: str, end: str) -> DataFrame:
     """Pairs of rows of the same ``by`` key whose periods share a moment.
 

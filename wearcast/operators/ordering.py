@@ -61,6 +61,34 @@ def with_running_totals(df: DataFrame, order: list[Column], totals: dict[str, Co
     )
 
 
+def carry_forward(df: DataFrame, order: list[Column], carried: dict[str, Column], own: bool = True) -> DataFrame:
+    """The last non-null value of each ``carried`` column so far in a total ``order``.
+
+    ``own`` says whether a row's own value counts. Built like
+    :func:`with_position`: each range of the sort looks back over its own rows,
+    and before the first value there, over the last values of the ranges
+    before it, which are one small row per range.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_rows = (
+        df.withColumns({f"_v_{n}": c for n, c in carried.items()}).orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    ends = sorted_rows.groupBy("_pid").agg(*[
+        F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col("_mid"))).alias(f"_e_{n}") for n in carried])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ends.select("_pid", *[F.last(f"_e_{n}", ignorenulls=True).over(before).alias(f"_e_{n}") for n in carried])
+    within = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if own else -1)
+    return (
+        sorted_rows.join(F.broadcast(earlier), "_pid")
+        .withColumns({n: F.coalesce(F.last(f"_v_{n}", ignorenulls=True).over(within), f"_e_{n}") for n in carried})
+        .drop("_pid", "_mid", *[f"{p}{n}" for n in carried for p in ("_v_", "_e_")])
+    )
+
+
 def top_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose ``value`` is at least the k-th highest row's value.
 

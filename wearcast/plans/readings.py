@@ -8,12 +8,15 @@ length of one document's arrays, so window partitions stay small.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import aggregates as A
 from wearcast.operators import windows as W
+from wearcast.operators.rolling import rolling_quantiles, spikes
 from wearcast.plans.series import (
     SERIES_READINGS_SQL_CTE,
     explode_arrays,
@@ -146,6 +149,35 @@ def ewm_damage(spark: SparkSession, root: str, span: float = 5.0) -> DataFrame:
     return explode_arrays(arrays.withColumn("ewm", means("damage")), ["ewm"])
 
 
+def along_series(arrays: DataFrame, fn: Callable[[Sequence], Sequence[list]], columns: dict[str, str]) -> DataFrame:
+    """One row per reading with new ``columns`` (name to type), which ``fn`` makes from a series' damage values.
+
+    Series lie in one row each, so nothing is shuffled.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for series in batches:
+            made = [fn(values.tolist()) for values in series["damage"]]
+            yield series[["damage_id", "damage_type_id"]].assign(
+                **{name: pd.Series([m[i] for m in made], index=series.index, dtype=object) for i, name in enumerate(columns)})
+
+    schema = ", ".join(["damage_id string", "damage_type_id long", *[f"{n} array<{t}>" for n, t in columns.items()]])
+    made = arrays.select("damage_id", "damage_type_id", "damage").mapInPandas(run, schema)
+    clean = {n: F.transform(n, lambda x: F.when(~F.isnan(x), x)) for n, t in columns.items() if t == "double"}
+    return explode_arrays(made.withColumns(clean), list(columns))
+
+
+def rolling_damage_quantiles(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+    """Median and 90th percentile of damage over the last ``rows`` readings of each series."""
+    return along_series(series_readings_arrays(spark, root), lambda damage: rolling_quantiles(damage, rows, (0.5, 0.9)),
+                        {"median": "double", "p90": "double"})
+
+
+def clean_damage_spikes(spark: SparkSession, root: str, k: int = 5, limit: float = 3.0) -> DataFrame:
+    """Single wrong readings, found and replaced by the median of the ``k`` readings on either side."""
+    return along_series(series_readings_arrays(spark, root), lambda damage: spikes(damage, k, limit),
+                        {"median": "double", "spike": "boolean", "cleaned": "double"})
+
+
 def damage_ohlc_by_band(spark: SparkSession, root: str, band_km: float = 10000.0) -> DataFrame:
     """Open, high, low and close damage per series and distance band."""
     r = ordered_readings(spark, root).where(F.col("mileage").isNotNull())
@@ -209,6 +241,25 @@ def damage_distance_correlation(spark: SparkSession, root: str) -> DataFrame:
 _R = SERIES_READINGS_SQL_CTE
 _WIN = "PARTITION BY damage_id, damage_type_id ORDER BY pos"
 
+ROLLING_DAMAGE_QUANTILES_SQL = SERIES_READINGS_SQL_CTE + """
+SELECT damage_id, damage_type_id, pos, quantile_cont(damage, 0.5) OVER w AS median, quantile_cont(damage, 0.9) OVER w AS p90
+FROM readings
+WINDOW w AS (PARTITION BY damage_id, damage_type_id ORDER BY pos ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+CLEAN_DAMAGE_SPIKES_SQL = SERIES_READINGS_SQL_CTE + """,
+w AS (
+  SELECT *, list(damage) OVER (PARTITION BY damage_id, damage_type_id ORDER BY pos
+                               ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS v
+  FROM readings WHERE damage IS NOT NULL AND isfinite(damage)),
+around AS (SELECT *, list_aggregate(v, 'median') AS mid FROM w),
+found AS (SELECT *, abs(damage - mid) > 3 * 1.4826 * list_aggregate(list_transform(v, lambda x: abs(x - mid)), 'median') AS spike
+          FROM around)
+SELECT r.damage_id, r.damage_type_id, r.pos, mid AS median, coalesce(spike, false) AS spike,
+       CASE WHEN spike THEN mid ELSE f.damage END AS cleaned
+FROM readings r LEFT JOIN found f USING (damage_id, damage_type_id, pos)
+"""
+
 CUMULATIVE_WEAR_SQL = _R + f"""
 SELECT damage_id, damage_type_id, pos,
   CASE WHEN damage IS NOT NULL THEN max(damage) OVER w END AS cum_max,

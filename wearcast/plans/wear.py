@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.arrays import has_null_or_nan
 from wearcast.functions.stamps import DECODE_STAMP_SQL, decode_stamp
+from wearcast.functions.temporal import WORKING_DAYS
 from wearcast.operators.aggregates import exact_quantiles
+from wearcast.operators.correlation import kendall
 from wearcast.operators.joins import overlapping_pairs
 from wearcast.operators.ordering import with_running_totals
+from wearcast.operators.workdays import add_working_days
+from wearcast.plans.jobs import YEARLY_HOLIDAYS
 from wearcast.plans.readings import DAMAGE_RATE_PER_1000KM_SQL, damage_rate_per_1000km, ordered_readings
 from wearcast.plans.series import SERIES_READINGS_SQL_CTE, series_readings
 from wearcast.sources import tables
@@ -35,12 +39,8 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("mileage").isNotNull() & F.col("damage").isNotNull())
 
 
-def projection_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Error of stored projections against later readings, by damage type and curve point.
-
-    ``step`` counts the curve's points below the reading's mileage, so the
-    error's growth with distance can be read off.
-    """
+def measured_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Every later reading that a stored curve reaches, with the curve and its damage there as ``projected``."""
     curves = tables.read_table(spark, root, "damage_outlooks").where(is_usable_curve(F.col("results"))).select(
         F.lower("damage_id").alias("_id"), F.col("damage_type_id").alias("_type"), "results").distinct()
     readings = complete_readings(series_readings(spark, root))
@@ -48,13 +48,54 @@ def projection_accuracy(spark: SparkSession, root: str) -> DataFrame:
     pairs = readings.join(curves, (F.lower("damage_id") == F.col("_id")) & (F.col("damage_type_id") == F.col("_type"))).where(
         (F.col("mileage") > F.get(m, F.lit(0))) & (F.col("mileage") <= F.element_at(m, -1)))
     stepped = pairs.withColumn("step", F.size(F.filter(m, lambda x: x < F.col("mileage"))))
-    errors = stepped.select("damage_type_id", "step",
-                            (value_at(m, d, F.col("step"), F.col("mileage")) - F.col("damage")).alias("e"))
+    return stepped.withColumn("projected", value_at(m, d, F.col("step"), F.col("mileage")))
+
+
+def projection_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error of stored projections against later readings, by damage type and curve point.
+
+    ``step`` counts the curve's points below the reading's mileage, so the
+    error's growth with distance can be read off.
+    """
+    errors = measured_projections(spark, root).select(
+        "damage_type_id", "step", (F.col("projected") - F.col("damage")).alias("e"))
     return errors.groupBy("damage_type_id", "step").agg(
         F.count(F.lit(1)).alias("n"), F.avg("e").alias("bias"), F.avg(F.abs("e")).alias("mae"),
         F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
 
 
+def projection_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Whether projections order components by wear as it was measured: Kendall's correlation per damage type.
+
+    Each curve counts once, where it meets the last reading that it reaches.
+    """
+    last = measured_projections(spark, root).groupBy("_id", "damage_type_id", "results").agg(
+        F.max_by(F.struct("projected", "damage"), "pos").alias("p"))
+    return kendall(last.select("damage_type_id", "p.projected", "p.damage"), ["damage_type_id"], "projected", "damage")
+
+
+def workshop_dates(spark: SparkSession, root: str, lead: int = 10, horizon: int = 365, days=WORKING_DAYS,
+                   holidays=YEARLY_HOLIDAYS) -> DataFrame:
+    """When to book each installed component into the workshop, ``lead`` working days before its wear limit.
+
+    The date of the limit follows from the distance left and the distance the
+    vehicle drove per day while the damage document was kept.
+    """
+    known = F.filter("mileages", lambda x: x.isNotNull() & ~F.isnan(x))
+    kept_days = F.timestamp_diff("MICROSECOND", "created_at", "updated_at") / F.lit(86_400e6)
+    driven = tables.damage_documents(spark, root).where(F.col("updated_at").isNotNull()).select(
+        F.col("_id").alias("damage_id"), F.to_date("updated_at").alias("_from"),
+        F.try_divide(F.try_element_at(known, F.lit(-1)) - F.try_element_at(known, F.lit(1)), kept_days).alias("_daily"))
+    left = F.when(F.col("remaining_km") <= 0, F.lit(0.0)).when(
+        (F.col("_daily") > 0) & (F.col("_daily") < float("inf")), F.floor(F.col("remaining_km") / F.col("_daily")))
+    limits = service_plan(spark, root).where(F.col("remaining_km").isNotNull()).join(driven, "damage_id").withColumn(
+        "_left", left).where(F.col("_left") <= horizon)
+    earliest = limits.groupBy("component_type_vehicle_id", "vehicle_id", "user_id").agg(
+        F.min(F.date_add("_from", F.col("_left").cast("int"))).alias("limit_date")).checkpoint()
+    return add_working_days(earliest, "limit_date", -lead, "book_by", days, holidays).select(
+        "component_type_vehicle_id", "vehicle_id", "user_id", "limit_date", "book_by")
+
+
 def installed_projections(spark: SparkSession, root: str) -> DataFrame:
     """Series of components still installed, each with its newest usable projection."""
     docs = tables.damage_documents(spark, root).select(
@@ -208,6 +249,39 @@ SELECT user_id, vehicle_id, component_type_vehicle_id, damage_id, damage_type_id
 FROM l
 """
 
+WORKSHOP_DATES_SQL = "WITH plan AS (" + SERVICE_PLAN_SQL + """),
+e AS (
+  SELECT _id, CAST(updated_at AS DATE) AS day, list_filter(mileages, lambda x: x IS NOT NULL AND NOT isnan(x)) AS m,
+         date_diff('microsecond', created_at, updated_at) / 86400e6 AS days
+  FROM component_damages WHERE updated_at IS NOT NULL),
+s AS (SELECT *, CASE WHEN days <> 0 THEN (m[-1] - m[1]) / days END AS daily FROM e),
+l AS (
+  SELECT p.*, s.day, CASE WHEN remaining_km <= 0 THEN 0 WHEN daily > 0 AND isfinite(daily) THEN floor(remaining_km / daily) END AS n
+  FROM plan p JOIN s ON s._id = p.damage_id WHERE remaining_km IS NOT NULL),
+d AS (SELECT component_type_vehicle_id, vehicle_id, user_id, min(day + CAST(n AS INT)) AS limit_date
+      FROM l WHERE n <= 365 GROUP BY ALL)
+SELECT component_type_vehicle_id, vehicle_id, user_id, limit_date,
+       list_filter(list_transform(generate_series(1, 60), lambda i: limit_date - CAST(i AS INT)),
+                   lambda x: isodow(x) <= 5 AND strftime(x, '%m-%d') NOT IN ('01-01', '12-25', '12-26'))[10] AS book_by
+FROM d
+"""
+
+PROJECTION_RANKING_SQL = SERIES_READINGS_SQL_CTE + "," + USABLE_CURVES_SQL + """,
+curves AS (SELECT *, row_number() OVER () AS c FROM (SELECT DISTINCT id, t, m, d FROM u)),
+pairs AS (
+  SELECT c, t, r.pos, r.mileage AS x, r.damage AS y, m, d,
+         CAST(len(list_filter(m, lambda k: k < r.mileage)) AS INTEGER) AS step
+  FROM readings r JOIN curves c ON lower(r.damage_id) = c.id AND r.damage_type_id = c.t
+  WHERE r.mileage > m[1] AND r.mileage <= m[-1] AND r.damage IS NOT NULL),
+last AS (SELECT t, c, arg_max(d[step] + (d[step + 1] - d[step]) * (x - m[step]) / (m[step + 1] - m[step]), pos) AS a,
+             arg_max(y, pos) AS b FROM pairs GROUP BY t, c),
+k AS (SELECT p.t, sum(sign(p.a - q.a) * sign(p.b - q.b)) AS s, count(*) FILTER (WHERE p.a <> q.a) AS x,
+             count(*) FILTER (WHERE p.b <> q.b) AS y
+      FROM last p JOIN last q ON p.t = q.t AND p.c < q.c GROUP BY p.t)
+SELECT p.t AS damage_type_id, count(*) AS n, any_value(CASE WHEN x > 0 AND y > 0 THEN s / (sqrt(x) * sqrt(y)) END) AS tau
+FROM last p LEFT JOIN k ON k.t = p.t GROUP BY p.t
+"""
+
 WEAR_CHART_SQL = SERIES_READINGS_SQL_CTE + "," + INSTALLED_PROJECTIONS_SQL + """,
 g AS (
   SELECT r.damage_id, r.damage_type_id, r.mileage AS x, arg_max(r.damage, r.pos) AS a
