@@ -8,6 +8,8 @@ gathering a group's values into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -192,6 +194,23 @@ def keep_groups(df: DataFrame, group: list[str], condition) -> DataFrame:
     return join_null_safe(df, chosen, group, "left_semi")
 
 
+def cell_density(df: DataFrame, group: list[str], cells: dict[str, tuple[str, float]], weight: Column) -> DataFrame:
+    """Histogram over several columns at once: count, weight and density of every cell that holds a row.
+
+    ``cells`` maps an output name to a column and the cells' width there; a cell
+    is named by its lower ends, which are multiples of the widths. Empty cells
+    take no room. The density of a group adds up to 1 over its cells' areas.
+    """
+    placed = df.select(*group, weight.alias("_w"), *[
+        (F.floor(F.col(c) / F.lit(float(width))) * F.lit(float(width))).alias(name) for name, (c, width) in cells.items()])
+    counted = placed.groupBy(*group, *cells).agg(F.count(F.lit(1)).alias("count"), F.sum("_w").alias("weight"))
+    whole = counted.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.sum("weight").alias("_all"))
+    match = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group] or [F.lit(True)]
+    area = math.prod(float(width) for _, width in cells.values())
+    return counted.join(whole, match).select(
+        *group, *cells, "count", "weight", (F.col("weight") / (F.col("_all") * F.lit(area))).alias("density"))
+
+
 def equal_width_histogram(df: DataFrame, value: str, bins: int):
     """Counts in ``bins`` equal-width bins over [min, max], every bin listed.
 

@@ -8,14 +8,17 @@ length of one document's arrays, so window partitions stay small.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import aggregates as A
 from wearcast.operators import windows as W
+from wearcast.operators.decay import weighted_moments
 from wearcast.operators.rolling import rolling_quantiles, spikes
 from wearcast.plans.series import (
     SERIES_READINGS_SQL_CTE,
@@ -117,23 +120,6 @@ def expanding_damage_stats(spark: SparkSession, root: str) -> DataFrame:
     return r.select(*KEY, *[stats[n].alias(n) for n in ("n", "mean", "high", "std")])
 
 
-def ewm_means(values, alpha: float) -> list[float | None]:
-    """Exponentially weighted means along one series, null before its first value.
-
-    With beta = 1 - alpha, num_t = beta * num_(t-1) + x_t and
-    den_t = beta * den_(t-1) + 1 over non-null x_t (nulls only decay both),
-    so num_t / den_t weights reading j by beta^(t - j), counting null
-    positions. Both sums stay bounded, and the pass is linear in the length.
-    """
-    beta, num, den, out = 1.0 - alpha, 0.0, 0.0, []
-    for x in values:
-        num, den = num * beta, den * beta
-        if x is not None and x == x:
-            num, den = num + x, den + 1.0
-        out.append(num / den if den > 0 else None)
-    return out
-
-
 def ewm_damage(spark: SparkSession, root: str, span: float = 5.0) -> DataFrame:
     """Exponentially weighted mean of damage along each series.
 
@@ -141,12 +127,83 @@ def ewm_damage(spark: SparkSession, root: str, span: float = 5.0) -> DataFrame:
     """
     alpha = 2.0 / (span + 1.0)
 
-    @F.pandas_udf("array<double>")
-    def means(series: pd.Series) -> pd.Series:
-        return pd.Series([ewm_means(values.tolist(), alpha) for values in series], dtype=object)
+    def means(damage: Sequence) -> tuple[np.ndarray]:
+        values = np.array(damage, dtype=float)
+        return (weighted_moments(values, values, alpha)["mean"],)
+
+    return along_series(series_readings_arrays(spark, root), means, {"ewm": "double"})
+
+
+def accelerating_wear(spark: SparkSession, root: str, span: float = 5.0, factor: float = 1.5) -> DataFrame:
+    """Series that lately wear faster than over their whole life.
 
-    arrays = series_readings_arrays(spark, root)
-    return explode_arrays(arrays.withColumn("ewm", means("damage")), ["ewm"])
+    Both rates are slopes of damage over 1,000 km; for the recent one, readings
+    weigh less the older they are.
+    """
+    def rates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for series in batches:
+            rows = []
+            for mileage, damage in zip(series["mileage"], series["damage"]):
+                m, d = np.array(mileage, dtype=float), np.array(damage, dtype=float)
+                usable = np.isfinite(m) & np.isfinite(d)
+                rows.append((int(usable.sum()), *wear_rates(m[usable], d[usable], 2.0 / (span + 1.0))))
+            made = pd.DataFrame(rows, columns=["n", "recent_rate", "life_rate"], index=series.index)
+            yield pd.concat([series[SERIES], made], axis=1).dropna(subset=["life_rate"])
+
+    found = series_readings_arrays(spark, root).select(*SERIES, "mileage", "damage").mapInPandas(
+        rates, "damage_id string, damage_type_id long, n long, recent_rate double, life_rate double")
+    faster = (F.col("life_rate") > 0) & (F.col("recent_rate") > F.lit(float(factor)) * F.col("life_rate"))
+    return found.withColumn("accelerating", faster)
+
+
+def wear_rates(mileage: np.ndarray, damage: np.ndarray, alpha: float) -> tuple[float, float]:
+    """Damage per 1,000 km at the end of a series and over all of it; NaN if the distance never changes."""
+    if len(mileage) == 0 or mileage.min() == mileage.max():
+        return math.nan, math.nan
+    if damage.min() == damage.max():
+        return 0.0, 0.0
+    slopes = []
+    for fade in (alpha, 0.0):
+        moments = weighted_moments(mileage, damage, fade)
+        slope = 1000 * moments["cov"][-1] / moments["var"][-1] if moments["var"][-1] > 0 else 0.0
+        slopes.append(0.0 if abs(slope) <= 1e-9 else slope)
+    return slopes[0], slopes[1]
+
+
+def wear_density(spark: SparkSession, root: str, width: float = 5000.0, height: float = 0.5) -> DataFrame:
+    """How readings spread over distance and damage, per damage type; every series weighs the same."""
+    finite = lambda c: c.isNotNull() & (F.abs(c) < float("inf"))
+    points = F.filter(F.arrays_zip("mileage", "damage"), lambda p: finite(p["mileage"]) & finite(p["damage"]))
+    readings = series_readings_arrays(spark, root).select("damage_type_id", points.alias("p")).select(
+        "damage_type_id", (1 / F.nullif(F.size("p"), F.lit(0))).alias("w"), F.inline("p"))
+    cells = A.cell_density(readings, ["damage_type_id"], {"km": ("mileage", width), "level": ("damage", height)}, F.col("w"))
+    return cells.withColumnRenamed("count", "readings")
+
+
+def threshold_study(spark: SparkSession, root: str, thresholds=(500.0, 1000.0, 2000.0, 5000.0)) -> DataFrame:
+    """Projections that each distance threshold would have cost so far, and how far behind they would have been.
+
+    Each history is replayed in its own row.
+    """
+    driven = F.filter("mileage", lambda m: m.isNotNull() & (F.abs(m) < float("inf")))
+    states = lambda start, n, lag: F.struct(start.alias("start"), n.alias("n"), lag.alias("lag"))
+
+    def step(s: Column, m: Column) -> Column:
+        due = m - s["start"] > F.col("threshold")
+        start = F.when(due, m).otherwise(s["start"])
+        return states(start, s["n"] + due.cast("long"), s["lag"] + m - start)
+
+    chosen = sorted({float(t) for t in thresholds})
+    replayed = series_readings_arrays(spark, root).select(driven.alias("m")).where(F.size("m") > 0).withColumn(
+        "threshold", F.explode(F.array(*[F.lit(t) for t in chosen]))
+    ).select("threshold", F.size("m").alias("size"), F.aggregate(
+        "m", states(F.lit(0.0), F.lit(0).cast("long"), F.lit(0.0)), step).alias("s"))
+    costs = replayed.groupBy("threshold").agg(
+        F.count(F.lit(1)).alias("series"), F.sum("s.n").alias("projections"), F.count_if(F.col("s.n") == 0).alias("never"),
+        (F.sum("s.lag") / F.sum("size")).alias("mean_lag"))
+    every = spark.createDataFrame([(t,) for t in chosen], "threshold double")
+    counts = ["series", "projections", "never"]
+    return every.join(costs, "threshold", "left").fillna(0, subset=counts).select("threshold", *counts, "mean_lag")
 
 
 def along_series(arrays: DataFrame, fn: Callable[[Sequence], Sequence[list]], columns: dict[str, str]) -> DataFrame:
@@ -260,6 +317,32 @@ SELECT r.damage_id, r.damage_type_id, r.pos, mid AS median, coalesce(spike, fals
 FROM readings r LEFT JOIN found f USING (damage_id, damage_type_id, pos)
 """
 
+ACCELERATING_WEAR_SQL = SERIES_READINGS_SQL_CTE + """,
+u AS (
+  SELECT *, power(2 / 3, row_number() OVER (PARTITION BY damage_id, damage_type_id ORDER BY pos DESC) - 1) AS w
+  FROM readings WHERE isfinite(mileage) AND isfinite(damage)),
+c AS (
+  SELECT *, sum(w * mileage) OVER g / sum(w) OVER g AS mm, sum(w * damage) OVER g / sum(w) OVER g AS md
+  FROM u WINDOW g AS (PARTITION BY damage_id, damage_type_id)),
+q AS (
+  SELECT damage_id, damage_type_id, count(*) AS n,
+         CASE WHEN min(damage) = max(damage) THEN 0
+              ELSE 1000 * sum(w * (mileage - mm) * (damage - md)) / sum(w * (mileage - mm) * (mileage - mm)) END AS a,
+         CASE WHEN min(damage) = max(damage) THEN 0 ELSE 1000 * covar_pop(damage, mileage) / var_pop(mileage) END AS b
+  FROM c GROUP BY ALL HAVING min(mileage) < max(mileage)),
+z AS (SELECT damage_id, damage_type_id, n, CASE WHEN abs(a) <= 1e-9 THEN 0 ELSE a END AS a,
+             CASE WHEN abs(b) <= 1e-9 THEN 0 ELSE b END AS b FROM q)
+SELECT damage_id, damage_type_id, n, a AS recent_rate, b AS life_rate, b > 0 AND a > 1.5 * b AS accelerating FROM z
+"""
+
+WEAR_DENSITY_SQL = SERIES_READINGS_SQL_CTE + """,
+u AS (SELECT *, 1 / count(*) OVER (PARTITION BY damage_id, damage_type_id) AS w
+      FROM readings WHERE isfinite(mileage) AND isfinite(damage)),
+c AS (SELECT damage_type_id, floor(mileage / 5000) * 5000 AS km, floor(damage / 0.5) * 0.5 AS level, count(*) AS readings,
+             sum(w) AS weight FROM u GROUP BY ALL)
+SELECT *, weight / (sum(weight) OVER (PARTITION BY damage_type_id) * 5000 * 0.5) AS density FROM c
+"""
+
 CUMULATIVE_WEAR_SQL = _R + f"""
 SELECT damage_id, damage_type_id, pos,
   CASE WHEN damage IS NOT NULL THEN max(damage) OVER w END AS cum_max,
