@@ -259,8 +259,8 @@ def search(index: DataFrame, queries: DataFrame, key: str = "item_id", text: str
            k: int = BEST) -> DataFrame:
     """``item_id, rank, doc_id, score`` of the ``k`` best documents for each query."""
     checkpoint_root(index.sparkSession)
-    documents, occurrences = index.where("term is null").agg(
-        F.coalesce(F.sum("postings"), F.lit(0)), F.coalesce(F.sum("occurrences"), F.lit(0))).first()
+    documents, occurrences, shards = index.where("term is null").agg(
+        F.coalesce(F.sum("postings"), F.lit(0)), F.coalesce(F.sum("occurrences"), F.lit(0)), F.count(F.lit(1))).first()
     weighted = _weighted(index, queries, key, text, documents).checkpoint()
     blocks = -(-weighted.count() // QUERY_BLOCK)
     item = weighted.schema["item_id"].dataType.simpleString()
@@ -272,7 +272,9 @@ def search(index: DataFrame, queries: DataFrame, key: str = "item_id", text: str
 
         sought = numbered.where(F.col("_block") == number).select(F.explode("query.term").alias("term")).distinct()
         lists = index.where("term is not null").join(sought, "term", "left_semi").select(index.columns)
-        results.append(lists.unionByName(index.where("term is null")).groupBy("shard").applyInPandas(
+        # As many partitions as shards: a task's work does not grow with the index.
+        by_shard = lists.unionByName(index.where("term is null")).repartition(max(shards, 1), "shard")
+        results.append(by_shard.groupBy("shard").applyInPandas(
             _ranked(block, k, documents, occurrences), schema))
     if not results:
         return index.sparkSession.createDataFrame([], f"item_id {item}, rank int, doc_id long, score long")
