@@ -118,6 +118,19 @@ def test_ledger_scans_only_new_pairs(spark):
     assert sorted(whole.collect(), key=key) == sorted(stepwise.collect(), key=key)
 
 
+def test_a_second_run_over_the_stored_ledger_scans_nothing(spark, workdir):
+    ledger = f"{workdir}/ledger"
+    docs = secret_scan.address(frame(spark, SECRETS), "doc_id", "text")
+    first = secret_scan.update_ledger(docs, ledger)
+    rows = first.count()
+    assert secret_scan.update_ledger(docs, ledger).count() == rows
+    more = secret_scan.address(frame(spark, [*SECRETS, "one more text"]), "doc_id", "text")
+    assert secret_scan.update_ledger(more, ledger).count() == rows + 1
+    found = secret_scan.findings_by_path(more, secret_scan.update_ledger(more, ledger)).collect()
+    fresh = secret_scan.findings_by_path(more, secret_scan.scan_unseen(more)).collect()
+    assert sorted(found, key=lambda r: r.path) == sorted(fresh, key=lambda r: r.path)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert quality_rules.apply_rules(docs).count() == 0

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wearcast.llm.texts import read_corpus
-from wearcast.session import checkpoint_root
+from wearcast.session import checkpoint_root, scratch_folder
+from wearcast.sources.versions import path_exists
 
 
 class Rule(NamedTuple):
@@ -109,6 +110,18 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules=RULE
         "findings", F.coalesce("findings", F.array().cast("array<struct<start:int,place:int,end:int,kind:string>>")))
 
 
+def update_ledger(versions: DataFrame, table_dir: str, rules=RULES) -> DataFrame:
+    """Scan what the ledger in ``table_dir`` has not seen, add it, and return the whole ledger.
+
+    New rows are appended, so a later run reads old findings and scans only new
+    texts and new rule versions. An interrupted run leaves nothing half done.
+    """
+    spark = versions.sparkSession
+    known = spark.read.schema(LEDGER_SCHEMA).parquet(table_dir) if path_exists(spark, table_dir) else None
+    scan_unseen(versions, known, rules).write.mode("append").parquet(table_dir)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(table_dir)
+
+
 def findings_by_path(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every path with all findings of its text, in order of start, then rule."""
     merged = ledger.groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("findings"))).alias("findings"))
@@ -119,10 +132,13 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document: counts, a digest of the base findings, and all spans."""
+def documents_with_secrets(spark: SparkSession, root: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document: counts, a digest of the base findings, and all spans.
+
+    With a lasting ``ledger_dir``, only documents new to it are scanned.
+    """
     versions = address(read_corpus(spark, root, "documents"), "doc_id", "text")
-    found = findings_by_path(versions, scan_unseen(versions))
+    found = findings_by_path(versions, update_ledger(versions, ledger_dir or scratch_folder(spark, "secret-ledger")))
     of = lambda *kinds: F.filter("findings", lambda s: s["kind"].isin(*kinds))
     return found.select(
         F.col("path").alias("doc_id"),
