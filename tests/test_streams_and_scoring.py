@@ -76,8 +76,11 @@ def test_builtin_and_user_linear_models_agree(spark, data_dir):
 def test_projection_run_logs_each_job_once(spark, data_dir, workdir):
     root = os.path.join(data_dir, "sf0.001")
     path = os.path.join(workdir, "ledger")
-    first = scoring.projection_run(spark, root, run_time="2025-02-01 02:00:00", ledger_dir=path).count()
-    again = scoring.projection_run(spark, root, run_time="2025-02-02 02:00:00", ledger_dir=path).count()
+    counts, repeated = {}, {}
+    first = scoring.projection_run(spark, root, run_time="2025-02-01 02:00:00", ledger_dir=path, counts=counts).count()
+    again = scoring.projection_run(spark, root, run_time="2025-02-02 02:00:00", ledger_dir=path, counts=repeated).count()
+    assert counts == {"scored": first, "failed": 0, "logged": first}
+    assert repeated == {"scored": first, "failed": 0, "logged": 0}
     assert first == again > 0
 
 

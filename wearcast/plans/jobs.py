@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearcast.functions import json as J
 from wearcast.functions import temporal as TM
 from wearcast.plans.tasks import JOB_STATUS_SQL_CTE, SETTLE_LEDGER_SQL, settled_ledger, task_status
-from wearcast.session import scratch_folder
+from wearcast.session import checkpoint_root, scratch_folder
 from wearcast.sources import tables
 from wearcast.sources.versions import publish_version
 
@@ -57,7 +57,9 @@ def job_errors(failed: DataFrame) -> DataFrame:
 def route_job_errors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Why jobs failed, message by message; client and server faults also go to tables of their own."""
     status = task_status(spark, root)
-    errors = job_errors(status.where((F.col("status") == "Finished") & ~F.col("success")))
+    checkpoint_root(spark)
+    # Kept for both writes and the result, so that the jobs' status is worked out once.
+    errors = job_errors(status.where((F.col("status") == "Finished") & ~F.col("success"))).checkpoint()
     folder = out or scratch_folder(spark, "job-errors")
     for kind in ("client", "server"):
         errors.where(F.col("kind") == kind).write.mode("errorifexists").parquet(f"{folder}/{kind}")

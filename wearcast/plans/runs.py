@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wearcast.operators.joins import asof_join, interval_join_sorted
+from wearcast.operators.joins import asof_join, interval_join_sorted, merge_ordered
 from wearcast.operators.ordering import carry_forward, with_running_totals
 from wearcast.plans.tasks import JOB_STATUS_SQL_CTE, SETTLE_LEDGER_SQL, settled_ledger, task_status
 from wearcast.sources import tables
@@ -87,8 +87,38 @@ def jobs_waiting_at_runs(spark: SparkSession, root: str, gap_minutes: float = 60
         "run", "run_started", "job_id", "submitted")
 
 
+def daily_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per owner and day with changes: jobs submitted so far and jobs finished so far.
+
+    A day without one of the two shows its last count. Jobs without an owner are left out.
+    """
+    requests = tables.read_table(spark, root, "requests").where(F.col("job_id").isNotNull() & F.col("user_id").isNotNull())
+    jobs = requests.groupBy("job_id").agg(F.min(F.struct("created_at", "user_id")).alias("r")).select(
+        "job_id", "r.user_id", F.to_date("r.created_at").alias("day"))
+    done = task_status(spark, root).where(F.col("status") == "Finished").select("job_id", F.to_date("last_event_time").alias("finished"))
+    so_far = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def running(rows: DataFrame, name: str) -> DataFrame:
+        counted = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("n"))
+        return counted.select("user_id", "day", F.sum("n").over(so_far).alias(name))
+
+    finished = jobs.drop("day").join(done, "job_id").withColumnRenamed("finished", "day")
+    merged = merge_ordered(running(jobs, "submitted"), running(finished, "finished"), ["user_id"], "day", ["submitted", "finished"])
+    return merged.fillna(0, subset=["submitted", "finished"])
+
+
 # ------------------------------------------------------------ reference SQL
 
+DAILY_PROGRESS_SQL = JOB_STATUS_SQL_CTE + """,
+owned AS (SELECT job_id, arg_min(user_id, {'c': created_at, 'u': user_id}) AS user_id, CAST(min(created_at) AS DATE) AS submitted
+          FROM requests WHERE job_id IS NOT NULL AND user_id IS NOT NULL GROUP BY job_id),
+changes AS (
+  SELECT user_id, submitted AS day, 1 AS s, 0 AS f FROM owned
+  UNION ALL SELECT user_id, CAST(last_event_time AS DATE), 0, 1 FROM owned JOIN status USING (job_id) WHERE status = 'Finished')
+SELECT user_id, day, CAST(sum(sum(s)) OVER w AS BIGINT) AS submitted, CAST(sum(sum(f)) OVER w AS BIGINT) AS finished
+FROM changes GROUP BY user_id, day WINDOW w AS (PARTITION BY user_id ORDER BY day)
+"""
+
 LEDGER_RUNS_SQL_CTE = "WITH settled AS (" + SETTLE_LEDGER_SQL + """),
 marked AS (
   SELECT *, coalesce(created_at - lag(created_at) OVER (ORDER BY created_at) > INTERVAL 60 MINUTE, true) AS begins

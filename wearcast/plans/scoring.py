@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,7 +189,7 @@ def job_id_of(damage_id: Column, damage_type_id: Column, stamp: Column, algorith
 
 def projection_run(spark: SparkSession, root: str, user=None, threshold=projections.DEFAULT_THRESHOLD,
                  model_name: str = "linear-trend", run_time: str | None = None,
-                 ledger_dir: str | None = None) -> DataFrame:
+                 ledger_dir: str | None = None, counts: dict[str, int] | None = None) -> DataFrame:
     """Score every valid due series and produce its ledger row.
 
     One row per distinct (series, vehicle stamp): repeated due rows from
@@ -197,7 +197,8 @@ def projection_run(spark: SparkSession, root: str, user=None, threshold=projecti
     series and stamp, so with ``ledger_dir`` the rows are appended only if
     that job is not logged yet, and a rerun logs nothing twice. A series whose
     model failed carries the error; it is returned but not logged, so the next
-    run tries it again.
+    run tries it again. ``counts`` then receives the series ``scored`` and
+    ``failed`` and the rows ``logged``, counted while they are written.
     """
     due = projections.due_series(spark, root, user, threshold, keep_arrays=True)
     payloads = projections.payload_rows(due)
@@ -223,9 +224,13 @@ def projection_run(spark: SparkSession, root: str, user=None, threshold=projecti
     )
     if ledger_dir:
         checkpoint_root(spark)
-        rows = rows.checkpoint()
-        return append_new(rows.where("error IS NULL"), ledger_dir, key=["job_id"]).unionByName(
-            rows.where("error IS NOT NULL"))
+        run, log = Observation(), Observation()
+        rows = rows.observe(run, F.count_if(F.col("error").isNull()).alias("scored"),
+                            F.count_if(F.col("error").isNotNull()).alias("failed")).checkpoint()
+        logged = append_new(rows.where("error IS NULL"), ledger_dir, key=["job_id"], written=log)
+        if counts is not None:
+            counts.update(run.get, logged=log.get["rows"])
+        return logged.unionByName(rows.where("error IS NOT NULL"))
     return rows
 
 

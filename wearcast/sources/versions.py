@@ -11,7 +11,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,11 +59,16 @@ def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame |
     return reader.parquet(path)
 
 
-def append_new(df: DataFrame, table_dir: str, key: list[str]) -> DataFrame:
-    """Append the rows of ``df`` whose key the table lacks; return the table."""
+def append_new(df: DataFrame, table_dir: str, key: list[str], written: Observation | None = None) -> DataFrame:
+    """Append the rows of ``df`` whose key the table lacks; return the table.
+
+    ``written`` observes the number of new ``rows`` while they are written.
+    """
     spark = df.sparkSession
     if path_exists(spark, table_dir):
         held = spark.read.schema(df.schema).parquet(table_dir).select(*key).distinct()
         df = df.join(held, key, "left_anti")
+    if written is not None:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     df.write.mode("append").parquet(table_dir)
     return spark.read.schema(df.schema).parquet(table_dir)
