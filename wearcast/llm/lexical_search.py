@@ -271,7 +271,8 @@ def search(index: DataFrame, queries: DataFrame, key: str = "item_id", text: str
         block = [(i, [(t, w) for t, w in q]) for i, q, _ in numbered.where(F.col("_block") == number).collect()]
 
         sought = numbered.where(F.col("_block") == number).select(F.explode("query.term").alias("term")).distinct()
-        lists = index.where("term is not null").join(sought, "term", "left_semi").select(index.columns)
+        # Every task gets the block's queries anyhow, so their terms are small enough to send to the index.
+        lists = index.where("term is not null").join(F.broadcast(sought), "term", "left_semi").select(index.columns)
         # As many partitions as shards: a task's work does not grow with the index.
         by_shard = lists.unionByName(index.where("term is null")).repartition(max(shards, 1), "shard")
         results.append(by_shard.groupBy("shard").applyInPandas(
