@@ -1,5 +1,6 @@
 """Streams equal batch; scoring, encryption, user functions and text laws."""
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -58,6 +59,13 @@ def test_hourly_stream_equals_batch(spark, odd, workdir):
                             "algorithm").agg(F.count(F.lit(1)).alias("submissions"),
                                              F.count("damage_id").alias("with_keys"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # Every hour that ended ten minutes before the newest submission is published, lastly with its final count.
+    newest = max(r.created_at for r in requests.select("created_at").collect())
+    closed = {(r.window_start, r.algorithm): (r.submissions, r.with_keys) for r in want.collect()
+              if r.window_start + dt.timedelta(minutes=70) <= newest}
+    published = submissions.published_hourly(spark, out).orderBy("batch").collect()
+    assert {(r.window_start, r.algorithm): (r.submissions, r.with_keys) for r in published} == closed
+    assert 0 < len(closed) < want.count()
 
 
 def test_builtin_and_user_linear_models_agree(spark, data_dir):

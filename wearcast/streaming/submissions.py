@@ -29,16 +29,26 @@ def newest_counts(updates: DataFrame) -> DataFrame:
 
 
 def _sink(spark: SparkSession, base: str):
+    """Publishes from a batch's own windows and those the batch before left open, so its cost doesn't grow with age.
+
+    The window of the newest submission is always open, so these also tell how far the ledger has come.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/windows")
-        counts = newest_counts(spark.read.parquet(f"{base}/windows"))
+        changed = batch.withColumn("batch", F.lit(batch_id)).persist()
+        changed.write.mode("append").parquet(f"{base}/windows")
+        before = f"{base}/open/{batch_id - 1}"
+        if path_exists(spark, before):
+            changed_or_open = changed.unionByName(spark.read.schema(changed.schema).parquet(before))
+        else:
+            changed_or_open = changed
+        counts = newest_counts(changed_or_open).withColumn("batch", F.lit(batch_id)).persist()
         reached = counts.agg(F.max("latest")).scalar()
-        closed = counts.where(F.col("window_end") + F.expr(DELAY) <= reached).select(*KEYS, *COUNTS)
-        if path_exists(spark, f"{base}/published"):
-            held = spark.read.parquet(f"{base}/published").groupBy(*KEYS).agg(
-                F.max_by(F.struct(*COUNTS), "batch").alias("c")).select(*KEYS, "c.*")
-            closed = closed.join(held, [*KEYS, *COUNTS], "left_anti")
-        closed.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/published")
+        closed = F.coalesce(F.col("window_end") + F.expr(DELAY) <= reached, F.lit(False))
+        # A replayed batch appends the same rows again, which the readers absorb.
+        counts.where(closed).select(*KEYS, *COUNTS, "batch").write.mode("append").parquet(f"{base}/published")
+        counts.where(~closed).write.mode("append").parquet(f"{base}/open/{batch_id}")
+        counts.unpersist()
+        changed.unpersist()
 
     return handle
 
