@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wearcast.functions import json as J
 from wearcast.session import checkpoint_root, scratch_folder
@@ -20,8 +21,15 @@ ID_ANYWHERE = r"(?=([0-9a-f]{24}))"
 
 
 def _without(df: DataFrame, value: Column, ids: DataFrame) -> DataFrame:
-    """Rows whose ``value`` is not among the one-column ``ids``; rows with a null value stay."""
-    return df.join(ids.toDF("_erased"), value == F.col("_erased"), "left_anti")
+    """Rows whose ``value`` is not among the one-column ``ids``; rows with a null value stay.
+
+    Null values are common and would meet in one task of a shuffled join, so
+    they are spread by a hash of their row, behind a character no id holds.
+    """
+    hashed = F.xxhash64(*[f.name for f in df.schema if isinstance(f.dataType, T.AtomicType)]).cast("string")
+    key = F.coalesce(value.cast("string"), F.concat(F.lit("\u0001"), hashed))
+    erased = ids.toDF("_erased").select(F.col("_erased").cast("string"))
+    return df.join(erased, key == F.col("_erased"), "left_anti")
 
 
 def lines_naming(lines: DataFrame, ids: DataFrame) -> DataFrame:
