@@ -2,6 +2,9 @@
 
 import datetime as dt
 import random
+import time
+
+from pyspark.sql import functions as F
 
 from tests.fleet_case import ts
 from wearcast import schemas
@@ -64,3 +67,16 @@ def test_any_order_of_arrival_gives_the_same_alarms(spark, workdir):
         spark.createDataFrame(events[part::3], schemas.TASK_EVENTS).coalesce(1).write.mode("append").parquet(f"{workdir}/events")
     unanswered.run_unanswered_stream(spark, f"{workdir}/requests", f"{workdir}/events", f"{workdir}/out", files_per_batch=1)
     assert alarms(spark, f"{workdir}/out") == expected
+
+
+def test_a_large_ledger_is_followed_in_time(spark, workdir):
+    jobs = 100_000
+    ledger = spark.range(jobs).select(F.concat(F.lit("j"), "id").alias("job_id"), F.lit(ts("2024-05-01 08:00")).alias("created_at"))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REQUESTS if f.name not in ledger.columns]
+    ledger.select("*", *missing).write.parquet(f"{workdir}/requests")
+    spark.createDataFrame([callback("j1", "2024-05-01 09:00"), callback("j2", "2024-05-01 11:00")], schemas.TASK_EVENTS).write.parquet(
+        f"{workdir}/events")
+    start = time.monotonic()
+    unanswered.run_unanswered_stream(spark, f"{workdir}/requests", f"{workdir}/events", f"{workdir}/out")
+    assert unanswered.unanswered_jobs(spark, f"{workdir}/out").count() == jobs - 1
+    assert time.monotonic() - start < 45

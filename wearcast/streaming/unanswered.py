@@ -1,63 +1,59 @@
 """Alarms for submitted jobs that wait too long for their result.
 
-Ledger and callbacks are read as streams. Spark's state store keeps one small
-state per job, with a timer at the job's deadline: a batch reads only the
-states of its own jobs and of those whose time is up. Event time moves with the
-latest time seen in either stream.
-
-No row is ever too late. Only copies that carry a row's time drive the
-watermark, and they end there; the rows themselves have no event time to be
-late by. An alarm is therefore withdrawn when a callback that arrives later
-shows an answer in time. The output is a log of alarms and withdrawals, each
-with the job's running number, so that repeated output changes nothing.
+Ledger and callbacks are read as streams. Spark's state store keeps the
+earliest submission and answer of every job, and hands each micro-batch the
+jobs it touched. Jobs without an answer whose deadline still lies ahead are
+passed on from batch to batch, so a batch works on its own jobs and those whose
+time may be up. Event time is the latest time seen in either stream.
+
+No row is ever too late: an alarm is withdrawn when a callback that arrives
+later shows an answer in time. The output is a log of alarms and withdrawals
+with the number of their batch. A late row may repeat an alarm or withdraw one
+that was never raised; neither changes which alarms stand, nor does a replayed
+batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from wearcast import schemas
-from wearcast.functions.temporal import as_instant, from_epoch_micros, micros_since_epoch
+from wearcast.functions.temporal import from_epoch_micros, micros_since_epoch
 from wearcast.session import scratch_folder
+from wearcast.sources.versions import path_exists
+
+# Times are microseconds since the epoch; ``latest`` is the newest time seen with the job.
+JOBS = "job_id string, submitted long, answered long, latest long"
+CHANGES = "job_id string, number long, submitted long, answered long, waiting boolean"
+
+
+def earliest_times(rows: DataFrame) -> DataFrame:
+    """Each job's first submission and first answer."""
+    return rows.groupBy("job_id").agg(
+        F.min("submitted").alias("submitted"), F.min("answered").alias("answered"), F.max("latest").alias("latest"))
+
+
+def publish_alarms(spark: SparkSession, out_dir: str, wait: int):
+    """Logs the alarms that a batch raises, changes or withdraws, and passes on the jobs that may still get one."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched, last = batch.persist(), f"{out_dir}/open/{batch_id - 1}"
+        before = spark.read.schema(JOBS).parquet(last) if path_exists(spark, last) else touched.where(F.lit(False))
+        jobs = earliest_times(touched.unionByName(before)).persist()
+        reached_before, reached = before.agg(F.max("latest")).scalar(), jobs.agg(F.max("latest")).scalar()
+        deadline = F.col("submitted") + wait
+        waiting = F.col("answered").isNull() | (F.col("answered") > deadline)
+        # Only a job whose deadline had passed before can have an alarm to withdraw.
+        jobs.where((deadline <= reached) & (waiting | (deadline <= reached_before))).select(
+            "job_id", F.lit(batch_id).cast("long").alias("number"), "submitted", "answered", waiting.alias("waiting")
+        ).write.mode("append").parquet(f"{out_dir}/alarms")
+        # The job with the newest time goes along to tell how far the streams have come.
+        jobs.where((deadline > reached) & waiting | (F.col("latest") == reached)).write.mode("append").parquet(
+            f"{out_dir}/open/{batch_id}")
+        jobs.unpersist()
+        touched.unpersist()
 
-CHANGES = "job_id string, number int, submitted long, answered long, waiting boolean"
-# Stands for no answer in the log.
-NEVER = -(1 << 62)
-STATE = "submitted long, answered long, number int, waiting boolean"
-
-
-def earliest(*times: float | None) -> int | None:
-    """The smallest time in microseconds; nulls and NaN don't count."""
-    return min((int(t) for t in times if t is not None and t == t), default=None)
-
-
-def follow_job(wait: int):
-    """Keeps a job's earliest times and returns a row when its alarm is raised, changed or withdrawn."""
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else (None, None, 0, False)
-        submitted, answered, number, waiting = before
-        if not state.hasTimedOut:
-            for rows in parts:
-                submitted = earliest(submitted, rows["submitted"].min())
-                answered = earliest(answered, rows["answered"].min())
-        late = submitted is not None and (answered is None or answered > submitted + wait)
-        deadline = (submitted + wait) // 1000 if late else None
-        now_waiting = late and deadline <= state.getCurrentWatermarkMs()
-        changed = now_waiting != waiting or now_waiting and (submitted, answered) != before[:2]
-        state.update((submitted, answered, number + changed, now_waiting))
-        if late and not now_waiting:
-            # Timers run out once event time is past them.
-            state.setTimeoutTimestamp(deadline - 1)
-        if changed:
-            yield pd.DataFrame({"job_id": [key[0]], "number": [number + 1], "submitted": [submitted],
-                                "answered": [NEVER if answered is None else answered], "waiting": [now_waiting]})
-
-    return follow
+    return handle
 
 
 def run_unanswered_stream(spark: SparkSession, requests: str, events: str, out_dir: str, wait_hours: float = 2,
@@ -67,32 +63,28 @@ def run_unanswered_stream(spark: SparkSession, requests: str, events: str, out_d
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch)).parquet(path)
 
     none = F.lit(None).cast("long")
-    submitted = stream(schemas.REQUESTS, requests).select(
-        "job_id", micros_since_epoch(F.col("created_at")).alias("submitted"), none.alias("answered"), F.col("created_at").alias("at"))
-    answered = stream(schemas.TASK_EVENTS, events).select(
-        "job_id", none.alias("submitted"),
-        F.when(F.col("status") == "Finished", micros_since_epoch(F.col("event_time"))).alias("answered"), F.col("event_time").alias("at"))
-    said = F.col("job_id").isNotNull() & F.coalesce("submitted", "answered").isNotNull()
-    both = submitted.unionByName(answered).select(F.inline(F.array_compact(F.array(
-        F.when(said, F.struct(F.lit(None).cast("timestamp").alias("clock"), "job_id", "submitted", "answered")),
-        F.struct(as_instant(F.col("at")).alias("clock"), F.lit(None).cast("string").alias("job_id"), none.alias("submitted"),
-                 none.alias("answered"))))))
-    # Any other condition here would be moved before the watermark and stop the clock.
-    jobs = both.withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
-    changes = jobs.groupBy("job_id").applyInPandasWithState(
-        follow_job(int(wait_hours * 3_600_000_000)), CHANGES, STATE, "append", "EventTimeTimeout")
-    changes.writeStream.format("parquet").option("path", f"{out_dir}/alarms").option(
+    submitted = stream(schemas.REQUESTS, requests).withColumn("latest", micros_since_epoch(F.col("created_at"))).select(
+        "job_id", F.when(F.col("job_id").isNotNull(), F.col("latest")).alias("submitted"), none.alias("answered"), "latest")
+    answered = stream(schemas.TASK_EVENTS, events).withColumn("latest", micros_since_epoch(F.col("event_time"))).select(
+        "job_id", none.alias("submitted"), F.when(F.col("status") == "Finished", F.col("latest")).alias("answered"), "latest")
+    # Rows that say nothing about a job only move event time, together under a null id.
+    job = F.when(F.coalesce("submitted", "answered").isNotNull(), F.col("job_id"))
+    changes = earliest_times(submitted.unionByName(answered).withColumn("job_id", job))
+    changes.writeStream.outputMode("update").foreachBatch(
+        publish_alarms(spark, out_dir, int(wait_hours * 3_600_000_000))).option(
         "checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
 def unanswered_jobs(spark: SparkSession, out_dir: str, wait_hours: float = 2) -> DataFrame:
     """Jobs whose alarm stands, by their latest change."""
-    latest = spark.read.schema(CHANGES).parquet(f"{out_dir}/alarms").groupBy("job_id").agg(
+    log = f"{out_dir}/alarms"
+    changes = spark.read.schema(CHANGES).parquet(log) if path_exists(spark, log) else spark.createDataFrame([], CHANGES)
+    latest = changes.groupBy("job_id").agg(
         F.max_by(F.struct("submitted", "answered", "waiting"), "number").alias("s")).where("s.waiting")
     return latest.select(
         "job_id", from_epoch_micros(F.col("s.submitted")).alias("submitted"),
         from_epoch_micros(F.col("s.submitted") + int(wait_hours * 3_600_000_000)).alias("deadline"),
-        from_epoch_micros(F.nullif("s.answered", F.lit(NEVER))).alias("answered_at"))
+        from_epoch_micros(F.col("s.answered")).alias("answered_at"))
 
 
 def stream_unanswered_jobs(spark: SparkSession, root: str, wait_hours: float = 2, out_dir: str | None = None) -> DataFrame:
