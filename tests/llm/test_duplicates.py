@@ -130,3 +130,14 @@ def test_empty_tables(spark):
     docs = frame(spark, [])
     assert exact_dedup.exact_duplicates(docs).count() == 0
     assert simhash.near_duplicates(docs).count() == 0
+
+
+def test_chunks_move_once_to_be_stored(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        recipes = exact_dedup.chunk_recipes(exact_dedup.cut_chunks(frame(spark, corpus())).checkpoint())
+        plan = recipes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Uses by address, stored chunks by address, and identifiers by document.
+    assert plan.count("Exchange hashpartitioning") == 3

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wearcast.llm.texts import read_corpus, rows_that_stay
 from wearcast.session import checkpoint_root
@@ -34,7 +33,7 @@ def cut_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         F.regexp_extract_all("body", F.lit(CHUNK), F.lit(0)))
     return rows.select(
         "doc_id",
-        F.sha2("body", 256).alias("text_sha256"),
+        F.unhex(F.sha2("body", 256)).alias("text_digest"),
         F.transform(pieces, lambda c: F.struct(
             F.xxhash64(c).alias("address"), F.unhex(F.sha2(c, 256)).alias("digest"))).alias("chunks"),
     )
@@ -45,14 +44,14 @@ def chunk_recipes(chunked: DataFrame) -> DataFrame:
 
     ``copies`` counts the input rows that carry the same id and text.
     """
-    uses = chunked.select("doc_id", "text_sha256", F.posexplode("chunks").alias("place", "chunk")).select(
-        "doc_id", "text_sha256", "place", "chunk.address", "chunk.digest")
-    store = uses.groupBy("address", "digest").agg(F.count(F.lit(1)).alias("uses")).select(
-        "address", "digest",
-        F.row_number().over(Window.partitionBy("address").orderBy("digest")).alias("serial"))
+    uses = chunked.select("doc_id", "text_digest", F.posexplode("chunks").alias("place", "chunk")).select(
+        "doc_id", "text_digest", "place", "chunk.address", "chunk.digest")
+    # Grouped and joined by address alone, the stored chunks move between executors only once.
+    store = uses.groupBy("address").agg(F.sort_array(F.collect_set("digest")).alias("digests"))
     return (
-        uses.join(store, ["address", "digest"])
-        .groupBy("doc_id", "text_sha256")
+        uses.join(store, "address")
+        .select("doc_id", "text_digest", "place", "address", F.array_position("digests", F.col("digest")).alias("serial"))
+        .groupBy("doc_id", "text_digest")
         .agg(
             F.sort_array(F.collect_set(F.struct("place", "address", "serial"))).alias("recipe"),
             F.sum(F.when(F.col("place") == 0, 1).otherwise(0)).alias("copies"),
@@ -69,7 +68,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
     return (
         recipes.join(groups, "recipe")
-        .select("doc_id", "keep_id", "group_size", "text_sha256",
+        .select("doc_id", "keep_id", "group_size", F.lower(F.hex("text_digest")).alias("text_sha256"),
                 F.size("recipe").alias("n_chunks"),
                 F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
         .select("doc_id", "keep_id", "group_size",
@@ -80,8 +79,8 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def without_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    stay = exact_duplicates(docs, key, text).where("kept").select("doc_id", "text_sha256")
-    return rows_that_stay(docs, stay, key, F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    stay = exact_duplicates(docs, key, text).where("kept").select("doc_id", F.unhex("text_sha256"))
+    return rows_that_stay(docs, stay, key, F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
